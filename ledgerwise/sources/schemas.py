@@ -123,3 +123,15 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
+
+
+def conform(df, columns: str):
+    """Select and cast ``df`` to a declared output schema ("name type, name type, ...").
+
+    Reports declare their output columns so that results keep one stable schema
+    whatever Spark infers for intermediate sums and differences.
+    """
+    from pyspark.sql import functions as F
+
+    parsed = StructType.fromDDL(columns)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in parsed.fields])
