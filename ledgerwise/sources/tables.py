@@ -47,11 +47,17 @@ def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = Tr
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a file stream with its declared schema."""
+    """Read one input table as a file stream with its declared schema.
+
+    The table may be one Parquet file or a folder that receives new files.  The
+    path is given as a glob matching exactly the table's name (the last letter
+    as a one-letter class), which the file stream accepts in both cases.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(source_dir, name))
+    path = table_path(source_dir, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 class Tables:
