@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.columns import NEW_YORK, PACIFIC, convert_zone
+from ledgerwise.operators.asof import earliest_on_or_after
 from ledgerwise.sources.schemas import conform
 from ledgerwise.sources.tables import Tables
 
@@ -61,11 +62,8 @@ def self_exclusion_reactivations(
 ) -> DataFrame:
     """Reactivations after self-exclusion with the consumer's first order on or after that day.
 
-    Orders are first reduced to distinct (consumer, order date) pairs, which are
-    bounded by the calendar for any consumer.  Reactivations and order days of a
-    consumer are then put in one date-descending sequence, and a running minimum
-    hands each reactivation the earliest order day on or after it, without
-    pairing every reactivation with every order.
+    The order day comes from an as-of lookup over the consumer's distinct order
+    days, so reactivations are never paired with every order of the consumer.
     """
     people = consumers.filter(F.col("part_region") == part_region).select("consumer_id", "consumer_uuid")
     reactivations = (
@@ -79,25 +77,11 @@ def self_exclusion_reactivations(
         .select("consumer_id", "event_ts")
         .distinct()
     )
-    order_days = (
-        orders.join(reactivations.select("consumer_id").distinct(), "consumer_id", "left_semi")
-        .select("consumer_id", F.col("order_date").alias("day"))
-        .filter(F.col("day").isNotNull())
-        .distinct()
-    )
-    timeline = order_days.select(
-        "consumer_id", "day", F.lit(0).alias("kind"), F.lit(None).cast("timestamp_ntz").alias("event_ts")
-    ).unionByName(
-        reactivations.select("consumer_id", F.to_date("event_ts").alias("day"), F.lit(1).alias("kind"), "event_ts")
-    )
-    later_first = (
-        Window.partitionBy("consumer_id")
-        .orderBy(F.col("day").desc(), F.col("kind").asc(), F.col("event_ts").asc())
-        .rowsBetween(Window.unboundedPreceding, 0)
+    order_days = orders.join(reactivations.select("consumer_id").distinct(), "consumer_id", "left_semi").select(
+        "consumer_id", "order_date"
     )
-    result = timeline.withColumn(
-        "order_date", F.min(F.when(F.col("kind") == 0, F.col("day"))).over(later_first)
-    ).filter(F.col("kind") == 1)
+    probes = reactivations.withColumn("event_day", F.to_date("event_ts"))
+    result = earliest_on_or_after(probes, order_days, "consumer_id", "event_day", "order_date", "order_date")
     return conform(result, REACTIVATION_COLUMNS)
 
 
