@@ -1,9 +1,17 @@
-"""Debt collection: how payments split over instalments, and agency payments.
+"""Debt collection: referrals to agencies, agency and direct payments, and their split.
 
 A payment can pay several instalments and late fees; the ledger books one
 PAYMENT or LATE_FEE_PAYMENT row per part.  Identical ledger rows (same payment,
 instalment, amount and late fee) are counted once before summing, because the
 two feeds that carry them overlap.
+
+Two collections systems feed the payments table: the old one (payment source
+``Collections Service``) and the current one (``COLLECTIONS_SERVICE``).  An
+instalment counts as referred to a system's agencies when a successful agency
+payment of that system paid it; the referral time is the agency's first such
+payment, and the referral amounts are what the ledger shows invoiced and not
+yet paid before that day.  Everything is computed per instalment with partially
+aggregated sums, so no instalment row is paired with more than one referral.
 """
 
 from __future__ import annotations
@@ -19,6 +27,18 @@ from ledgerwise.sources.tables import Tables
 
 # Launch of the current agency feed per currency.
 AGENCY_FEED_LAUNCH = {"USD": "2023-10-17", "CAD": "2023-10-17"}
+# Launch of the current referral feed per currency.
+REFERRAL_FEED_LAUNCH = {"USD": "2023-09-07", "CAD": "2023-09-01"}
+OLD_AGENCY_SOURCE = "Collections Service"
+CURRENT_AGENCY_SOURCE = "COLLECTIONS_SERVICE"
+OLD_FEED_START = "2018-01-01"
+OLD_DIRECT_START = "2023-01-01"
+
+REFERRAL_COLUMNS = (
+    "consumer_id bigint, instalment_id bigint, order_id bigint, order_date date, due_date date, "
+    "currency string, agency string, referral_ts timestamp_ntz, referral_principal decimal(38,2), "
+    "referral_balance decimal(38,2)"
+)
 
 ALLOCATION_COLUMNS = "payment_id bigint, instalment_id bigint, currency string, amount_paid decimal(28,2)"
 COLLECTION_PAYMENT_COLUMNS = (
@@ -73,6 +93,159 @@ def current_collection_payments(
     return conform(rows, COLLECTION_PAYMENT_COLUMNS).distinct()
 
 
+def _launched(launches: dict[str, str], day: str) -> F.Column:
+    ok = F.lit(False)
+    for currency, launch in launches.items():
+        ok = ok | ((F.col("currency") == currency) & (F.col(day) >= as_date(launch)))
+    return ok
+
+
+def agency_referrals(
+    payments: DataFrame,
+    ledger: DataFrame,
+    orders: DataFrame,
+    agency_source: str,
+    part_region: str = "US",
+    since: str | None = None,
+    launch_dates: dict[str, str] | None = None,
+    agency_label: F.Column | None = None,
+) -> DataFrame:
+    """Instalments referred to one collections system's agencies, with referral time and amounts.
+
+    ``since`` or ``launch_dates`` (per currency) bound the agency payments that
+    count.  ``referral_principal`` is the instalment's invoiced amount less its
+    payments dated before the referral day; ``referral_balance`` adds late fees
+    invoiced and not paid before that day.
+    """
+    agency = payments.filter(
+        (F.col("source") == agency_source)
+        & (F.col("status") == "Successful")
+        & (F.col("part_region") == part_region)
+        & F.col("completed_date").isNotNull()
+    )
+    if since is not None:
+        agency = agency.filter(F.col("completed_date") >= as_date(since))
+    if launch_dates is not None:
+        agency = agency.filter(_launched(launch_dates, "completed_date"))
+    agency = agency.select("payment_id", "consumer_id", "currency", "created_ts")
+    paid_parts = ledger.filter(
+        F.col("event_type").isin("PAYMENT", "LATE_FEE_PAYMENT") & F.col("instalment_id").isNotNull()
+    ).select("payment_id", "instalment_id", "order_id")
+    referred = (
+        paid_parts.join(agency, "payment_id")
+        .groupBy("instalment_id", "order_id")
+        .agg(F.min(F.struct("created_ts", "consumer_id", "currency")).alias("first"))
+        .select(
+            "instalment_id",
+            "order_id",
+            F.col("first.created_ts").alias("referral_ts"),
+            F.col("first.consumer_id").alias("consumer_id"),
+            F.col("first.currency").alias("currency"),
+        )
+    )
+    before = F.col("event_date") < F.to_date("referral_ts")
+    amounts = (
+        ledger.filter(F.col("instalment_id").isNotNull())
+        .select("instalment_id", "event_type", "event_date", "due_date", "amount_invoiced", "amount_paid")
+        .join(referred.select("instalment_id", "referral_ts"), "instalment_id")
+        .groupBy("instalment_id")
+        .agg(
+            F.max("due_date").alias("due_date"),
+            F.coalesce(
+                F.sum(F.when(F.col("event_type").isin("INVOICED", "OVERAGE"), F.col("amount_invoiced"))), F.lit(0)
+            ).alias("invoiced"),
+            F.coalesce(F.sum(F.when((F.col("event_type") == "PAYMENT") & before, F.col("amount_paid"))), F.lit(0)).alias(
+                "paid_before"
+            ),
+            F.coalesce(
+                F.sum(F.when((F.col("event_type") == "LATE_FEE") & before, F.col("amount_invoiced"))), F.lit(0)
+            ).alias("fees_before"),
+            F.coalesce(
+                F.sum(F.when((F.col("event_type") == "LATE_FEE_PAYMENT") & before, F.col("amount_paid"))), F.lit(0)
+            ).alias("fees_paid_before"),
+        )
+    )
+    label = agency_label if agency_label is not None else F.lit(agency_source)
+    rows = (
+        referred.join(amounts, "instalment_id")
+        .join(orders.select("order_id", "order_date"), "order_id", "left")
+        .withColumn("agency", label)
+        .withColumn("referral_principal", F.col("invoiced") - F.col("paid_before"))
+        .withColumn(
+            "referral_balance", F.col("referral_principal") + F.col("fees_before") - F.col("fees_paid_before")
+        )
+    )
+    return conform(rows, REFERRAL_COLUMNS)
+
+
+def legacy_referrals(payments: DataFrame, ledger: DataFrame, orders: DataFrame, part_region: str = "US"):
+    """Instalments the old collections system referred to agencies (agency names lower-cased)."""
+    return agency_referrals(
+        payments, ledger, orders, OLD_AGENCY_SOURCE, part_region, since=OLD_FEED_START,
+        agency_label=F.lower(F.lit(OLD_AGENCY_SOURCE)),
+    )
+
+
+def current_referrals(
+    payments: DataFrame,
+    ledger: DataFrame,
+    orders: DataFrame,
+    part_region: str = "US",
+    launch_dates: dict[str, str] | None = None,
+):
+    """Instalments the current collections feed referred to agencies since each currency's launch."""
+    return agency_referrals(
+        payments, ledger, orders, CURRENT_AGENCY_SOURCE, part_region, launch_dates=launch_dates or REFERRAL_FEED_LAUNCH
+    )
+
+
+def legacy_collection_payments(payments: DataFrame, ledger: DataFrame, part_region: str = "US") -> DataFrame:
+    """Agency (AG) and direct (AP) payments of the old collections system, split over instalments.
+
+    Agency payments are the old system's successful agency receipts from 2018.
+    Direct payments are the consumer's own successful payments, from 2023, on
+    instalments that the old system's agencies also collected.
+    """
+    split = payment_allocation(ledger, part_region, since=OLD_FEED_START).drop("currency")
+    successful = payments.filter(
+        (F.col("status") == "Successful") & (F.col("part_region") == part_region) & F.col("completed_date").isNotNull()
+    ).select("payment_id", "consumer_id", F.col("completed_date").alias("payment_date"), "currency", "source")
+    agency = (
+        successful.filter(
+            (F.col("source") == OLD_AGENCY_SOURCE) & (F.col("payment_date") >= as_date(OLD_FEED_START))
+        )
+        .join(split, "payment_id")
+        .withColumn("channel", F.lit("AG"))
+    )
+    collected = agency.select("instalment_id").filter(F.col("instalment_id").isNotNull()).distinct()
+    direct = (
+        successful.filter(
+            ~F.col("source").isin(OLD_AGENCY_SOURCE, CURRENT_AGENCY_SOURCE)
+            & (F.col("payment_date") >= as_date(OLD_DIRECT_START))
+        )
+        .join(split, "payment_id")
+        .join(collected, "instalment_id", "left_semi")
+        .withColumn("channel", F.lit("AP"))
+    )
+    rows = agency.unionByName(direct)
+    return conform(rows, COLLECTION_PAYMENT_COLUMNS).distinct()
+
+
+def legacy_referrals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return legacy_referrals(t.payments, t.instalment_events, t.credit_orders)
+
+
+def current_referrals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return current_referrals(t.payments, t.instalment_events, t.credit_orders)
+
+
+def legacy_collection_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return legacy_collection_payments(t.payments, t.instalment_events)
+
+
 def payment_allocation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return payment_allocation(Tables(spark, source_dir).instalment_events)
 
@@ -104,3 +277,67 @@ WHERE p.source = 'COLLECTIONS_SERVICE' AND p.status = 'Successful' AND p.consume
   AND ((p.currency = 'USD' AND p.completed_date >= DATE '2023-10-17')
     OR (p.currency = 'CAD' AND p.completed_date >= DATE '2023-10-17'))
 """
+
+
+def _referrals_sql(source: str, agency: str, payment_filter: str) -> str:
+    return f"""
+WITH agency AS (
+  SELECT payment_id, consumer_id, currency, created_ts FROM payments
+  WHERE source = '{source}' AND status = 'Successful' AND part_region = 'US' AND completed_date IS NOT NULL
+    AND ({payment_filter})),
+referred AS (
+  SELECT e.instalment_id, e.order_id, arg_min(a.consumer_id, (a.created_ts, a.consumer_id, a.currency)) AS consumer_id,
+         arg_min(a.currency, (a.created_ts, a.consumer_id, a.currency)) AS currency, min(a.created_ts) AS referral_ts
+  FROM instalment_events e JOIN agency a ON e.payment_id = a.payment_id
+  WHERE e.event_type IN ('PAYMENT', 'LATE_FEE_PAYMENT') AND e.instalment_id IS NOT NULL
+  GROUP BY 1, 2),
+amounts AS (
+  SELECT e.instalment_id, max(e.due_date) AS due_date,
+    coalesce(sum(CASE WHEN e.event_type IN ('INVOICED', 'OVERAGE') THEN e.amount_invoiced END), 0) AS invoiced,
+    coalesce(sum(CASE WHEN e.event_type = 'PAYMENT' AND e.event_date < CAST(r.referral_ts AS DATE)
+                      THEN e.amount_paid END), 0) AS paid_before,
+    coalesce(sum(CASE WHEN e.event_type = 'LATE_FEE' AND e.event_date < CAST(r.referral_ts AS DATE)
+                      THEN e.amount_invoiced END), 0) AS fees_before,
+    coalesce(sum(CASE WHEN e.event_type = 'LATE_FEE_PAYMENT' AND e.event_date < CAST(r.referral_ts AS DATE)
+                      THEN e.amount_paid END), 0) AS fees_paid_before
+  FROM instalment_events e JOIN referred r ON e.instalment_id = r.instalment_id
+  GROUP BY 1)
+SELECT r.consumer_id, r.instalment_id, r.order_id, o.order_date, m.due_date, r.currency, '{agency}' AS agency,
+       r.referral_ts, CAST(m.invoiced - m.paid_before AS DECIMAL(38,2)) AS referral_principal,
+       CAST(m.invoiced - m.paid_before + m.fees_before - m.fees_paid_before AS DECIMAL(38,2)) AS referral_balance
+FROM referred r JOIN amounts m ON r.instalment_id = m.instalment_id
+LEFT JOIN credit_orders o ON r.order_id = o.order_id
+"""
+
+
+LEGACY_REFERRALS_SQL = _referrals_sql(
+    "Collections Service", "collections service", "completed_date >= DATE '2018-01-01'"
+)
+
+CURRENT_REFERRALS_SQL = _referrals_sql(
+    "COLLECTIONS_SERVICE",
+    "COLLECTIONS_SERVICE",
+    "(currency = 'USD' AND completed_date >= DATE '2023-09-07') OR (currency = 'CAD' AND completed_date >= DATE '2023-09-01')",
+)
+
+LEGACY_COLLECTION_PAYMENTS_SQL = f"""
+WITH split AS (
+  SELECT payment_id, instalment_id, sum(amount_paid) AS amount_paid
+  FROM (SELECT DISTINCT payment_id, instalment_id, amount_paid, late_fee_id FROM instalment_events
+        WHERE part_region = 'US' AND event_type IN ('PAYMENT', 'LATE_FEE_PAYMENT') AND payment_id IS NOT NULL
+          AND event_date >= DATE '2018-01-01')
+  GROUP BY 1, 2),
+ok AS (SELECT * FROM payments WHERE status = 'Successful' AND part_region = 'US' AND completed_date IS NOT NULL),
+ag AS (
+  SELECT p.payment_id, p.consumer_id, p.completed_date AS payment_date, p.currency, 'AG' AS channel,
+         s.instalment_id, s.amount_paid
+  FROM ok p JOIN split s ON p.payment_id = s.payment_id
+  WHERE p.source = 'Collections Service' AND p.completed_date >= DATE '2018-01-01'),
+ap AS (
+  SELECT p.payment_id, p.consumer_id, p.completed_date AS payment_date, p.currency, 'AP' AS channel,
+         s.instalment_id, s.amount_paid
+  FROM ok p JOIN split s ON p.payment_id = s.payment_id
+  WHERE p.source NOT IN ('Collections Service', 'COLLECTIONS_SERVICE') AND p.completed_date >= DATE '2023-01-01'
+    AND s.instalment_id IN (SELECT instalment_id FROM ag WHERE instalment_id IS NOT NULL))
+SELECT DISTINCT * FROM (SELECT * FROM ag UNION ALL SELECT * FROM ap)
+"""
