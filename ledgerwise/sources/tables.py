@@ -37,12 +37,36 @@ def check_schema(name: str, declared: StructType, actual: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Paths whose files passed the schema check, keyed by their modification stamp.
+_CHECKED: dict[tuple[str, str], tuple[int, int]] = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Modification time and length of a path (one file-system status call), if it exists."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    status = fs.getFileStatus(jpath)
+    return status.getModificationTime(), status.getLen()
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = True) -> DataFrame:
-    """Read one input table (a Parquet folder or file) with its declared schema."""
+    """Read one input table (a Parquet folder or file) with its declared schema.
+
+    The first read of a path infers its file schema and rejects the run if a
+    declared column is missing or retyped.  The check is remembered for the
+    path until its modification stamp changes, so scheduled runs in one session
+    do not repeat it for unchanged files.
+    """
     declared = SCHEMAS[name]
     path = table_path(source_dir, name)
     if check:
-        check_schema(name, declared, spark.read.parquet(path).schema)
+        stamp = _stamp(spark, path)
+        if stamp is None or _CHECKED.get((path, name)) != stamp:
+            check_schema(name, declared, spark.read.parquet(path).schema)
+            _CHECKED[(path, name)] = stamp
     return spark.read.schema(declared).parquet(path)
 
 
