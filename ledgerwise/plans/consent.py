@@ -203,7 +203,11 @@ class ConsentRun:
         self.new = new_consumers(self.consumers, self.milestones, cutover)
 
     def card_added(self) -> DataFrame:
-        return consent_card_added(self.events, self.new, self.cutover)
+        # One DataFrame serves both the candidates and the card-created exclusion,
+        # so the plan holds a single copy that Spark's exchange reuse can share.
+        if not hasattr(self, "_card_added"):
+            self._card_added = consent_card_added(self.events, self.new, self.cutover)
+        return self._card_added
 
     def card_created(self) -> DataFrame:
         return consent_card_created(self.events, self.new, self.card_added(), self.cutover)

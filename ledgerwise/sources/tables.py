@@ -18,10 +18,21 @@ class SchemaMismatch(ValueError):
     """An input table lacks a declared column or stores it with another type."""
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def catalog_table(source: str, name: str) -> str | None:
+    """Qualified table name when ``source`` names a catalog database (``catalog:db``)."""
+    if source.startswith(CATALOG_PREFIX):
+        database = source[len(CATALOG_PREFIX):].strip(".")
+        return f"{database}.{name}" if database else name
+    return None
+
+
 def check_schema(name: str, declared: StructType, actual: StructType) -> None:
     found = {f.name: f.dataType for f in actual.fields}
     problems = []
@@ -55,12 +66,23 @@ def _stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
 def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one input table (a Parquet folder or file) with its declared schema.
 
+    ``source_dir`` may also name a catalog database as ``catalog:db`` (or
+    ``catalog:catalog.db``), in which case the table ``db.<name>`` is read.
+    Folders laid out in ``column=value`` sub-folders are read with partition
+    discovery, so filters on those columns prune whole folders.
+
     The first read of a path infers its file schema and rejects the run if a
     declared column is missing or retyped.  The check is remembered for the
     path until its modification stamp changes, so scheduled runs in one session
     do not repeat it for unchanged files.
     """
     declared = SCHEMAS[name]
+    qualified = catalog_table(source_dir, name)
+    if qualified is not None:
+        table = spark.table(qualified)
+        if check:
+            check_schema(name, declared, table.schema)
+        return table.select(*declared.fieldNames())
     path = table_path(source_dir, name)
     if check:
         stamp = _stamp(spark, path)
