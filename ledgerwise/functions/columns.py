@@ -109,3 +109,13 @@ def month_ends(first: str | dt.date, last: str | dt.date) -> list[dt.date]:
         out.append(nxt - dt.timedelta(days=1))
         year, month = nxt.year, nxt.month
     return out
+
+
+def remap_values(column: Column, equal: dict[str, str] | None = None, like: dict[str, str] | None = None) -> Column:
+    """Replace known bad values: exact matches first, then SQL LIKE patterns; others unchanged."""
+    out = None
+    for old, new in (equal or {}).items():
+        out = (F.when(column == old, F.lit(new)) if out is None else out.when(column == old, F.lit(new)))
+    for pattern, new in (like or {}).items():
+        out = (F.when(column.like(pattern), F.lit(new)) if out is None else out.when(column.like(pattern), F.lit(new)))
+    return column if out is None else out.otherwise(column)

@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.columns import as_date
+from ledgerwise.functions.columns import as_date, remap_values
 from ledgerwise.sources.schemas import conform
 from ledgerwise.sources.tables import Tables
 
@@ -192,10 +192,17 @@ def current_referrals(
     orders: DataFrame,
     part_region: str = "US",
     launch_dates: dict[str, str] | None = None,
+    agency_aliases: dict[str, str] | None = None,
 ):
-    """Instalments the current collections feed referred to agencies since each currency's launch."""
+    """Instalments the current collections feed referred to agencies since each currency's launch.
+
+    ``agency_aliases`` renames agencies that reach the feed under another name
+    (exact matches); names are otherwise kept as they are, not lower-cased.
+    """
+    label = remap_values(F.lit(CURRENT_AGENCY_SOURCE), equal=agency_aliases)
     return agency_referrals(
-        payments, ledger, orders, CURRENT_AGENCY_SOURCE, part_region, launch_dates=launch_dates or REFERRAL_FEED_LAUNCH
+        payments, ledger, orders, CURRENT_AGENCY_SOURCE, part_region,
+        launch_dates=launch_dates or REFERRAL_FEED_LAUNCH, agency_label=label,
     )
 
 

@@ -33,13 +33,20 @@ def catalog_table(source: str, name: str) -> str | None:
     return None
 
 
+def _type_name(dtype) -> str:
+    # Whether a zone-less Parquet timestamp is inferred as TIMESTAMP or
+    # TIMESTAMP_NTZ depends on a session setting; reading it with the declared
+    # TIMESTAMP_NTZ type fails loudly if the file really holds zoned instants.
+    return dtype.simpleString().replace("timestamp_ntz", "timestamp")
+
+
 def check_schema(name: str, declared: StructType, actual: StructType) -> None:
     found = {f.name: f.dataType for f in actual.fields}
     problems = []
     for field in declared.fields:
         if field.name not in found:
             problems.append(f"missing column {field.name}")
-        elif found[field.name].simpleString() != field.dataType.simpleString():
+        elif _type_name(found[field.name]) != _type_name(field.dataType):
             problems.append(
                 f"column {field.name} is {found[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
