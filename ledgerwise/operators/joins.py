@@ -3,12 +3,12 @@
 ``exclude_not_in`` reproduces ``x NOT IN (SELECT k FROM r)`` without the
 null-aware anti-join, which Spark always broadcasts: it runs an ordinary
 (shuffled or size-checked broadcast) ``left_anti`` join on the key and applies
-the two NULL rules from a one-row summary of the right side.
+the two NULL rules from a one-row summary of the right side (a scalar subquery).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,16 +19,14 @@ def exclude_not_in(left: DataFrame, left_key: str, right: DataFrame, right_key:
     * A NULL left key passes only when the right side is empty.
     """
     keys = right.select(F.col(right_key).alias("_k"))
-    # Two scalar subqueries over the right side; each runs once as a one-row aggregate.
-    right_rows = keys.agg(F.count(F.lit(1))).scalar()
-    right_nulls = keys.agg(F.count_if(F.col("_k").isNull())).scalar()
+    # One scalar subquery summarises the right side: -1 if it holds a NULL key,
+    # otherwise its row count (0 when empty).  It runs once as a one-row aggregate.
+    summary = keys.agg(
+        F.when(F.count_if(F.col("_k").isNull()) > 0, F.lit(-1)).otherwise(F.count(F.lit(1)))
+    ).scalar()
     survivors = left.join(
         keys.filter(F.col("_k").isNotNull()).distinct(),
         left[left_key] == F.col("_k"),
         "left_anti",
     )
-    return survivors.filter((right_nulls == 0) & (F.col(left_key).isNotNull() | (right_rows == 0)))
-
-
-def equal_or_both_null(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
+    return survivors.filter((summary >= 0) & (F.col(left_key).isNotNull() | (summary == 0)))

@@ -223,7 +223,10 @@ def loan_total_refunds(
     max_principal: float = MAX_PRINCIPAL,
 ) -> DataFrame:
     """Unreversed refund principal per master order and loan in the period."""
-    eligible = _eligible_refunds(master, loan_payments, period_start, period_end, state, max_principal)
+    return _totals(_eligible_refunds(master, loan_payments, period_start, period_end, state, max_principal))
+
+
+def _totals(eligible: DataFrame) -> DataFrame:
     totals = eligible.groupBy("order_id", "loan_id").agg(F.sum("principal").alias("total_refund"))
     return conform(totals, TOTAL_REFUND_COLUMNS)
 
@@ -237,7 +240,10 @@ def loan_refunds_after_payment(
     max_principal: float = MAX_PRINCIPAL,
 ) -> DataFrame:
     """Principal and interest of the same refunds allocated to already-paid instalments."""
-    eligible = _eligible_refunds(master, loan_payments, period_start, period_end, state, max_principal)
+    return _after_payment(_eligible_refunds(master, loan_payments, period_start, period_end, state, max_principal))
+
+
+def _after_payment(eligible: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("decimal(28,2)")
     sums = (
         allocations_of(eligible, outer=True)
@@ -301,15 +307,15 @@ def loan_refunds_after_payment_job(spark: SparkSession, source_dir: str) -> Data
 def loan_refund_split_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarterly refund split, committed as the ``loan_refund_split`` table.
 
-    The master is built once and kept for both refund sums of the run.
+    The master is built once: its in-scope rows joined to the period's
+    unreversed refunds are kept and feed both refund sums of the run.
     """
     t = Tables(spark, source_dir)
-    master = _split_master(t).persist(StorageLevel.MEMORY_AND_DISK)
-    split = loan_refund_split(
-        loan_total_refunds(master, t.loan_payments), loan_refunds_after_payment(master, t.loan_payments)
-    )
-    stored = store_report(spark, split, "loan_refund_split")
-    master.unpersist()
+    eligible = _eligible_refunds(
+        _split_master(t), t.loan_payments, PERIOD_START, PERIOD_END, STATE, MAX_PRINCIPAL
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = store_report(spark, loan_refund_split(_totals(eligible), _after_payment(eligible)), "loan_refund_split")
+    eligible.unpersist()
     return stored
 
 

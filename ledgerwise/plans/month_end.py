@@ -19,6 +19,7 @@ once per run; Catalyst plans each report's scans with its own pruning.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,8 +97,16 @@ def month_end_close(spark: SparkSession, source_dir: str, month: str | dt.date =
     end = month_ends(first, first)[0]
     stored = {}
     folder = f"month_end_close/{first:%Y-%m}"
-    for name, report in close_reports(t, first).items():
-        stored[name] = spark.read.parquet(commit_table(report, report_target(spark, f"{folder}/{name}")))
+    reports = close_reports(t, first)
+    # The reports are independent: submit their writes together so Spark schedules
+    # their stages side by side instead of leaving the cluster idle between them.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        paths = {
+            name: pool.submit(commit_table, report, report_target(spark, f"{folder}/{name}"))
+            for name, report in reports.items()
+        }
+        for name, future in paths.items():
+            stored[name] = spark.read.parquet(future.result())
     # Portfolio totals come from the stored loan balances rather than a second computation.
     portfolio = loan_balances.portfolio_balance(stored["loan_balance"])
     stored["portfolio_balance"] = spark.read.parquet(
