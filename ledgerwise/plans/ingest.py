@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.sources.schemas import SCHEMAS, conform
-from ledgerwise.sources.sinks import commit_table, report_target
+from ledgerwise.sources.sinks import commit_table, read_version, report_target
 from ledgerwise.sources.tables import Tables
 
 # Ledger event types and the amount column each must carry.
@@ -126,13 +126,12 @@ def ledger_ingest(spark: SparkSession, source_dir: str, slices: int | None = Non
     ledger = Tables(spark, source_dir).instalment_events
     # Both tables come from one classification pass; keep it for the second write.
     classified = classify_ledger(ledger, slices or default_slices(spark)).persist(StorageLevel.MEMORY_AND_DISK)
-    clean_path = commit_table(
-        ledger_clean(classified), report_target(spark, "ledger_clean"), ["data_region", "event_month"]
-    )
-    quarantine_path = commit_table(ledger_quarantine(classified), report_target(spark, "ledger_quarantine"))
+    clean_rows, quarantine_rows = ledger_clean(classified), ledger_quarantine(classified)
+    clean_path = commit_table(clean_rows, report_target(spark, "ledger_clean"), ["data_region", "event_month"])
+    quarantine_path = commit_table(quarantine_rows, report_target(spark, "ledger_quarantine"))
     classified.unpersist()
-    clean = spark.read.option("basePath", clean_path).parquet(clean_path)
-    quarantine = spark.read.parquet(quarantine_path)
+    clean = read_version(spark, clean_path, clean_rows.schema)
+    quarantine = read_version(spark, quarantine_path, quarantine_rows.schema)
     return ledger_rule_counts(clean, quarantine)
 
 
@@ -173,7 +172,7 @@ def account_events_ingest(spark: SparkSession, source_dir: str, slices: int | No
     n = slices or default_slices(spark)
     laid_out = deduped.repartition("event_source", "event_month", row_slice(["event_id"], n))
     path = commit_table(laid_out, report_target(spark, "account_events_clean"), ["event_source", "event_month"])
-    stored = spark.read.option("basePath", path).parquet(path)
+    stored = read_version(spark, path, laid_out.schema)
     return account_ingest_counts(stored)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerwise.functions.columns import as_date, month_ends
 from ledgerwise.plans import interest, loan_balances, loan_master, losses, receivables
 from ledgerwise.sources.schemas import conform
-from ledgerwise.sources.sinks import commit_table, report_target
+from ledgerwise.sources.sinks import commit_table, read_version, report_target
 from ledgerwise.sources.tables import Tables
 
 DEFAULT_MONTH = "2024-06-01"
@@ -106,10 +106,10 @@ def month_end_close(spark: SparkSession, source_dir: str, month: str | dt.date =
             for name, report in reports.items()
         }
         for name, future in paths.items():
-            stored[name] = spark.read.parquet(future.result())
+            stored[name] = read_version(spark, future.result(), reports[name].schema)
     # Portfolio totals come from the stored loan balances rather than a second computation.
     portfolio = loan_balances.portfolio_balance(stored["loan_balance"])
-    stored["portfolio_balance"] = spark.read.parquet(
-        commit_table(portfolio, report_target(spark, f"{folder}/portfolio_balance"))
+    stored["portfolio_balance"] = read_version(
+        spark, commit_table(portfolio, report_target(spark, f"{folder}/portfolio_balance")), portfolio.schema
     )
     return summarize(stored, end)

@@ -19,6 +19,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerwise.session import output_root
 
@@ -64,11 +65,19 @@ def current_version(spark: SparkSession, target: str) -> str | None:
     return best[1] if best else None
 
 
+def read_version(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Rows of one committed version; a known schema spares Spark the footer-reading job."""
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
+
+
 def read_committed(spark: SparkSession, target: str) -> DataFrame:
     path = current_version(spark, target)
     if path is None:
         raise FileNotFoundError(f"no committed version under {target}")
-    return spark.read.option("basePath", path).parquet(path)
+    return read_version(spark, path)
 
 
 def report_target(spark: SparkSession, table: str) -> str:
@@ -78,7 +87,7 @@ def report_target(spark: SparkSession, table: str) -> str:
 def store_report(spark: SparkSession, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
     """Commit ``df`` as the new version of report ``table`` and return the stored rows."""
     path = commit_table(df, report_target(spark, table), partition_by)
-    return spark.read.option("basePath", path).parquet(path)
+    return read_version(spark, path, df.schema)
 
 
 def keep_for_session(df: DataFrame, name: str) -> DataFrame:

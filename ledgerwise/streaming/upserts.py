@@ -45,7 +45,7 @@ def upsert(spark: SparkSession, target: str, updates: DataFrame, keys: list[str]
     current_path = current_version(spark, target)
     if current_path is None:
         return commit_table(updates, target)
-    current = spark.read.parquet(current_path)
+    current = spark.read.schema(updates.schema).parquet(current_path)
     changed = updates.select(*keys).distinct()
     same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(changed[k]) for k in keys])
     kept = current.join(changed, same_key, "left_anti")
