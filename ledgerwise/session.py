@@ -8,7 +8,6 @@ and broadcasts are limited to small sides whose size Spark has measured.
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -46,26 +45,7 @@ def build_session(
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    ensure_checkpoint_dir(spark)
-    return spark
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a scratch one only when unset.
-
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    given.  Only an unconfigured (local) session gets a fresh scratch folder.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="ledgerwise-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    return builder.getOrCreate()
 
 
 def output_root(spark: SparkSession) -> str:
