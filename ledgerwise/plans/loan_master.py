@@ -14,6 +14,7 @@ such ties are reported, not silently dropped.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from ledgerwise.operators.picks import ties_per_key
 from ledgerwise.plans.loan_keys import loan_versions_with_order
 from ledgerwise.plans.loan_tracing import allocations_of
 from ledgerwise.sources.schemas import conform
-from ledgerwise.sources.sinks import store_report
+from ledgerwise.sources.sinks import keep_for_session, store_report
 from ledgerwise.sources.tables import Tables
 
 SINCE = "2022-10-03"
@@ -286,12 +287,25 @@ def loan_interest_paid_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def loan_order_master_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = Tables(spark, source_dir)
-    return loan_order_master(t.credit_orders, t.loan_events)
+    """Today's loan master, kept in the session for the refund reports of the same run."""
+    return kept_master(spark, Tables(spark, source_dir))
+
+
+def kept_master(spark: SparkSession, t: Tables, run_date: str | dt.date | None = None) -> DataFrame:
+    """The loan master of one source and run date, built once per session and kept.
+
+    The refund reports of a run read it from the session instead of rebuilding it.
+    """
+    day = window_end(run_date) + dt.timedelta(days=2)
+    source_key = hashlib.sha1(t.source_dir.rstrip("/").encode()).hexdigest()[:12]
+    name = f"loan_order_master_{source_key}_{day:%Y%m%d}"
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    return keep_for_session(loan_order_master(t.credit_orders, t.loan_events, run_date=day), name)
 
 
 def _split_master(t: Tables) -> DataFrame:
-    return loan_order_master(t.credit_orders, t.loan_events, run_date=SPLIT_RUN_DATE)
+    return kept_master(t.spark, t, SPLIT_RUN_DATE)
 
 
 def loan_total_refunds_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.columns import as_date
 from ledgerwise.functions.products import BNPL, is_product
-from ledgerwise.operators.calendar import calendar_days
+from ledgerwise.operators.calendar import calendar_days, calendar_months
 from ledgerwise.sources.sinks import store_report
 from ledgerwise.sources.tables import Tables
 
@@ -33,9 +33,9 @@ def write_off_monthly(
 
     Rows: ledger events of type ``Write Off`` from source ``Payment`` dated in
     ``[start, end]``, on orders of ``product`` in ``country`` (any status),
-    matched on order id and partition region.  Months come from a day calendar
-    covering exactly the range, so its size is fixed by the parameters and it is
-    broadcast.
+    matched on order id and partition region.  Days map to months through a day
+    calendar and a month calendar covering exactly the range; their size is fixed
+    by the parameters, so both are broadcast.
     """
     spark = spark or ledger.sparkSession
     lo, hi = as_date(start), as_date(end)
@@ -48,7 +48,8 @@ def write_off_monthly(
         "order_id", "part_region"
     )
     days = calendar_days(spark, lo, hi).select(F.col("cal_date").alias("event_date"), "month")
-    return (
+    months = calendar_months(spark, lo, hi).select("month")
+    monthly = (
         write_offs.join(eligible, ["order_id", "part_region"])
         .join(F.broadcast(days), "event_date")
         .groupBy("month")
@@ -56,8 +57,8 @@ def write_off_monthly(
             F.sum("amount_written_off").alias("written_off_amt"),
             F.count_distinct("order_id").alias("written_off_cnt"),
         )
-        .orderBy("month")
     )
+    return monthly.join(F.broadcast(months), "month").orderBy("month")
 
 
 def write_off_orders_approx(ledger: DataFrame, lg_config_k: int = 12) -> DataFrame:
