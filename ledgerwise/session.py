@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings every report relies on.  Time zone: all timestamps in the tables are
@@ -26,6 +27,20 @@ BASE_CONF = {
 }
 
 
+# Sizing for cluster runs over very large inputs.  Shuffles start with many
+# partitions and adaptive execution merges them to the advisory size, because
+# it can merge small partitions but cannot split large ones (other than skewed
+# join partitions).  Values the launcher already set are kept.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "ledgerwise",
@@ -35,11 +50,16 @@ def build_session(
     """Create (or reuse) a session with the report defaults.
 
     ``master`` is only needed outside a cluster launcher, e.g. ``local[8]``.
+    Without it the session is taken to run on a cluster and also gets
+    ``CLUSTER_CONF`` for every key the launcher left unset.
     """
     builder = SparkSession.builder.appName(app_name)
+    conf = dict(BASE_CONF)
     if master:
         builder = builder.master(master)
-    conf = dict(BASE_CONF)
+    else:
+        launched = SparkConf()
+        conf.update({k: v for k, v in CLUSTER_CONF.items() if not launched.contains(k)})
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
