@@ -190,18 +190,40 @@ def consent_status(consumers: DataFrame, milestones: DataFrame, earliest: DataFr
     return conform(result, STATUS_COLUMNS)
 
 
+CONSENT_EVENT_TYPES = ("ADD_TO_WALLET", "CREATE_CARD", "AGREEMENT_CREATED")
+
+
+def consent_events(account_events: DataFrame, cutover: str = CUTOVER) -> DataFrame:
+    """The account-feed rows any consent candidate can come from, read in one scan."""
+    return account_events.filter(
+        F.col("event_type").isin(*CONSENT_EVENT_TYPES) & (F.col("event_ts") >= ntz(as_date(cutover)))
+    ).select("consumer_uuid", "account_id", "event_type", "event_ts", "card_type", "country_code")
+
+
 class ConsentRun:
-    """The consent pipeline over one source folder, sharing milestones and candidates."""
+    """The consent pipeline over one source folder, sharing milestones and candidate events.
+
+    With ``keep`` the milestones and the candidate events (a small slice of the
+    account feed) are persisted, so the feed and the orders are each read once
+    for all candidate sources.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, cutover: str = CUTOVER, keep: bool = False):
         t = Tables(spark, source_dir)
         self.consumers = t.consumers
-        self.events = t.account_events
         self.cutover = cutover
         milestones = first_order_milestones(t.credit_orders, t.consumers)
-        self.milestones = milestones.persist(StorageLevel.MEMORY_AND_DISK) if keep else milestones
+        events = consent_events(t.account_events, cutover)
+        if keep:
+            milestones = milestones.persist(StorageLevel.MEMORY_AND_DISK)
+            events = events.persist(StorageLevel.MEMORY_AND_DISK)
+        self.milestones, self.events = milestones, events
         self.new = new_consumers(self.consumers, self.milestones, cutover)
 
+    def release(self) -> None:
+        self.milestones.unpersist()
+        self.events.unpersist()
+
     def card_added(self) -> DataFrame:
         # One DataFrame serves both the candidates and the card-created exclusion,
         # so the plan holds a single copy that Spark's exchange reuse can share.
@@ -246,7 +268,7 @@ def consent_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consent status of every consumer, committed as the ``consent_status`` table."""
     run = ConsentRun(spark, source_dir, keep=True)
     stored = store_report(spark, run.status(), "consent_status")
-    run.milestones.unpersist()
+    run.release()
     return stored
 
 
