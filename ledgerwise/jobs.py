@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {
     "loan_balance": loan_balances.loan_balance_job,
     "portfolio_balance": loan_balances.portfolio_balance_job,
     "loan_balance_history": loan_balances.loan_balance_history_job,
+    "loan_balance_by_state": loan_balances.loan_balance_by_state_job,
     "order_origination_state": interest.order_origination_state_job,
     "accrued_interest_by_order": interest.accrued_interest_by_order_job,
     "accrued_interest_by_state": interest.accrued_interest_by_state_job,
@@ -69,6 +70,7 @@ JOBS: dict[str, Job] = {
     "dispute_window_refunds": disputes.dispute_window_refunds_job,
     "dispute_repeats": disputes.dispute_repeats_job,
     "dispute_register": disputes.dispute_register_job,
+    "dispute_aging": disputes.dispute_aging_job,
     # collections
     "payment_allocation": collections.payment_allocation_job,
     "current_collection_payments": collections.current_collection_payments_job,

@@ -39,6 +39,10 @@ LOAN_BALANCE_COLUMNS = (
     "loan_id string, order_id bigint, order_bal decimal(38,2), "
     "accrued_unpaid_interest decimal(38,2), unpaid_principal decimal(38,2)"
 )
+BY_STATE_COLUMNS = (
+    "origination_state string, loans bigint, unpaid_principal decimal(38,2), "
+    "accrued_unpaid_interest decimal(38,2), total_balance decimal(38,2)"
+)
 PORTFOLIO_COLUMNS = "total_balance decimal(38,2), interest_balance decimal(38,2), principal_balance decimal(38,2)"
 HISTORY_COLUMNS = (
     "month_end date, loans bigint, total_balance decimal(38,2), "
@@ -68,13 +72,8 @@ def _with_orders(per_loan: DataFrame, loan_events: DataFrame) -> DataFrame:
     )
 
 
-def loan_balance(
-    instalment_versions: DataFrame,
-    loan_events: DataFrame,
-    as_of: str | dt.date = AS_OF,
-    data_region: str = "US",
-) -> DataFrame:
-    """Unpaid principal and accrued unpaid interest of each loan at ``as_of``, per order."""
+def owed_per_loan(instalment_versions: DataFrame, as_of: str | dt.date = AS_OF, data_region: str = "US"):
+    """Per loan with something owed at ``as_of``: unpaid_principal, accrued_unpaid_interest."""
     kept = instalment_versions.filter(
         (F.col("data_region") == data_region) & (F.col("event_epoch_s") < F.lit(cutoff_epoch(as_of)))
     ).select("loan_instalment_id", "loan_id", "status", "principal", "interest", "event_epoch_s", "row_id")
@@ -87,10 +86,55 @@ def loan_balance(
             F.col("row_id").desc(),
         ],
     )
-    per_loan = _owed_sums(chosen.filter(F.col("status").isin(*OWING)), ["loan_id"])
+    return _owed_sums(chosen.filter(F.col("status").isin(*OWING)), ["loan_id"])
+
+
+def loan_balance(
+    instalment_versions: DataFrame,
+    loan_events: DataFrame,
+    as_of: str | dt.date = AS_OF,
+    data_region: str = "US",
+) -> DataFrame:
+    """Unpaid principal and accrued unpaid interest of each loan at ``as_of``, per order."""
+    per_loan = owed_per_loan(instalment_versions, as_of, data_region)
     return conform(_with_orders(per_loan, loan_events), LOAN_BALANCE_COLUMNS)
 
 
+def loan_balance_by_state(
+    instalment_versions: DataFrame,
+    loan_events: DataFrame,
+    as_of: str | dt.date = AS_OF,
+    data_region: str = "US",
+) -> DataFrame:
+    """Outstanding monthly-loan balances at ``as_of`` by the state on each loan's latest version.
+
+    Each loan counts once (not once per order).  A loan whose latest version has
+    no state is reported under ``UNKNOWN``.  ``total_balance`` is principal plus
+    interest, a loan with unknown interest contributing its principal only.
+    """
+    per_loan = owed_per_loan(instalment_versions, as_of, data_region)
+    latest = first_per_key(
+        loan_events.select("loan_id", "state", "event_epoch_s"),
+        ["loan_id"],
+        [F.col("event_epoch_s").desc(), F.col("state").asc_nulls_last()],
+    ).select("loan_id", F.coalesce("state", F.lit("UNKNOWN")).alias("origination_state"))
+    by_state = (
+        per_loan.join(latest, "loan_id", "left")
+        .withColumn("origination_state", F.coalesce("origination_state", F.lit("UNKNOWN")))
+        .groupBy("origination_state")
+        .agg(
+            F.count(F.lit(1)).alias("loans"),
+            F.sum("unpaid_principal").alias("unpaid_principal"),
+            F.sum("accrued_unpaid_interest").alias("accrued_unpaid_interest"),
+        )
+        .withColumn(
+            "total_balance",
+            F.col("unpaid_principal") + F.coalesce(F.col("accrued_unpaid_interest"), F.lit(0)),
+        )
+    )
+    return conform(by_state, BY_STATE_COLUMNS).orderBy("origination_state")
+
+
 def portfolio_balance(balances: DataFrame) -> DataFrame:
     """One row of totals over loan balance rows (a loan on two orders counts twice)."""
     totals = balances.agg(
@@ -193,6 +237,11 @@ def loan_balance_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return loan_balance(t.loan_instalment_events, t.loan_events)
 
 
+def loan_balance_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return loan_balance_by_state(t.loan_instalment_events, t.loan_events)
+
+
 def portfolio_balance_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return portfolio_balance(loan_balance(t.loan_instalment_events, t.loan_events))
@@ -245,3 +294,26 @@ LOAN_BALANCE_HISTORY_SQL = "\nUNION ALL\n".join(
 FROM ({_loan_balance_sql(m)})"""
     for m in month_ends("2022-01-31", "2025-06-30")
 ) + "\nORDER BY month_end"
+
+LOAN_BALANCE_BY_STATE_SQL = f"""
+WITH kept AS (
+  SELECT *, row_number() OVER (PARTITION BY loan_instalment_id
+      ORDER BY (status = 'CANCELED') DESC, event_epoch_s DESC, row_id DESC) AS rnk
+  FROM loan_instalment_events
+  WHERE data_region = 'US' AND event_epoch_s < {cutoff_epoch(as_date(AS_OF))}),
+per_loan AS (
+  SELECT loan_id, sum(principal) AS unpaid_principal,
+         CASE WHEN count(*) FILTER (WHERE interest IS NULL) > 0 THEN NULL ELSE sum(interest) END
+           AS accrued_unpaid_interest
+  FROM kept WHERE rnk = 1 AND status IN ('OWED', 'OVERDUE') GROUP BY loan_id),
+latest AS (
+  SELECT loan_id, coalesce(state, 'UNKNOWN') AS origination_state FROM (
+    SELECT loan_id, state, row_number() OVER (PARTITION BY loan_id
+        ORDER BY event_epoch_s DESC, state ASC NULLS LAST) AS rnk FROM loan_events) WHERE rnk = 1)
+SELECT coalesce(l.origination_state, 'UNKNOWN') AS origination_state, count(*) AS loans,
+       CAST(sum(p.unpaid_principal) AS DECIMAL(38,2)) AS unpaid_principal,
+       CAST(sum(p.accrued_unpaid_interest) AS DECIMAL(38,2)) AS accrued_unpaid_interest,
+       CAST(sum(p.unpaid_principal) + coalesce(sum(p.accrued_unpaid_interest), 0) AS DECIMAL(38,2)) AS total_balance
+FROM per_loan p LEFT JOIN latest l ON p.loan_id = l.loan_id
+GROUP BY 1 ORDER BY 1
+"""
