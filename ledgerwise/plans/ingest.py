@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwise.operators.expand import expand_copies
 from ledgerwise.sources.schemas import SCHEMAS, conform
 from ledgerwise.sources.sinks import commit_table, read_version, report_target
 from ledgerwise.sources.tables import Tables
@@ -95,11 +96,7 @@ def ledger_quarantine(classified: DataFrame) -> DataFrame:
     repeats = classified.filter(F.col("rule").isNull() & (F.col("copies") > 1)).select(
         *columns, F.lit("duplicate").alias("rule"), (F.col("copies") - 1).alias("copies")
     )
-    return (
-        broken.unionByName(repeats)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .drop("copies", "copy")
-    )
+    return expand_copies(broken.unionByName(repeats), "copies", "copy").drop("copy")
 
 
 def ledger_clean(classified: DataFrame) -> DataFrame:

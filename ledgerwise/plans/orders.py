@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.columns import as_date
 from ledgerwise.functions.products import BNPL, is_product, product_of
+from ledgerwise.operators.expand import expand_copies
 from ledgerwise.sources.sinks import store_report
 from ledgerwise.sources.tables import Tables
 
@@ -63,8 +64,9 @@ def instalment_sequence(ledger: DataFrame, cohort: DataFrame) -> DataFrame:
     Rather than sorting every copy inside one window task, copies are counted
     with a map-side combined aggregate, a window runs over the few distinct
     instalments of each order to find where each one starts, and the copies'
-    numbers are generated from that start.  A single order with a huge number of
-    copied rows therefore never lands in one sorting task.
+    numbers are generated from that start (in chunks spread over tasks when an
+    instalment has very many copies).  A single order with a huge number of
+    copied rows therefore never lands in one sorting or generating task.
     """
     rows = ledger.filter((F.col("event_type") == "INVOICED") & F.col("instalment_id").isNotNull()).join(
         cohort.select("order_id"), "order_id", "left_semi"
@@ -78,14 +80,12 @@ def instalment_sequence(ledger: DataFrame, cohort: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     started = counted.withColumn("before", F.coalesce(F.sum("copies").over(w), F.lit(0)))
-    return started.select(
+    return expand_copies(started, "copies", "copy").select(
         "instalment_id",
         "data_region",
         "order_id",
         F.col("due_date").alias("original_due_date"),
-        F.explode(
-            F.sequence((F.col("before") + 1).cast("int"), (F.col("before") + F.col("copies")).cast("int"))
-        ).alias("seq"),
+        (F.col("before") + F.col("copy")).cast("int").alias("seq"),
     )
 
 
