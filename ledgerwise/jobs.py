@@ -77,6 +77,7 @@ JOBS: dict[str, Job] = {
     "legacy_referrals": collections.legacy_referrals_job,
     "current_referrals": collections.current_referrals_job,
     "legacy_collection_payments": collections.legacy_collection_payments_job,
+    "collections_recovery": collections.collections_recovery_job,
     # declines and compliance extracts
     "declined_monthly_applications": declines.declined_monthly_applications_job,
     "declined_card_loans": declines.declined_card_loans_job,

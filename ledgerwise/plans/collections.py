@@ -238,6 +238,64 @@ def legacy_collection_payments(payments: DataFrame, ledger: DataFrame, part_regi
     return conform(rows, COLLECTION_PAYMENT_COLUMNS).distinct()
 
 
+RECOVERY_DAYS = (30, 60, 90)
+RECOVERY_COLUMNS = (
+    "referral_month date, currency string, referred_instalments bigint, referred_balance decimal(38,2), "
+    "recovered_30 decimal(38,2), recovered_60 decimal(38,2), recovered_90 decimal(38,2), "
+    "share_30 decimal(9,4), share_60 decimal(9,4), share_90 decimal(9,4)"
+)
+
+
+def collections_recovery(referrals: DataFrame, payments: DataFrame, ledger: DataFrame, part_region: str = "US"):
+    """How much of each month's referred balance successful payments recovered within 30, 60 and 90 days.
+
+    ``referrals`` has one row per referred instalment (``agency_referrals``).
+    Recovered amounts are the instalment's payment parts (agency or direct) from
+    successful payments completed after the referral day and within the
+    horizon, capped at the instalment's referral balance.  Payment parts are
+    reduced per instalment and horizon before the monthly totals.
+    """
+    parts = payment_allocation(ledger, part_region).filter(F.col("instalment_id").isNotNull())
+    paid = (
+        payments.filter((F.col("status") == "Successful") & F.col("completed_date").isNotNull())
+        .select("payment_id", "completed_date")
+        .join(parts.select("payment_id", "instalment_id", "amount_paid"), "payment_id")
+    )
+    base = referrals.filter(F.col("referral_balance") > 0).select(
+        "instalment_id", "currency", "referral_balance", F.to_date("referral_ts").alias("referral_day")
+    )
+    days_after = F.datediff(F.col("completed_date"), F.col("referral_day"))
+    recovered = (
+        paid.join(base.select("instalment_id", "referral_day"), "instalment_id")
+        .filter(days_after > 0)
+        .groupBy("instalment_id")
+        .agg(*[F.sum(F.when(days_after <= d, F.col("amount_paid"))).alias(f"paid_{d}") for d in RECOVERY_DAYS])
+    )
+    capped = base.join(recovered, "instalment_id", "left").select(
+        F.trunc("referral_day", "month").alias("referral_month"),
+        "currency",
+        "referral_balance",
+        *[
+            F.least(F.coalesce(F.col(f"paid_{d}"), F.lit(0)), F.col("referral_balance")).alias(f"recovered_{d}")
+            for d in RECOVERY_DAYS
+        ],
+    )
+    monthly = capped.groupBy("referral_month", "currency").agg(
+        F.count(F.lit(1)).alias("referred_instalments"),
+        F.sum("referral_balance").alias("referred_balance"),
+        *[F.sum(f"recovered_{d}").alias(f"recovered_{d}") for d in RECOVERY_DAYS],
+    )
+    for d in RECOVERY_DAYS:
+        monthly = monthly.withColumn(f"share_{d}", F.round(F.col(f"recovered_{d}") / F.col("referred_balance"), 4))
+    return conform(monthly, RECOVERY_COLUMNS).orderBy("referral_month", "currency")
+
+
+def collections_recovery_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    referrals = current_referrals(t.payments, t.instalment_events, t.credit_orders)
+    return collections_recovery(referrals, t.payments, t.instalment_events)
+
+
 def legacy_referrals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return legacy_referrals(t.payments, t.instalment_events, t.credit_orders)
@@ -348,3 +406,40 @@ ap AS (
     AND s.instalment_id IN (SELECT instalment_id FROM ag WHERE instalment_id IS NOT NULL))
 SELECT DISTINCT * FROM (SELECT * FROM ag UNION ALL SELECT * FROM ap)
 """
+
+COLLECTIONS_RECOVERY_SQL = f"""
+WITH ref AS ({CURRENT_REFERRALS_SQL}),
+parts AS (
+  SELECT payment_id, instalment_id, sum(amount_paid) AS amount_paid
+  FROM (SELECT DISTINCT payment_id, instalment_id, amount_paid, late_fee_id FROM instalment_events
+        WHERE part_region = 'US' AND event_type IN ('PAYMENT', 'LATE_FEE_PAYMENT') AND payment_id IS NOT NULL)
+  WHERE instalment_id IS NOT NULL
+  GROUP BY 1, 2),
+base AS (
+  SELECT instalment_id, currency, referral_balance, CAST(referral_ts AS DATE) AS referral_day
+  FROM ref WHERE referral_balance > 0),
+rec AS (
+  SELECT b.instalment_id,
+         sum(CASE WHEN p.completed_date - b.referral_day <= 30 THEN s.amount_paid END) AS paid_30,
+         sum(CASE WHEN p.completed_date - b.referral_day <= 60 THEN s.amount_paid END) AS paid_60,
+         sum(CASE WHEN p.completed_date - b.referral_day <= 90 THEN s.amount_paid END) AS paid_90
+  FROM base b JOIN parts s ON b.instalment_id = s.instalment_id
+  JOIN payments p ON s.payment_id = p.payment_id
+  WHERE p.status = 'Successful' AND p.completed_date IS NOT NULL AND p.completed_date - b.referral_day > 0
+  GROUP BY 1),
+capped AS (
+  SELECT CAST(date_trunc('month', b.referral_day) AS DATE) AS referral_month, b.currency, b.referral_balance,
+         least(coalesce(r.paid_30, 0), b.referral_balance) AS recovered_30,
+         least(coalesce(r.paid_60, 0), b.referral_balance) AS recovered_60,
+         least(coalesce(r.paid_90, 0), b.referral_balance) AS recovered_90
+  FROM base b LEFT JOIN rec r ON b.instalment_id = r.instalment_id)
+SELECT referral_month, currency, count(*) AS referred_instalments,
+       CAST(sum(referral_balance) AS DECIMAL(38,2)) AS referred_balance,
+       CAST(sum(recovered_30) AS DECIMAL(38,2)) AS recovered_30,
+       CAST(sum(recovered_60) AS DECIMAL(38,2)) AS recovered_60,
+       CAST(sum(recovered_90) AS DECIMAL(38,2)) AS recovered_90,
+       CAST(round(sum(recovered_30) / sum(referral_balance), 4) AS DECIMAL(9,4)) AS share_30,
+       CAST(round(sum(recovered_60) / sum(referral_balance), 4) AS DECIMAL(9,4)) AS share_60,
+       CAST(round(sum(recovered_90) / sum(referral_balance), 4) AS DECIMAL(9,4)) AS share_90
+FROM capped GROUP BY 1, 2 ORDER BY 1, 2
+"""
