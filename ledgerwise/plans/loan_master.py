@@ -32,7 +32,7 @@ from ledgerwise.functions.columns import (
 from ledgerwise.operators.joins import exclude_not_in
 from ledgerwise.operators.picks import ties_per_key
 from ledgerwise.plans.loan_keys import loan_versions_with_order
-from ledgerwise.plans.loan_tracing import allocations_of
+from ledgerwise.plans.loan_tracing import allocation_total
 from ledgerwise.sources.schemas import conform
 from ledgerwise.sources.sinks import keep_for_session, store_report
 from ledgerwise.sources.tables import Tables
@@ -86,12 +86,14 @@ def loan_terms_snapshot(loan_events: DataFrame, since: str = SINCE, run_date: st
     semantics, evaluated with an ordinary anti-join plus a NULL check).
     """
     started = loan_events.filter(F.col("start_date").isNotNull())
-    in_window = started.filter(F.col("origination_date").between(as_date(since), window_end(run_date)))
-    latest = [F.col("event_epoch_s").desc()]
-    part_a = ties_per_key(in_window.filter(F.col("status") == "IN_PROGRESS"), ["loan_id"], latest)
-    closed = ties_per_key(in_window.filter(F.col("status") == "CLOSED"), ["loan_id"], latest).withColumn(
-        "status", F.lit("IN_PROGRESS")
+    in_window = started.filter(
+        F.col("origination_date").between(as_date(since), window_end(run_date))
+        & F.col("status").isin("IN_PROGRESS", "CLOSED")
     )
+    # One ranking over (loan, status) serves both parts with a single shuffle.
+    latest = ties_per_key(in_window, ["loan_id", "status"], [F.col("event_epoch_s").desc()])
+    part_a = latest.filter(F.col("status") == "IN_PROGRESS")
+    closed = latest.filter(F.col("status") == "CLOSED").withColumn("status", F.lit("IN_PROGRESS"))
     in_progress_refs = started.filter(F.col("status") == "IN_PROGRESS").select("external_ref")
     part_b = exclude_not_in(closed, "external_ref", in_progress_refs, "external_ref")
     return conform(part_a, SNAPSHOT_COLUMNS).unionByName(conform(part_b, SNAPSHOT_COLUMNS)).distinct()
@@ -245,14 +247,9 @@ def loan_refunds_after_payment(
 
 
 def _after_payment(eligible: DataFrame) -> DataFrame:
-    zero = F.lit(0).cast("decimal(28,2)")
-    sums = (
-        allocations_of(eligible, outer=True)
-        .groupBy("order_id", "loan_id")
-        .agg(
-            F.coalesce(F.sum("allocation.principal"), zero).alias("after_principal"),
-            F.coalesce(F.sum("allocation.interest"), zero).alias("after_interest"),
-        )
+    sums = eligible.groupBy("order_id", "loan_id").agg(
+        F.sum(allocation_total("principal")).alias("after_principal"),
+        F.sum(allocation_total("interest")).alias("after_interest"),
     )
     return conform(sums, AFTER_PAYMENT_COLUMNS)
 

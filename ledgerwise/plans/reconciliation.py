@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.plans.loan_keys import loan_order_pairs
-from ledgerwise.plans.loan_tracing import allocations_of
+from ledgerwise.plans.loan_tracing import allocation_total
 from ledgerwise.sources.schemas import conform
 from ledgerwise.sources.tables import Tables
 
@@ -43,15 +43,11 @@ def refund_breakdown_reconciliation(
         .join(reversed_ids, "loan_payment_id", "left_anti")
         .select("loan_id", "principal", "allocations")
     )
-    per_loan = allocations_of(refunds, outer=False).groupBy("loan_id").agg(
-        F.sum(F.coalesce("allocation.principal", F.lit(0)) + F.coalesce("allocation.interest", F.lit(0))).alias(
-            "loan_after"
-        )
-    )
-    per_loan = (
-        refunds.groupBy("loan_id")
-        .agg(F.sum("principal").alias("loan_refund"))
-        .join(per_loan, "loan_id", "left")
+    # Allocation totals are summed inside each payment row, so one aggregate per
+    # loan gives both sums without exploding the allocation arrays.
+    per_loan = refunds.groupBy("loan_id").agg(
+        F.sum("principal").alias("loan_refund"),
+        F.sum(allocation_total("principal") + allocation_total("interest")).alias("loan_after"),
     )
     loan_side = (
         per_loan.join(loan_order_pairs(loan_events), "loan_id")
