@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _right_summary(keys: DataFrame):
+    # One scalar subquery summarises the right side: -1 if it holds a NULL key,
+    # otherwise its row count (0 when empty).  It runs once as a one-row aggregate.
+    return keys.agg(
+        F.when(F.count_if(F.col("_k").isNull()) > 0, F.lit(-1)).otherwise(F.count(F.lit(1)))
+    ).scalar()
+
+
 def exclude_not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
     """Rows of ``left`` whose ``left_key`` is NOT IN ``right.right_key`` (SQL rules).
 
@@ -19,14 +27,26 @@ def exclude_not_in(left: DataFrame, left_key: str, right: DataFrame, right_key:
     * A NULL left key passes only when the right side is empty.
     """
     keys = right.select(F.col(right_key).alias("_k"))
-    # One scalar subquery summarises the right side: -1 if it holds a NULL key,
-    # otherwise its row count (0 when empty).  It runs once as a one-row aggregate.
-    summary = keys.agg(
-        F.when(F.count_if(F.col("_k").isNull()) > 0, F.lit(-1)).otherwise(F.count(F.lit(1)))
-    ).scalar()
+    summary = _right_summary(keys)
     survivors = left.join(
         keys.filter(F.col("_k").isNotNull()).distinct(),
         left[left_key] == F.col("_k"),
         "left_anti",
     )
     return survivors.filter((summary >= 0) & (F.col(left_key).isNotNull() | (summary == 0)))
+
+
+def mark_not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str, out: str) -> DataFrame:
+    """``left`` with boolean ``out`` = ``left_key NOT IN right.right_key`` (SQL rules, NULL as false).
+
+    For plans that need the test on some rows only: one left join against the
+    distinct right keys flags every row, instead of filtering a copy of ``left``.
+    """
+    keys = right.select(F.col(right_key).alias("_k"))
+    summary = _right_summary(keys)
+    hits = keys.filter(F.col("_k").isNotNull()).distinct().withColumn("_hit", F.lit(True))
+    flagged = left.join(hits, left[left_key] == hits["_k"], "left")
+    passes = (summary >= 0) & (
+        (F.col(left_key).isNotNull() & F.col("_hit").isNull()) | (summary == 0)
+    )
+    return flagged.withColumn(out, F.coalesce(passes, F.lit(False))).drop("_k", "_hit")

@@ -29,7 +29,7 @@ from ledgerwise.functions.columns import (
     epoch_seconds_to_ts,
     order_id_text,
 )
-from ledgerwise.operators.joins import exclude_not_in
+from ledgerwise.operators.joins import exclude_not_in, mark_not_in
 from ledgerwise.operators.picks import ties_per_key
 from ledgerwise.plans.loan_keys import loan_versions_with_order
 from ledgerwise.plans.loan_tracing import allocation_total
@@ -90,13 +90,15 @@ def loan_terms_snapshot(loan_events: DataFrame, since: str = SINCE, run_date: st
         F.col("origination_date").between(as_date(since), window_end(run_date))
         & F.col("status").isin("IN_PROGRESS", "CLOSED")
     )
-    # One ranking over (loan, status) serves both parts with a single shuffle.
+    # One ranking over (loan, status) serves both parts with a single shuffle, and
+    # one left join flags the closed versions that pass the NOT IN test.
     latest = ties_per_key(in_window, ["loan_id", "status"], [F.col("event_epoch_s").desc()])
-    part_a = latest.filter(F.col("status") == "IN_PROGRESS")
-    closed = latest.filter(F.col("status") == "CLOSED").withColumn("status", F.lit("IN_PROGRESS"))
     in_progress_refs = started.filter(F.col("status") == "IN_PROGRESS").select("external_ref")
-    part_b = exclude_not_in(closed, "external_ref", in_progress_refs, "external_ref")
-    return conform(part_a, SNAPSHOT_COLUMNS).unionByName(conform(part_b, SNAPSHOT_COLUMNS)).distinct()
+    flagged = mark_not_in(latest, "external_ref", in_progress_refs, "external_ref", "_never_in_progress")
+    kept = flagged.filter(
+        (F.col("status") == "IN_PROGRESS") | ((F.col("status") == "CLOSED") & F.col("_never_in_progress"))
+    ).withColumn("status", F.lit("IN_PROGRESS"))
+    return conform(kept, SNAPSHOT_COLUMNS).distinct()
 
 
 def loan_milestones(loan_events: DataFrame, since: str = SINCE) -> DataFrame:
