@@ -101,38 +101,37 @@ def loan_terms_snapshot(loan_events: DataFrame, since: str = SINCE, run_date: st
     return conform(kept, SNAPSHOT_COLUMNS).distinct()
 
 
-def loan_milestones(loan_events: DataFrame, since: str = SINCE) -> DataFrame:
-    """Latest CLOSED version with a close date, and latest ORIGINATED version with a start date."""
-    latest = [F.col("event_epoch_s").desc()]
-    closed = ties_per_key(
-        loan_events.filter((F.col("status") == "CLOSED") & F.col("close_date").isNotNull()), ["loan_id"], latest
-    ).select(
-        "loan_id",
-        "external_ref",
-        F.lit("CLOSED").alias("milestone"),
-        "close_date",
-        "status",
-        epoch_seconds_to_ts(F.col("event_epoch_s")).alias("close_ts_utc"),
-        F.lit(None).cast("date").alias("origination_date"),
+def loan_milestones(
+    loan_events: DataFrame, since: str = SINCE, milestones: tuple[str, ...] = ("CLOSED", "ORIGINATED")
+) -> DataFrame:
+    """Latest CLOSED version with a close date, and latest ORIGINATED version with a start date.
+
+    Both milestones come from one ranking over (loan, status), so the loan log
+    is shuffled once; ties are kept.
+    """
+    closed = (F.col("status") == "CLOSED") & F.col("close_date").isNotNull()
+    originated = (
+        (F.col("status") == "ORIGINATED")
+        & F.col("start_date").isNotNull()
+        & (F.col("origination_date") >= as_date(since))
     )
-    originated = ties_per_key(
-        loan_events.filter(
-            (F.col("status") == "ORIGINATED")
-            & F.col("start_date").isNotNull()
-            & (F.col("origination_date") >= as_date(since))
-        ),
-        ["loan_id"],
-        latest,
-    ).select(
+    wanted = F.lit(False)
+    if "CLOSED" in milestones:
+        wanted = wanted | closed
+    if "ORIGINATED" in milestones:
+        wanted = wanted | originated
+    latest = ties_per_key(loan_events.filter(wanted), ["loan_id", "status"], [F.col("event_epoch_s").desc()])
+    is_closed = F.col("status") == "CLOSED"
+    rows = latest.select(
         "loan_id",
         "external_ref",
-        F.lit("ORIGINATED").alias("milestone"),
-        F.lit(None).cast("date").alias("close_date"),
-        F.lit(None).cast("string").alias("status"),
-        F.lit(None).cast("timestamp_ntz").alias("close_ts_utc"),
-        "origination_date",
+        F.col("status").alias("milestone"),
+        F.when(is_closed, F.col("close_date")).alias("close_date"),
+        F.when(is_closed, F.col("status")).alias("status"),
+        F.when(is_closed, epoch_seconds_to_ts(F.col("event_epoch_s"))).alias("close_ts_utc"),
+        F.when(~is_closed, F.col("origination_date")).alias("origination_date"),
     )
-    return conform(closed.unionByName(originated).distinct(), MILESTONE_COLUMNS)
+    return conform(rows.distinct(), MILESTONE_COLUMNS)
 
 
 def loan_first_settlement(loan_events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -181,8 +180,7 @@ def loan_order_master(
     terms = loan_terms_snapshot(loan_events, since, run_date).withColumn("order_ref", F.trim("external_ref"))
     terms = terms.drop("origination_date", "external_ref").withColumnRenamed("status", "snapshot_status")
     closed = (
-        loan_milestones(loan_events, since)
-        .filter(F.col("milestone") == "CLOSED")
+        loan_milestones(loan_events, since, milestones=("CLOSED",))
         .select("loan_id", F.col("status").alias("closed_status"), "close_ts_utc", "close_date")
     )
     settled = loan_first_settlement(loan_events, orders).select("loan_id", "settlement_date")
