@@ -264,9 +264,9 @@ def earliest_consent_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ConsentRun(spark, source_dir).earliest()
 
 
-def consent_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def consent_status_job(spark: SparkSession, source_dir: str, cutover: str = CUTOVER) -> DataFrame:
     """Consent status of every consumer, committed as the ``consent_status`` table."""
-    run = ConsentRun(spark, source_dir, keep=True)
+    run = ConsentRun(spark, source_dir, cutover=cutover, keep=True)
     stored = store_report(spark, run.status(), "consent_status")
     run.release()
     return stored

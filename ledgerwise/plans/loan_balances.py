@@ -232,19 +232,19 @@ def loan_balance_history(
     return conform(history, HISTORY_COLUMNS)
 
 
-def loan_balance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def loan_balance_job(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     t = Tables(spark, source_dir)
-    return loan_balance(t.loan_instalment_events, t.loan_events)
+    return loan_balance(t.loan_instalment_events, t.loan_events, as_of=as_of)
 
 
-def loan_balance_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def loan_balance_by_state_job(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     t = Tables(spark, source_dir)
-    return loan_balance_by_state(t.loan_instalment_events, t.loan_events)
+    return loan_balance_by_state(t.loan_instalment_events, t.loan_events, as_of=as_of)
 
 
-def portfolio_balance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def portfolio_balance_job(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     t = Tables(spark, source_dir)
-    return portfolio_balance(loan_balance(t.loan_instalment_events, t.loan_events))
+    return portfolio_balance(loan_balance(t.loan_instalment_events, t.loan_events, as_of=as_of))
 
 
 def loan_balance_history_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -315,15 +315,23 @@ def loan_refunds_after_payment_job(spark: SparkSession, source_dir: str) -> Data
     return loan_refunds_after_payment(_split_master(t), t.loan_payments)
 
 
-def loan_refund_split_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarterly refund split, committed as the ``loan_refund_split`` table.
+def loan_refund_split_job(
+    spark: SparkSession,
+    source_dir: str,
+    period_start: str = PERIOD_START,
+    period_end: str = PERIOD_END,
+    state: str = STATE,
+    max_principal: int = MAX_PRINCIPAL,
+    run_date: str = SPLIT_RUN_DATE,
+) -> DataFrame:
+    """Refund split for a period, committed as the ``loan_refund_split`` table.
 
     The master is built once: its in-scope rows joined to the period's
     unreversed refunds are kept and feed both refund sums of the run.
     """
     t = Tables(spark, source_dir)
     eligible = _eligible_refunds(
-        _split_master(t), t.loan_payments, PERIOD_START, PERIOD_END, STATE, MAX_PRINCIPAL
+        kept_master(spark, t, run_date), t.loan_payments, period_start, period_end, state, max_principal
     ).persist(StorageLevel.MEMORY_AND_DISK)
     stored = store_report(spark, loan_refund_split(_totals(eligible), _after_payment(eligible)), "loan_refund_split")
     eligible.unpersist()

@@ -79,10 +79,12 @@ def write_off_orders_approx(ledger: DataFrame, lg_config_k: int = 12) -> DataFra
     )
 
 
-def write_off_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def write_off_monthly_job(
+    spark: SparkSession, source_dir: str, start: str = WRITE_OFF_START, end: str = WRITE_OFF_END
+) -> DataFrame:
     """Monthly write-off report, committed as the ``write_off_monthly`` table."""
     t = Tables(spark, source_dir)
-    report = write_off_monthly(t.instalment_events, t.credit_orders, spark)
+    report = write_off_monthly(t.instalment_events, t.credit_orders, spark, start=start, end=end)
     return store_report(spark, report.coalesce(1), "write_off_monthly").orderBy("month")
 
 

@@ -176,10 +176,13 @@ def order_down_payment_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_down_payment(t.instalment_events, t.payments, order_cohort(t.credit_orders))
 
 
-def financed_principal_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Financed principal of the BNPL cohort, committed as the ``financed_principal`` table."""
+def financed_principal_job(
+    spark: SparkSession, source_dir: str, start: str = COHORT_START, end: str = COHORT_END, product: str = BNPL
+) -> DataFrame:
+    """Financed principal of a cohort, committed as the ``financed_principal`` table."""
     t = Tables(spark, source_dir)
-    report = financed_principal(t.instalment_events, t.payments, order_cohort(t.credit_orders))
+    cohort = order_cohort(t.credit_orders, product=product, start=start, end=end)
+    report = financed_principal(t.instalment_events, t.payments, cohort)
     return store_report(spark, report, "financed_principal")
 
 

@@ -202,9 +202,9 @@ def receivable_restatement(
     return conform(changed, RESTATEMENT_COLUMNS)
 
 
-def receivable_balance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def receivable_balance_job(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     t = Tables(spark, source_dir)
-    return receivable_balance(t.instalment_events, t.refunds, t.credit_orders)
+    return receivable_balance(t.instalment_events, t.refunds, t.credit_orders, as_of=as_of)
 
 
 def receivable_balance_history_job(spark: SparkSession, source_dir: str) -> DataFrame:

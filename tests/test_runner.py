@@ -21,3 +21,15 @@ def test_runner_commits_a_stored_report(spark, sf0001):
     assert spark.read.parquet(rows_folder).count() == spark.read.parquet(
         current_version(spark, os.path.join(output, "write_off_monthly"))
     ).count()
+
+
+def test_runner_passes_known_parameters_and_rejects_others():
+    import pytest
+
+    from ledgerwise.__main__ import job_params
+    from ledgerwise.plans import ingest, month_end
+
+    assert job_params(month_end.month_end_close, ["month=2024-07-01"]) == {"month": "2024-07-01"}
+    assert job_params(ingest.ledger_ingest, ["slices=64"]) == {"slices": 64}
+    with pytest.raises(SystemExit):
+        job_params(month_end.month_end_close, ["as_of=2024-07-31"])
