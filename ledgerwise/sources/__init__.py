@@ -1,0 +1 @@
+"""Declared input schemas, schema-checked readers and the versioned table sink."""

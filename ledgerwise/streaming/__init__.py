@@ -1,0 +1 @@
+"""Structured Streaming versions of the running totals, upserted into stored result tables."""
