@@ -324,7 +324,7 @@ def _allocation_sql(by_currency: bool) -> str:
     cur = ", currency" if by_currency else ""
     out = "currency" if by_currency else "CAST(NULL AS VARCHAR) AS currency"
     return f"""
-SELECT payment_id, instalment_id, {out}, sum(amount_paid) AS amount_paid
+SELECT payment_id, instalment_id, {out}, CAST(sum(amount_paid) AS DECIMAL(28,2)) AS amount_paid
 FROM (SELECT DISTINCT payment_id, instalment_id, amount_paid, late_fee_id{cur}
       FROM instalment_events
       WHERE part_region = 'US' AND event_type IN ('PAYMENT', 'LATE_FEE_PAYMENT') AND payment_id IS NOT NULL)
@@ -387,7 +387,7 @@ CURRENT_REFERRALS_SQL = _referrals_sql(
 
 LEGACY_COLLECTION_PAYMENTS_SQL = f"""
 WITH split AS (
-  SELECT payment_id, instalment_id, sum(amount_paid) AS amount_paid
+  SELECT payment_id, instalment_id, CAST(sum(amount_paid) AS DECIMAL(28,2)) AS amount_paid
   FROM (SELECT DISTINCT payment_id, instalment_id, amount_paid, late_fee_id FROM instalment_events
         WHERE part_region = 'US' AND event_type IN ('PAYMENT', 'LATE_FEE_PAYMENT') AND payment_id IS NOT NULL
           AND event_date >= DATE '2018-01-01')

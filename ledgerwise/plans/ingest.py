@@ -200,7 +200,7 @@ WITH per_event AS (
   SELECT event_id, any_value(event_source) AS event_source, count(*) AS copies, min(loaded_ts) AS first_loaded,
          arg_min(event_ts, loaded_ts) AS event_ts, arg_min(consumer_uuid, loaded_ts) AS consumer_uuid
   FROM account_events GROUP BY event_id)
-SELECT event_source, sum(copies) AS received, sum(copies - 1) AS duplicates,
+SELECT event_source, CAST(sum(copies) AS BIGINT) AS received, CAST(sum(copies - 1) AS BIGINT) AS duplicates,
        count(*) FILTER (WHERE first_loaded > event_ts + INTERVAL 1 DAY) AS late,
        count(*) FILTER (WHERE consumer_uuid NOT IN (SELECT consumer_uuid FROM consumers)) AS orphans,
        count(*) AS kept

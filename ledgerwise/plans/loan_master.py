@@ -430,18 +430,19 @@ WHERE p.type = 'REFUND'
 """
 
 LOAN_TOTAL_REFUNDS_SQL = f"""
-SELECT order_id, loan_id, sum(principal) AS total_refund FROM ({_ELIGIBLE_SQL}) GROUP BY 1, 2
+SELECT order_id, loan_id, CAST(sum(principal) AS DECIMAL(28,2)) AS total_refund FROM ({_ELIGIBLE_SQL}) GROUP BY 1, 2
 """
 
 LOAN_REFUNDS_AFTER_PAYMENT_SQL = f"""
-SELECT e.order_id, e.loan_id, coalesce(sum(t.a.principal), 0) AS after_principal,
-       coalesce(sum(t.a.interest), 0) AS after_interest
+SELECT e.order_id, e.loan_id, CAST(coalesce(sum(t.a.principal), 0) AS DECIMAL(28,2)) AS after_principal,
+       CAST(coalesce(sum(t.a.interest), 0) AS DECIMAL(28,2)) AS after_interest
 FROM ({_ELIGIBLE_SQL}) e LEFT JOIN LATERAL (SELECT unnest(e.allocations) AS a) t ON TRUE
 GROUP BY 1, 2
 """
 
 LOAN_REFUND_SPLIT_SQL = f"""
-SELECT a.total_refund, a.total_refund - b.after_principal - b.after_interest AS refund_before_payment,
+SELECT a.total_refund,
+       CAST(a.total_refund - b.after_principal - b.after_interest AS DECIMAL(30,2)) AS refund_before_payment,
        b.after_interest, b.after_principal, a.order_id, a.loan_id
 FROM ({LOAN_TOTAL_REFUNDS_SQL}) a LEFT JOIN ({LOAN_REFUNDS_AFTER_PAYMENT_SQL}) b ON a.order_id = b.order_id
 """

@@ -94,7 +94,7 @@ def write_off_orders_approx_job(spark: SparkSession, source_dir: str) -> DataFra
 
 WRITE_OFF_MONTHLY_SQL = """
 SELECT CAST(date_trunc('month', e.event_date) AS DATE) AS month,
-       sum(e.amount_written_off) AS written_off_amt,
+       CAST(sum(e.amount_written_off) AS DECIMAL(28,2)) AS written_off_amt,
        count(DISTINCT e.order_id) AS written_off_cnt
 FROM instalment_events e
 JOIN credit_orders o ON e.order_id = o.order_id AND e.part_region = o.part_region

@@ -216,7 +216,7 @@ WHERE e.event_type = 'INVOICED' AND e.instalment_id IS NOT NULL
 
 ORDER_DISCOUNT_SQL = f"""
 WITH cohort AS ({COHORT_SQL})
-SELECT e.order_id, sum(e.amount_paid) AS discount_amt
+SELECT e.order_id, CAST(sum(e.amount_paid) AS DECIMAL(28,2)) AS discount_amt
 FROM instalment_events e JOIN cohort c ON e.order_id = c.order_id
 WHERE e.event_type = 'DISCOUNT'
 GROUP BY e.order_id
@@ -225,7 +225,7 @@ GROUP BY e.order_id
 ORDER_DOWN_PAYMENT_SQL = f"""
 WITH cohort AS ({COHORT_SQL}),
 seq AS ({INSTALMENT_SEQUENCE_SQL})
-SELECT e.order_id, sum(e.amount_paid) AS down_payment_amt
+SELECT e.order_id, CAST(sum(e.amount_paid) AS DECIMAL(28,2)) AS down_payment_amt
 FROM instalment_events e
 JOIN seq s ON e.data_region = s.data_region AND e.instalment_id = s.instalment_id AND e.order_id = s.order_id
 JOIN payments p ON e.data_region = p.data_region AND e.payment_id = p.payment_id
@@ -245,7 +245,8 @@ staged AS (
   SELECT c.order_id, c.order_amt, coalesce(d.discount_amt, 0) AS discount_amt,
          coalesce(p.down_payment_amt, 0) AS down_payment_amt
   FROM cohort c LEFT JOIN d ON c.order_id = d.order_id LEFT JOIN p ON c.order_id = p.order_id)
-SELECT order_id, order_amt, discount_amt, down_payment_amt,
-       order_amt - discount_amt - down_payment_amt AS principal_amt
+SELECT order_id, order_amt, CAST(discount_amt AS DECIMAL(28,2)) AS discount_amt,
+       CAST(down_payment_amt AS DECIMAL(28,2)) AS down_payment_amt,
+       CAST(order_amt - discount_amt - down_payment_amt AS DECIMAL(30,2)) AS principal_amt
 FROM staged
 """

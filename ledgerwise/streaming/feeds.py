@@ -179,6 +179,6 @@ WITH d AS (
   GROUP BY event_id)
 SELECT CAST(timezone('America/Los_Angeles', timezone('UTC', TIMESTAMP '1970-01-01 00:00:00'
             + to_milliseconds(event_epoch_ms))) AS DATE) AS attempt_date,
-       reason_code, count(*) AS attempts, sum(amount) AS amount
+       reason_code, count(*) AS attempts, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
 FROM d GROUP BY 1, 2
 """
