@@ -43,3 +43,26 @@ def assert_same_rows(df, source_dir: str, sql: str, ordered: bool = False) -> in
                 f"only in DuckDB: {missing}; only in Spark: {extra}"
             )
     return len(actual)
+
+
+_DUCKDB_TO_SPARK = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+    "BOOLEAN": "boolean",
+    "DOUBLE": "double",
+}
+
+
+def sql_column_types(source_dir: str, sql: str) -> list[str]:
+    """Column types of a DuckDB result, spelled as Spark spells them."""
+    import re
+
+    out = []
+    for dtype in duckdb_over(source_dir).sql(sql).types:
+        text = str(dtype).upper()
+        match = re.fullmatch(r"DECIMAL\((\d+),(\d+)\)", text)
+        out.append(f"decimal({match.group(1)},{match.group(2)})" if match else _DUCKDB_TO_SPARK.get(text, text.lower()))
+    return out
