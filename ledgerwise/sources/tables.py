@@ -60,14 +60,21 @@ _CHECKED: dict[tuple[str, str], tuple[int, int]] = {}
 
 
 def _stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """Modification time and length of a path (one file-system status call), if it exists."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
+    """Modification time and length of a path (one file-system status call).
+
+    None when the path is missing or the file system cannot be asked (for
+    example without a JVM gateway); the schema check then simply runs.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(jpath):
+            return None
+        status = fs.getFileStatus(jpath)
+        return status.getModificationTime(), status.getLen()
+    except Exception:
         return None
-    status = fs.getFileStatus(jpath)
-    return status.getModificationTime(), status.getLen()
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = True) -> DataFrame:
