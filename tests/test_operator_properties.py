@@ -15,7 +15,9 @@ BASE = dt.datetime(2024, 1, 1)
 instants = st.integers(min_value=0, max_value=3 * 24 * 4).map(lambda q: BASE + dt.timedelta(minutes=15 * q))
 days = st.integers(min_value=0, max_value=20).map(lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n))
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(
+    max_examples=20, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture]
+)
 
 
 @SETTINGS
