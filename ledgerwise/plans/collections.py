@@ -154,9 +154,9 @@ def agency_referrals(
             F.coalesce(
                 F.sum(F.when(F.col("event_type").isin("INVOICED", "OVERAGE"), F.col("amount_invoiced"))), F.lit(0)
             ).alias("invoiced"),
-            F.coalesce(F.sum(F.when((F.col("event_type") == "PAYMENT") & before, F.col("amount_paid"))), F.lit(0)).alias(
-                "paid_before"
-            ),
+            F.coalesce(
+                F.sum(F.when((F.col("event_type") == "PAYMENT") & before, F.col("amount_paid"))), F.lit(0)
+            ).alias("paid_before"),
             F.coalesce(
                 F.sum(F.when((F.col("event_type") == "LATE_FEE") & before, F.col("amount_invoiced"))), F.lit(0)
             ).alias("fees_before"),
@@ -382,7 +382,8 @@ LEGACY_REFERRALS_SQL = _referrals_sql(
 CURRENT_REFERRALS_SQL = _referrals_sql(
     "COLLECTIONS_SERVICE",
     "COLLECTIONS_SERVICE",
-    "(currency = 'USD' AND completed_date >= DATE '2023-09-07') OR (currency = 'CAD' AND completed_date >= DATE '2023-09-01')",
+    "(currency = 'USD' AND completed_date >= DATE '2023-09-07')"
+    " OR (currency = 'CAD' AND completed_date >= DATE '2023-09-01')",
 )
 
 LEGACY_COLLECTION_PAYMENTS_SQL = f"""

@@ -40,7 +40,8 @@ def ledger_totals(events: DataFrame) -> DataFrame:
         _conditional_sum(("PAYMENT", "LATE_FEE_PAYMENT"), F.col("amount_paid")).alias("paid"),
         F.sum(
             F.when(
-                refund_row & (F.col("refunded_before_payment").isNotNull() | F.col("refunded_after_payment").isNotNull()),
+                refund_row
+                & (F.col("refunded_before_payment").isNotNull() | F.col("refunded_after_payment").isNotNull()),
                 refunded,
             )
         ).alias("refunded"),
