@@ -223,18 +223,20 @@ GROUP BY e.order_id
 """
 
 ORDER_DOWN_PAYMENT_SQL = f"""
-WITH cohort AS ({COHORT_SQL}),
-seq AS ({INSTALMENT_SEQUENCE_SQL})
-SELECT e.order_id, CAST(sum(e.amount_paid) AS DECIMAL(28,2)) AS down_payment_amt
-FROM instalment_events e
-JOIN seq s ON e.data_region = s.data_region AND e.instalment_id = s.instalment_id AND e.order_id = s.order_id
-JOIN payments p ON e.data_region = p.data_region AND e.payment_id = p.payment_id
-                AND e.event_date = p.completed_date
-JOIN cohort c ON e.order_id = c.order_id
-WHERE c.first_payment_up_front AND s.seq = 1
-  AND p.source IN ('Charge at ship', 'BUY_PROCESS', 'POS', 'Buy process')
-  AND e.event_type = 'PAYMENT'
-GROUP BY e.order_id
+WITH up_front AS MATERIALIZED (SELECT order_id FROM ({COHORT_SQL}) WHERE first_payment_up_front),
+first_instalments AS MATERIALIZED (
+  SELECT instalment_id, data_region, order_id FROM ({INSTALMENT_SEQUENCE_SQL}) WHERE seq = 1),
+checkout_paid AS MATERIALIZED (
+  SELECT e.order_id, e.instalment_id, e.data_region, e.amount_paid
+  FROM instalment_events e JOIN payments p
+    ON e.data_region = p.data_region AND e.payment_id = p.payment_id AND e.event_date = p.completed_date
+  WHERE e.event_type = 'PAYMENT' AND p.source IN ('Charge at ship', 'BUY_PROCESS', 'POS', 'Buy process'))
+SELECT c.order_id, CAST(sum(c.amount_paid) AS DECIMAL(28,2)) AS down_payment_amt
+FROM checkout_paid c
+JOIN first_instalments s
+  ON c.data_region = s.data_region AND c.instalment_id = s.instalment_id AND c.order_id = s.order_id
+WHERE c.order_id IN (SELECT order_id FROM up_front)
+GROUP BY c.order_id
 """
 
 FINANCED_PRINCIPAL_SQL = f"""
