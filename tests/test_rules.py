@@ -146,3 +146,69 @@ def test_earliest_consent_treats_missing_time_as_latest(spark):
         "u1": ("PLUS_CARD_ADDED", t(2024, 10, 1)),  # the online candidate has no time, so it loses
         "u2": ("BNPL_ONLINE", t(2024, 9, 1, 8)),
     }
+
+
+def test_autopay_at_cutoff_excludes_orders_later_on_the_end_day(spark):
+    orders = table(spark, "credit_orders", [
+        dict(order_id=o, status="Approved", order_date=ts.date(), order_ts=ts, autopay_disabled=False, consumer_id=1,
+             order_token=str(o), merchant_id=1, order_amt=D("1.00"), data_region="US", part_region="US")
+        for o, ts in [(1, t(2024, 7, 31, 0, 0)), (2, t(2024, 7, 31, 0, 0, 1)), (3, t(2024, 1, 1, 9))]
+    ])
+    notes = table(spark, "order_notes", [
+        dict(row_id=1, order_id=3, note="Agent toggled Autopay off", created_ts=t(2024, 2, 1), created_date=d(2024, 2, 1),
+             author="a"),
+        dict(row_id=2, order_id=3, note="Consumer Autopay enabled", created_ts=t(2024, 8, 5), created_date=d(2024, 8, 5),
+             author="a"),  # after the range: not the setting at the cut-off
+    ])
+    got = {r.order_id: r.autopay_at_cutoff for r in autopay.autopay_at_cutoff(orders, notes).collect()}
+    assert got == {1: "autopay_enabled", 3: "autopay_disabled"}  # order 2 is after 00:00 on the end day
+    whole = {r.order_id for r in autopay.autopay_at_cutoff(orders, notes, whole_end_day=True).collect()}
+    assert whole == {1, 2, 3}
+
+
+def test_dispute_category_and_channel_labels(spark):
+    df = spark.createDataFrame(
+        [("SINGLE_USE_CARD", "FRAUD", None), ("SINGLE_USE_CARD", None, 7), ("NOT_RECEIVED", "ignored", 8)],
+        "reason string, detail string, ticket long",
+    )
+    got = [
+        (r.c, r.ch)
+        for r in df.select(
+            disputes.dispute_category(F.col("reason"), F.col("detail")).alias("c"),
+            disputes.intake_channel(F.col("ticket")).alias("ch"),
+        ).collect()
+    ]
+    assert got == [
+        ("SINGLE_USE_CARD - FRAUD", "CUSTOMER SERVICE"),
+        ("SINGLE_USE_CARD - DETAIL NOT AVAILABLE", "SELF SERVICE VIA APP"),
+        ("NOT_RECEIVED", "SELF SERVICE VIA APP"),
+    ]
+
+
+def test_consent_status_labels_and_outliers(spark):
+    consumers = table(spark, "consumers", [
+        dict(consumer_id=i, consumer_uuid=f"u{i}", country_code="US", account_id=i, part_region="US", surname="s",
+             created_ts=t(2020, 1, 1))
+        for i in range(1, 8)
+    ])
+    m = spark.createDataFrame(
+        [
+            (2, "u2", None, None, None, None, None, d(2024, 5, 1)),  # ordered before the cutover
+            (4, "u4", None, t(2024, 9, 1), d(2024, 9, 1), None, None, d(2024, 9, 1)),  # card only
+            (5, "u5", None, None, None, t(2024, 9, 2), d(2024, 9, 2), d(2024, 9, 2)),  # agreement only
+            (6, "u6", None, t(2024, 9, 1), d(2024, 9, 1), t(2024, 9, 3), d(2024, 9, 3), d(2024, 9, 1)),  # both
+            (7, "u7", t(2024, 9, 1), None, None, None, None, d(2024, 9, 1)),  # online only, no consent
+        ],
+        consent.MILESTONE_COLUMNS,
+    )
+    earliest = spark.createDataFrame([(1, "u1", "PLUS_CARD_ADDED", t(2024, 8, 2))], consent.CONSENT_COLUMNS)
+    got = {r.consumer_id: (r.consent_status, r.outlier_scenario) for r in consent.consent_status(consumers, m, earliest).collect()}
+    assert got == {
+        1: ("CONSENT COLLECTED", None),
+        2: ("PRE-EXISTING CUSTOMER", None),
+        3: ("AWAITING CONSENT - NO ACTIVITY", None),
+        4: ("AWAITING CONSENT - TRANSACTING", "TRANSACTING INSTORE"),
+        5: ("AWAITING CONSENT - TRANSACTING", "TRANSACTING UNDER BA"),
+        6: ("AWAITING CONSENT - TRANSACTING", "TRANSACTING INSTORE and under BA"),
+        7: ("UNKNOWN", None),
+    }
