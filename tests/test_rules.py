@@ -212,3 +212,36 @@ def test_consent_status_labels_and_outliers(spark):
         6: ("AWAITING CONSENT - TRANSACTING", "TRANSACTING INSTORE and under BA"),
         7: ("UNKNOWN", None),
     }
+
+
+def test_loan_terms_snapshot_closed_versions_and_not_in(spark):
+    from ledgerwise.plans import loan_master
+
+    def version(loan, ref, epoch, status, start=d(2023, 1, 2), rate="0.100000"):
+        return dict(loan_id=loan, external_ref=ref, event_epoch_s=epoch, status=status, start_date=start,
+                    origination_date=d(2023, 1, 1), term=3, currency="USD", originated_principal=D("100.00"),
+                    part_region="US", effective_rate=D(rate))
+
+    rows = [
+        version("A", "1", 10, "IN_PROGRESS"), version("A", "1", 20, "IN_PROGRESS", rate="0.200000"),
+        version("A", "1", 20, "IN_PROGRESS", rate="0.300000"),  # tie at the latest time: both kept
+        version("B", "2", 30, "CLOSED"),  # reference 2 never in progress: kept, relabelled
+        version("C", "3", 40, "CLOSED"), version("D", "3", 5, "IN_PROGRESS"),  # reference 3 was in progress
+        version("E", "4", 50, "CLOSED", start=None),  # not started: ignored
+    ]
+    got = sorted(
+        (r.loan_id, r.status, str(r.effective_rate))
+        for r in loan_master.loan_terms_snapshot(table(spark, "loan_events", rows), run_date="2024-01-01").collect()
+    )
+    assert got == [
+        ("A", "IN_PROGRESS", "0.200000"), ("A", "IN_PROGRESS", "0.300000"),
+        ("B", "IN_PROGRESS", "0.100000"),
+        ("D", "IN_PROGRESS", "0.100000"),
+    ]
+    # A started in-progress version with no reference makes NOT IN exclude every closed version.
+    with_null = rows + [version("F", None, 60, "IN_PROGRESS")]
+    got = sorted(
+        r.loan_id
+        for r in loan_master.loan_terms_snapshot(table(spark, "loan_events", with_null), run_date="2024-01-01").collect()
+    )
+    assert got == ["A", "A", "D", "F"]
