@@ -245,3 +245,36 @@ def test_loan_terms_snapshot_closed_versions_and_not_in(spark):
         for r in loan_master.loan_terms_snapshot(table(spark, "loan_events", with_null), run_date="2024-01-01").collect()
     )
     assert got == ["A", "A", "D", "F"]
+
+
+def test_ledger_ingest_rules_first_match_and_duplicates(spark):
+    import os
+    import tempfile
+
+    from ledgerwise.plans import ingest
+
+    base = dict(order_id=1, event_date=d(2024, 1, 1), part_region="US", data_region="US", loaded_ts=t(2024, 1, 1),
+                currency="USD")
+    rows = [
+        dict(base, event_type="TELEPORT", amount_paid=D("1.00")),  # unknown type
+        dict(base, event_type=None, currency=None),  # unknown type wins over missing currency
+        dict(base, event_type="PAYMENT", amount_paid=None),  # missing amount
+        dict(base, event_type="REFUNDED", refunded_after_payment=D("2.00")),  # one refund column is enough
+        dict(base, event_type="REFUNDED"),  # both refund columns empty: missing amount
+        dict(base, event_type="INVOICED", amount_invoiced=D("9.00"), currency=None),  # missing currency
+        dict(base, event_type="INVOICED", amount_invoiced=D("5.00")),  # clean, then two exact copies
+        dict(base, event_type="INVOICED", amount_invoiced=D("5.00")),
+        dict(base, event_type="INVOICED", amount_invoiced=D("5.00")),
+        dict(base, event_type="Write Off", amount_written_off=None, currency=None),  # missing amount first
+        dict(base, event_type="Write Off", amount_written_off=None, currency=None),  # ... every copy of it
+    ]
+    folder = tempfile.mkdtemp(prefix="ledgerwise-ingest-")
+    table(spark, "instalment_events", rows).coalesce(1).write.parquet(os.path.join(folder, "instalment_events.parquet"))
+    previous = spark.conf.get("ledgerwise.output.dir")
+    spark.conf.set("ledgerwise.output.dir", os.path.join(folder, "out"))
+    try:
+        got = {r.rule: r.rows for r in ingest.ledger_ingest(spark, folder, slices=2).collect()}
+    finally:
+        spark.conf.set("ledgerwise.output.dir", previous)
+    assert got == {"unknown_type": 2, "missing_amount": 4, "missing_currency": 1, "duplicate": 2, "clean": 2}
+    assert sum(got.values()) == len(rows)
