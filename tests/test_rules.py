@@ -278,3 +278,45 @@ def test_ledger_ingest_rules_first_match_and_duplicates(spark):
         spark.conf.set("ledgerwise.output.dir", previous)
     assert got == {"unknown_type": 2, "missing_amount": 4, "missing_currency": 1, "duplicate": 2, "clean": 2}
     assert sum(got.values()) == len(rows)
+
+
+def test_restatement_from_a_late_row(spark):
+    orders = table(spark, "credit_orders", [
+        dict(order_id=1, payment_type="PCL", country_code="US", order_date=d(2023, 1, 5), consumer_id=1,
+             order_token="x", merchant_id=1, order_amt=D("100.00"), order_ts=t(2023, 1, 5), status="Approved",
+             data_region="US", part_region="US"),
+    ])
+    ledger = table(spark, "instalment_events", [
+        dict(order_id=1, event_type="INVOICED", amount_invoiced=D("100.00"), event_date=d(2023, 1, 10),
+             loaded_ts=t(2023, 1, 10, 5), data_region="US", part_region="US"),
+        # a payment dated in February that only arrived on 3 April
+        dict(order_id=1, event_type="PAYMENT", amount_paid=D("40.00"), event_date=d(2023, 2, 14),
+             loaded_ts=t(2023, 4, 3, 9), data_region="US", part_region="US"),
+    ])
+    refunds = table(spark, "refunds", [])
+    got = [
+        tuple(r)
+        for r in receivables.receivable_restatement(ledger, refunds, orders, "2023-01-31", "2023-05-31")
+        .orderBy("month_end").collect()
+    ]
+    # known at the end of February and March: 100 (the payment had not arrived); final: 60
+    assert got == [
+        (d(2023, 2, 28), 1, D("100.00"), D("60.00"), D("-40.00")),
+        (d(2023, 3, 31), 1, D("100.00"), D("60.00"), D("-40.00")),
+    ]
+
+
+def test_card_decline_dates_are_pacific(spark):
+    from ledgerwise.plans import declines
+
+    june_first = pacific_midnight_epoch(d(2024, 6, 1)) * 1000  # 07:00 UTC
+    rows = [
+        dict(event_id=e, consumer_uuid="u", event_source="CARD", event_type="CARD_TRANSACTION",
+             event_ts=t(2024, 6, 1), event_epoch_ms=ms, card_type="ANYWHERE", country_code="US", txn_type="AUTH",
+             processing_status="DONE", txn_state="DECL", amount=D("10.00"), reason_code="FRAUD_SCORE_HIGH",
+             loaded_ts=t(2024, 6, 1))
+        for e, ms in [("before", june_first - 1), ("at", june_first), ("pending", june_first + 5)]
+    ]
+    rows[2]["processing_status"] = "PEND"
+    got = {r.attempt_id: r.attempt_date for r in declines.declined_card_loans(table(spark, "account_events", rows)).collect()}
+    assert got == {"at": d(2024, 6, 1)}  # one millisecond earlier is still 31 May in Pacific time
