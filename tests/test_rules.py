@@ -320,3 +320,34 @@ def test_card_decline_dates_are_pacific(spark):
     rows[2]["processing_status"] = "PEND"
     got = {r.attempt_id: r.attempt_date for r in declines.declined_card_loans(table(spark, "account_events", rows)).collect()}
     assert got == {"at": d(2024, 6, 1)}  # one millisecond earlier is still 31 May in Pacific time
+
+
+def test_payment_allocation_counts_identical_parts_once(spark):
+    from ledgerwise.plans import collections
+
+    base = dict(order_id=1, event_date=d(2024, 1, 1), part_region="US", data_region="US", loaded_ts=t(2024, 1, 1),
+                currency="USD", payment_id=9)
+    ledger = table(spark, "instalment_events", [
+        dict(base, event_type="PAYMENT", instalment_id=11, amount_paid=D("10.00")),
+        dict(base, event_type="PAYMENT", instalment_id=11, amount_paid=D("10.00")),  # same part from the other feed
+        dict(base, event_type="LATE_FEE_PAYMENT", instalment_id=11, amount_paid=D("10.00"), late_fee_id=5),
+        dict(base, event_type="PAYMENT", instalment_id=None, amount_paid=D("3.00")),  # unallocated part
+        dict(base, event_type="PAYMENT", instalment_id=12, amount_paid=D("4.00"), part_region="AU"),  # other region
+    ])
+    got = {(r.payment_id, r.instalment_id): r.amount_paid for r in collections.payment_allocation(ledger).collect()}
+    assert got == {(9, 11): D("20.00"), (9, None): D("3.00")}
+
+
+def test_repeat_ranks_follow_day_time_and_case(spark):
+    intake = spark.createDataFrame(
+        [
+            (1, 101, "NOT_RECEIVED", D("5.00"), d(2024, 1, 2), t(2024, 1, 2, 9)),
+            (1, 102, "NOT_RECEIVED", D("5.00"), d(2024, 1, 1), t(2024, 1, 1, 23)),
+            (1, 103, "NOT_RECEIVED", D("5.00"), d(2024, 1, 2), t(2024, 1, 2, 9)),  # same time: case id decides
+            (1, 104, "NOT_RECEIVED", D("6.00"), d(2024, 1, 1), t(2024, 1, 1, 1)),  # other amount: own group
+            (1, 105, "SINGLE_USE_CARD - NOT_RECEIVED", D("5.00"), d(2024, 1, 1), t(2024, 1, 1, 1)),  # other category
+        ],
+        "order_id long, case_id long, category string, amount decimal(18,2), created_date date, created_ts timestamp_ntz",
+    )
+    got = {r.case_id: r.repeat_rank for r in disputes.dispute_repeats(intake).collect()}
+    assert got == {102: 1, 101: 2, 103: 3, 104: 1, 105: 1}
