@@ -351,3 +351,58 @@ def test_repeat_ranks_follow_day_time_and_case(spark):
     )
     got = {r.case_id: r.repeat_rank for r in disputes.dispute_repeats(intake).collect()}
     assert got == {102: 1, 101: 2, 103: 3, 104: 1, 105: 1}
+
+
+def test_write_off_monthly_filters_and_distinct_orders(spark):
+    from ledgerwise.plans import losses
+
+    def order(oid, payment_type="PBI", source="ONLINE", country="US", region="US"):
+        return dict(order_id=oid, payment_type=payment_type, source=source, country_code=country, part_region=region,
+                    order_date=d(2022, 1, 1), consumer_id=1, order_token=str(oid), merchant_id=1,
+                    order_amt=D("1.00"), order_ts=t(2022, 1, 1), status="Declined", data_region=region)
+
+    orders = table(spark, "credit_orders", [
+        order(1), order(2), order(3, payment_type="PCL"), order(4, source="ANYWHERE_CARD"), order(5, country="CA"),
+        order(6, source=None),
+    ])
+
+    def write_off(oid, day, amount, source="Payment", region="US"):
+        return dict(order_id=oid, event_type="Write Off", event_source=source, event_date=day,
+                    amount_written_off=D(amount), part_region=region, data_region=region, loaded_ts=t(2024, 1, 1))
+
+    ledger = table(spark, "instalment_events", [
+        write_off(1, d(2023, 3, 1), "10.00"), write_off(1, d(2023, 3, 9), "5.00"),  # one order twice in March
+        write_off(2, d(2023, 3, 31), "1.00"), write_off(2, d(2023, 4, 1), "2.00"),
+        write_off(1, d(2023, 3, 2), "99.00", source="Manual"),  # other source
+        write_off(1, d(2023, 3, 3), "99.00", region="EU"),  # partition region differs from the order's
+        write_off(3, d(2023, 3, 1), "99.00"), write_off(4, d(2023, 3, 1), "99.00"),  # not BNPL
+        write_off(5, d(2023, 3, 1), "99.00"), write_off(6, d(2023, 3, 1), "99.00"),  # not US / unknown product
+        write_off(2, d(2021, 12, 31), "99.00"),  # before the range
+    ])
+    got = [tuple(r) for r in losses.write_off_monthly(ledger, orders, spark).collect()]
+    assert got == [(d(2023, 3, 1), D("16.00"), 2), (d(2023, 4, 1), D("2.00"), 1)]
+
+
+def test_refund_split_excludes_reversed_refunds(spark):
+    from ledgerwise.plans import loan_master
+
+    master = spark.createDataFrame(
+        [(7, "L", d(2023, 11, 1), "GA", D("900.00"))],
+        "order_id long, loan_id string, settlement_date date, state string, originated_principal decimal(18,2)",
+    )
+    allocation = "struct<allocation_id:bigint,loan_instalment_id:bigint,principal:decimal(18,2),interest:decimal(18,2),waived_interest:decimal(18,2),status:string,money_back:boolean>"
+    payments = spark.createDataFrame(
+        [
+            (1, "L", "REFUND", D("50.00"), t(2023, 11, 5), [(1, 1, D("20.00"), D("3.00"), None, "x", False)]),
+            (2, "L", "REFUND", D("30.00"), t(2023, 11, 6), []),  # no allocation: all before payment
+            (3, "L", "REFUND", D("70.00"), t(2023, 11, 7), []),
+            (3, "L", "REVERSAL", D("70.00"), t(2024, 2, 1), []),  # reversed later: excluded
+            (4, "L", "REFUND", D("11.00"), t(2024, 1, 2), []),  # outside the quarter
+        ],
+        f"loan_payment_id long, loan_id string, type string, principal decimal(18,2), payment_ts timestamp_ntz, "
+        f"allocations array<{allocation}>",
+    )
+    split = loan_master.loan_refund_split(
+        loan_master.loan_total_refunds(master, payments), loan_master.loan_refunds_after_payment(master, payments)
+    ).collect()
+    assert [tuple(r) for r in split] == [(D("80.00"), D("57.00"), D("3.00"), D("20.00"), 7, "L")]
