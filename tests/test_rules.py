@@ -406,3 +406,58 @@ def test_refund_split_excludes_reversed_refunds(spark):
         loan_master.loan_total_refunds(master, payments), loan_master.loan_refunds_after_payment(master, payments)
     ).collect()
     assert [tuple(r) for r in split] == [(D("80.00"), D("57.00"), D("3.00"), D("20.00"), 7, "L")]
+
+
+def test_subscription_days_are_new_york_times_dated_in_pacific(spark):
+    from ledgerwise.plans import accounts
+
+    def event(eid, uuid, ts, kind):
+        return dict(event_id=eid, consumer_uuid=uuid, event_source="SUBSCRIPTION", event_type=kind, event_ts=ts,
+                    loaded_ts=ts, start_date=d(2024, 1, 1), end_date=d(2024, 12, 31))
+
+    events = table(spark, "account_events", [
+        event("a", "u1", t(2024, 3, 2, 1, 30), "RENEWED"),  # 01:30 New York is 22:30 on 1 March in Pacific
+        event("b", "u1", t(2024, 3, 1, 12), "SUBSCRIBED"),
+        event("c", "u1", t(2024, 3, 1, 12), "SUBSCRIBED"),  # exact repeat collapses
+        event("d", "u2", t(2024, 3, 2, 4), "CANCELLED"),  # 04:00 New York is 01:00 on 2 March in Pacific
+        event("e", "u2", t(2024, 3, 1, 4), "SUBSCRIBED"),
+    ])
+    got = sorted((r.consumer_uuid, r.event_type, r.event_date, r.max_date)
+                 for r in accounts.subscription_latest(events).collect())
+    assert got == [
+        ("u1", "RENEWED", d(2024, 3, 1), d(2024, 3, 1)),
+        ("u1", "SUBSCRIBED", d(2024, 3, 1), d(2024, 3, 1)),
+        ("u2", "CANCELLED", d(2024, 3, 2), d(2024, 3, 2)),
+    ]
+
+
+def test_down_payment_needs_first_instalment_checkout_source_and_same_day(spark):
+    from ledgerwise.plans import orders
+
+    cohort = spark.createDataFrame(
+        [(1, 1, True, 1, "m", d(2021, 1, 1), D("100.00")), (2, 1, False, 1, "m", d(2021, 1, 1), D("100.00"))],
+        "order_id long, consumer_id long, first_payment_up_front boolean, merchant_id long, merchant_name string, "
+        "order_date date, order_amt decimal(18,2)",
+    )
+
+    def row(oid, inst, kind, day, pid=None, paid=None, due=None):
+        return dict(order_id=oid, instalment_id=inst, event_type=kind, event_date=day, payment_id=pid, amount_paid=paid,
+                    due_date=due, data_region="US", part_region="US", currency="USD", loaded_ts=t(2021, 1, 1))
+
+    ledger = table(spark, "instalment_events", [
+        row(1, 11, "INVOICED", d(2021, 1, 1), due=d(2021, 1, 1)), row(1, 12, "INVOICED", d(2021, 1, 1), due=d(2021, 2, 1)),
+        row(2, 21, "INVOICED", d(2021, 1, 1), due=d(2021, 1, 1)),
+        row(1, 11, "PAYMENT", d(2021, 1, 1), pid=1, paid=D("25.00")),  # counts
+        row(1, 11, "PAYMENT", d(2021, 1, 1), pid=2, paid=D("7.00")),  # autopay source: no
+        row(1, 11, "PAYMENT", d(2021, 1, 1), pid=3, paid=D("8.00")),  # completed another day: no
+        row(1, 12, "PAYMENT", d(2021, 1, 1), pid=4, paid=D("9.00")),  # second instalment: no
+        row(2, 21, "PAYMENT", d(2021, 1, 1), pid=5, paid=D("6.00")),  # order not paid up front: no
+    ])
+    payments = table(spark, "payments", [
+        dict(payment_id=p, source=s, completed_date=c, data_region="US", consumer_id=1, status="Successful",
+             currency="USD", part_region="US", created_ts=t(2021, 1, 1))
+        for p, s, c in [(1, "Charge at ship", d(2021, 1, 1)), (2, "AUTOPAY", d(2021, 1, 1)),
+                        (3, "POS", d(2021, 1, 2)), (4, "POS", d(2021, 1, 1)), (5, "POS", d(2021, 1, 1))]
+    ])
+    got = [tuple(r) for r in orders.order_down_payment(ledger, payments, cohort).collect()]
+    assert got == [(1, D("25.00"))]
