@@ -461,3 +461,38 @@ def test_down_payment_needs_first_instalment_checkout_source_and_same_day(spark)
     ])
     got = [tuple(r) for r in orders.order_down_payment(ledger, payments, cohort).collect()]
     assert got == [(1, D("25.00"))]
+
+
+def test_instalment_history_uses_fixed_central_offsets(spark):
+    from ledgerwise.plans import loan_tracing
+
+    epoch = int(dt.datetime(2024, 7, 1, 5, 30, tzinfo=dt.timezone.utc).timestamp())  # 05:30 UTC
+    versions = table(spark, "loan_instalment_events", [
+        dict(row_id=1, loan_instalment_id=1, loan_id="L", instalment_id=11, sequence=1, status="OWED",
+             principal=D("1.00"), interest=D("0.10"), event_epoch_s=epoch, process_date=d(2024, 7, 1), data_region="US"),
+    ])
+    loans = table(spark, "loan_events", [
+        dict(loan_id="L", external_ref="5", event_epoch_s=1, status="IN_PROGRESS", currency="USD",
+             originated_principal=D("1.00"), origination_date=d(2024, 1, 1), part_region="US", term=3),
+    ])
+    r = loan_tracing.loan_instalment_history(versions, loans).first()
+    # UTC-6 gives 23:30 on 30 June; UTC-5 gives 00:30 on 1 July (daylight saving is not looked up)
+    assert (r.event_ts, r.date_cst, r.date_cdt, r.order_id) == (t(2024, 7, 1, 5, 30), d(2024, 6, 30), d(2024, 7, 1), 5)
+
+
+def test_card_consent_dates_by_card_country_and_reports_consumer_time(spark):
+    consumers = table(spark, "consumers", [
+        dict(consumer_id=1, consumer_uuid="u1", account_id=1, country_code="AU", part_region="AU", surname="s",
+             created_ts=t(2024, 1, 1)),
+    ])
+    new = consent.new_consumers(consumers, spark.createDataFrame([], consent.MILESTONE_COLUMNS))
+    events = table(spark, "account_events", [
+        # 2024-08-01 02:00 UTC: already 1 August in Sydney but still 31 July in Pacific (the card is a US card)
+        dict(event_id="a", consumer_uuid="u1", event_source="CARD", event_type="ADD_TO_WALLET",
+             event_ts=t(2024, 8, 1, 2), card_type="ANYWHERE", country_code="US", loaded_ts=t(2024, 8, 1, 2)),
+        # 2024-08-01 09:00 UTC: 1 August in Pacific; reported in the consumer's Sydney time
+        dict(event_id="b", consumer_uuid="u1", event_source="CARD", event_type="ADD_TO_WALLET",
+             event_ts=t(2024, 8, 1, 9), card_type="INSTORE", country_code="US", loaded_ts=t(2024, 8, 1, 9)),
+    ])
+    got = {r.consent_source: r.consent_ts for r in consent.consent_card_added(events, new).collect()}
+    assert got == {"INSTORE_CARD_ADDED": t(2024, 8, 1, 19)}  # 09:00 UTC is 19:00 in Sydney (AEST)
