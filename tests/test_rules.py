@@ -496,3 +496,88 @@ def test_card_consent_dates_by_card_country_and_reports_consumer_time(spark):
     ])
     got = {r.consent_source: r.consent_ts for r in consent.consent_card_added(events, new).collect()}
     assert got == {"INSTORE_CARD_ADDED": t(2024, 8, 1, 19)}  # 09:00 UTC is 19:00 in Sydney (AEST)
+
+
+def test_servicemember_relief_scope_and_order(spark):
+    from ledgerwise.plans import compliance
+
+    orders = table(spark, "credit_orders", [
+        dict(order_id=o, payment_type=pt, consumer_id=c, order_token=str(o), merchant_id=1, order_amt=D("1.00"),
+             order_date=d(2024, 1, 1), order_ts=t(2024, 1, 1), status="Approved", data_region="US", part_region="US")
+        for o, pt, c in [(1, "PCL", 1), (2, "PCL", 1), (3, "PBI", 1), (4, "PCL", 2)]
+    ])
+    consumers = table(spark, "consumers", [
+        dict(consumer_id=1, consumer_uuid="u1", account_id=1, country_code="US", state="ca", part_region="US",
+             surname="s", created_ts=t(2020, 1, 1)),
+        dict(consumer_id=2, consumer_uuid="u2", account_id=2, country_code="CA", part_region="US", surname="s",
+             created_ts=t(2020, 1, 1)),
+    ])
+    # Notes made up for the test.
+    notes = table(spark, "order_notes", [
+        dict(row_id=1, order_id=1, note="SCRA Status: active, see ZD#0099", author="a", created_ts=t(2024, 2, 1),
+             created_date=d(2024, 2, 1)),
+        dict(row_id=2, order_id=2, note="SCRA Status pending, no ticket yet", author="a", created_ts=t(2024, 2, 2),
+             created_date=d(2024, 2, 2)),
+        dict(row_id=3, order_id=1, note="scra status (lower case) zd 5", author="a", created_ts=t(2024, 2, 3),
+             created_date=d(2024, 2, 3)),  # phrase is case-sensitive: not a relief note
+        dict(row_id=4, order_id=3, note="SCRA Status zd 7", author="a", created_ts=t(2024, 2, 4),
+             created_date=d(2024, 2, 4)),  # not a monthly loan
+        dict(row_id=5, order_id=4, note="SCRA Status zd 8", author="a", created_ts=t(2024, 2, 5),
+             created_date=d(2024, 2, 5)),  # consumer not in the US
+        dict(row_id=6, order_id=2, note="SCRA Status zd 12", author="a", created_ts=t(2024, 2, 6),
+             created_date=d(2024, 2, 6)),
+    ])
+    got = [(r.order_id, r.ticket_id, r.state) for r in compliance.servicemember_relief(notes, orders, consumers).collect()]
+    assert got == [(1, "0099", "ca"), (2, "12", "ca"), (2, None, "ca")]  # text order, missing tickets last
+
+
+def test_declined_applications_drop_missing_status_reasons(spark):
+    from ledgerwise.plans import declines
+
+    orders = table(spark, "credit_orders", [
+        dict(order_id=o, order_token=f"tok{o}", payment_type="PCL", merchant_country="US", order_date=d(2023, 7, 15),
+             decline_reason=reason, status_reason=status, consumer_id=1, merchant_id=1, order_amt=D("1.00"),
+             order_ts=t(2023, 7, 15), status="Declined", data_region="US", part_region="US")
+        for o, reason, status in [
+            (1, "Insufficient Funds", "SOFT_DECLINE"),
+            (2, "Insufficient Funds", None),  # missing status reason: dropped
+            (3, "Insufficient Funds", "TEST_TRANSACTION"),  # excluded status reason
+            (4, "insufficient funds", "SOFT_DECLINE"),  # exact text only
+            (5, "Risk - Fraud", "HARD_DECLINE"),
+        ]
+    ])
+    got = sorted(r.transaction_token for r in declines.declined_monthly_applications(orders).collect())
+    assert got == ["tok1", "tok5"]
+
+
+def test_refund_trace_reduction_needs_an_allocation(spark):
+    from ledgerwise.plans import loan_tracing
+
+    allocation = "struct<allocation_id:bigint,loan_instalment_id:bigint,principal:decimal(18,2),interest:decimal(18,2),waived_interest:decimal(18,2),status:string,money_back:boolean>"
+    payments = spark.createDataFrame(
+        [
+            (1, "L", "REFUND", D("50.00"), t(2024, 1, 5), "r1", [(1, 100, D("20.00"), D("1.00"), None, "x", False)]),
+            (2, "L", "REFUND", D("30.00"), t(2024, 1, 6), "r2", []),
+            (3, "L", "REFUND", D("10.00"), t(2024, 1, 7), "r-missing", []),  # no order-side refund: dropped
+        ],
+        f"loan_payment_id long, loan_id string, type string, principal decimal(18,2), payment_ts timestamp_ntz, "
+        f"source_ref string, allocations array<{allocation}>",
+    )
+    versions = table(spark, "loan_instalment_events", [
+        dict(row_id=1, loan_instalment_id=100, loan_id="L", instalment_id=501, sequence=1, status="OWED",
+             principal=D("1.00"), event_epoch_s=1, process_date=d(2024, 1, 1), data_region="US"),
+    ])
+    loans = table(spark, "loan_events", [
+        dict(loan_id="L", external_ref="7", event_epoch_s=1, status="IN_PROGRESS", currency="USD",
+             originated_principal=D("1.00"), origination_date=d(2024, 1, 1), part_region="US", term=3),
+    ])
+    refunds = table(spark, "refunds", [
+        dict(refund_id=rid, order_id=7, loan_ref=ref, amount=D("1.00"), created_date=d(2024, 1, 1),
+             created_ts=t(2024, 1, 1), data_region="US", status_id=3)
+        for rid, ref in [(91, "r1"), (92, "r2")]
+    ])
+    got = sorted(
+        (r.loan_payment_id, r.refund_id, r.instalment_id, r.principal_reduction)
+        for r in loan_tracing.refund_trace(payments, versions, loans, refunds).collect()
+    )
+    assert got == [(1, 91, 501, D("30.00")), (2, 92, None, None)]
