@@ -581,3 +581,57 @@ def test_refund_trace_reduction_needs_an_allocation(spark):
         for r in loan_tracing.refund_trace(payments, versions, loans, refunds).collect()
     )
     assert got == [(1, 91, 501, D("30.00")), (2, 92, None, None)]
+
+
+def _loan(loan, ref, epoch, status="IN_PROGRESS", state=None, settled=None):
+    return dict(loan_id=loan, external_ref=ref, event_epoch_s=epoch, status=status, state=state,
+                settlement_date=settled, currency="USD", originated_principal=D("100.00"),
+                origination_date=d(2023, 2, 1), part_region="US", term=3)
+
+
+def _pcl_order(oid, day=d(2023, 2, 1)):
+    return dict(order_id=oid, payment_type="PCL", status_id=1, country_code="US", part_region="US", order_date=day,
+                consumer_id=oid * 10, order_token=str(oid), merchant_id=1, order_amt=D("100.00"),
+                order_ts=t(2023, 2, 1), status="Approved", data_region="US")
+
+
+def test_first_settlement_keeps_unsettled_loans(spark):
+    from ledgerwise.plans import loan_master
+
+    loans = table(spark, "loan_events", [
+        _loan("A", "1", 1), _loan("A", "1", 2, settled=d(2023, 6, 1)), _loan("A", "1", 3, settled=d(2023, 5, 1)),
+        _loan("B", " 2 ", 1),  # never settled
+        _loan("C", "999", 1, settled=d(2023, 1, 1)),  # no such order
+    ])
+    orders = table(spark, "credit_orders", [_pcl_order(1), _pcl_order(2)])
+    got = sorted(tuple(r) for r in loan_master.loan_first_settlement(loans, orders).collect())
+    assert got == [("A", 10, 1, d(2023, 5, 1)), ("B", 20, 2, None)]
+
+
+def test_origination_state_and_accrued_interest(spark):
+    from ledgerwise.plans import interest
+
+    orders = table(spark, "credit_orders", [_pcl_order(1), _pcl_order(2), _pcl_order(3)])
+    loans = table(spark, "loan_events", [
+        _loan("A", "1", 1, state="NY"), _loan("A", "1", 5, state="GA"),  # latest version decides
+        _loan("B", "2", 1, state=None),  # no state: UNKNOWN
+    ])
+    origination = {r.order_id: (r.loan_id, r.origination_state)
+                   for r in interest.order_origination_state(orders, loans).collect()}
+    assert origination == {1: ("A", "GA"), 2: ("B", "UNKNOWN"), 3: (None, "UNKNOWN")}
+
+    def accrual(row_id, loan, day, epoch, accrued, single):
+        return dict(row_id=row_id, loan_id=loan, calculation_date=day, event_epoch_s=epoch,
+                    outstanding_principal=D("100.00"), accrued_interest=accrued, single_day_interest=single,
+                    data_region="US")
+
+    accruals = table(spark, "loan_accruals", [
+        accrual(1, "A", d(2023, 2, 2), 20, D("1.500000"), D("0.500000")),  # first row: opening 1.0
+        accrual(2, "A", d(2023, 2, 2), 10, D("9.000000"), D("0.250000")),  # same day, earlier epoch: this is first
+        accrual(3, "A", d(2023, 2, 3), 30, None, D("-0.100000")),  # negative day: not added
+        accrual(4, "B", d(2023, 2, 2), 10, None, D("-0.200000")),  # no positive day: order absent
+    ])
+    got = {r.order_id: r.accrued_interest_amt
+           for r in interest.accrued_interest_by_order(interest.order_origination_state(orders, loans), accruals).collect()}
+    # opening = 9.00 - 0.25 = 8.75; positive days 0.50 + 0.25 = 0.75
+    assert got == {1: D("9.500000")}
