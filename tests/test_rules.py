@@ -635,3 +635,49 @@ def test_origination_state_and_accrued_interest(spark):
            for r in interest.accrued_interest_by_order(interest.order_origination_state(orders, loans), accruals).collect()}
     # opening = 9.00 - 0.25 = 8.75; positive days 0.50 + 0.25 = 0.75
     assert got == {1: D("9.500000")}
+
+
+def test_account_ingest_counts_and_earliest_arrival(spark):
+    import os
+    import tempfile
+
+    from ledgerwise.plans import ingest
+
+    def event(eid, uuid, source, ts, loaded):
+        return dict(event_id=eid, consumer_uuid=uuid, event_source=source, event_type="X", event_ts=ts, loaded_ts=loaded)
+
+    rows = [
+        event("e1", "u1", "CARD", t(2024, 1, 1), t(2024, 1, 1, 1)),
+        event("e1", "u1", "CARD", t(2024, 1, 1), t(2024, 1, 5)),  # a later copy: a duplicate
+        event("e2", "u1", "CARD", t(2024, 1, 1), t(2024, 1, 2, 1)),  # more than a day late
+        event("e3", "ghost", "BILLING", t(2024, 1, 1), t(2024, 1, 1)),  # unknown consumer
+        event("e4", "u1", None, t(2024, 1, 1), t(2024, 1, 1)),  # no source: its own group
+    ]
+    folder = tempfile.mkdtemp(prefix="ledgerwise-feed-")
+    table(spark, "account_events", rows).coalesce(1).write.parquet(os.path.join(folder, "account_events.parquet"))
+    table(spark, "consumers", [dict(consumer_id=1, consumer_uuid="u1", account_id=1, part_region="US", surname="s",
+                                    created_ts=t(2020, 1, 1))]).write.parquet(os.path.join(folder, "consumers.parquet"))
+    previous = spark.conf.get("ledgerwise.output.dir")
+    spark.conf.set("ledgerwise.output.dir", os.path.join(folder, "out"))
+    try:
+        got = {r.event_source: tuple(r)[1:] for r in ingest.account_events_ingest(spark, folder, slices=2).collect()}
+    finally:
+        spark.conf.set("ledgerwise.output.dir", previous)
+    # received, duplicates, late, orphans, kept
+    assert got == {"CARD": (3, 1, 1, 0, 2), "BILLING": (1, 0, 0, 1, 1), None: (1, 0, 0, 0, 1)}
+
+
+def test_first_close_is_earliest_then_smaller_row_id(spark):
+    events = table(spark, "dispute_events", [
+        dict(row_id=r, case_id=1, order_id=5, consumer_uuid="u", external_id="x", action=a, action_ts=ts, status=s,
+             intent=i, amount=D("1.00"), reason="R", part_region="US")
+        for r, a, ts, s, i in [
+            (1, "CREATE", t(2024, 1, 1, 12), "OPEN", "UNDER_REVIEW"),
+            (5, "CLOSE", t(2024, 2, 1, 12), "CLOSE", "MERCHANT_FAVOR"),
+            (3, "CLOSE", t(2024, 2, 1, 12), "CLOSE", "CONSUMER_FAVOR"),  # same time, smaller row id: first
+            (7, "CLOSE", t(2024, 3, 1, 12), "CLOSE", "WITHDRAWN"),  # later close: ignored
+        ]
+    ])
+    intake = spark.createDataFrame([(1,)], "case_id long")
+    got = [(r.case_id, r.resolution, r.closed_date) for r in disputes.dispute_resolution(events, intake).collect()]
+    assert got == [(1, "CONSUMER_FAVOR", d(2024, 2, 1))]
