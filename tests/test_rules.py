@@ -681,3 +681,34 @@ def test_first_close_is_earliest_then_smaller_row_id(spark):
     intake = spark.createDataFrame([(1,)], "case_id long")
     got = [(r.case_id, r.resolution, r.closed_date) for r in disputes.dispute_resolution(events, intake).collect()]
     assert got == [(1, "CONSUMER_FAVOR", d(2024, 2, 1))]
+
+
+def test_referral_time_and_amounts(spark):
+    from ledgerwise.plans import collections
+
+    orders = table(spark, "credit_orders", [_pcl_order(1)])
+    payments = table(spark, "payments", [
+        dict(payment_id=p, source=s, status="Successful", completed_date=c, created_ts=ts, consumer_id=10,
+             currency="USD", part_region="US", data_region="US")
+        for p, s, c, ts in [
+            (1, "MANUAL", d(2023, 3, 1), t(2023, 3, 1)),
+            (2, "Collections Service", d(2023, 5, 10), t(2023, 5, 10, 8)),  # first agency payment: the referral
+            (3, "Collections Service", d(2023, 6, 1), t(2023, 6, 1, 8)),
+        ]
+    ])
+
+    def row(kind, day, paid=None, invoiced=None, pid=None):
+        return dict(order_id=1, instalment_id=11, event_type=kind, event_date=day, amount_paid=paid,
+                    amount_invoiced=invoiced, payment_id=pid, due_date=d(2023, 3, 1), part_region="US",
+                    data_region="US", currency="USD", loaded_ts=t(2023, 1, 1))
+
+    ledger = table(spark, "instalment_events", [
+        row("INVOICED", d(2023, 2, 1), invoiced=D("100.00")),
+        row("PAYMENT", d(2023, 3, 1), paid=D("30.00"), pid=1),  # before the referral day
+        row("LATE_FEE", d(2023, 4, 1), invoiced=D("10.00")),
+        row("PAYMENT", d(2023, 5, 10), paid=D("50.00"), pid=2),  # on the referral day: not subtracted
+        row("PAYMENT", d(2023, 6, 1), paid=D("20.00"), pid=3),
+    ])
+    got = [(r.instalment_id, r.referral_ts, r.referral_principal, r.referral_balance, r.agency)
+           for r in collections.legacy_referrals(payments, ledger, orders).collect()]
+    assert got == [(11, t(2023, 5, 10, 8), D("70.00"), D("80.00"), "collections service")]
