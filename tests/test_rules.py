@@ -712,3 +712,27 @@ def test_referral_time_and_amounts(spark):
     got = [(r.instalment_id, r.referral_ts, r.referral_principal, r.referral_balance, r.agency)
            for r in collections.legacy_referrals(payments, ledger, orders).collect()]
     assert got == [(11, t(2023, 5, 10, 8), D("70.00"), D("80.00"), "collections service")]
+
+
+def test_current_agency_payments_start_at_launch(spark):
+    from ledgerwise.plans import collections
+
+    payments = table(spark, "payments", [
+        dict(payment_id=p, source="COLLECTIONS_SERVICE", status=st, completed_date=c, currency=cur, consumer_id=1,
+             created_ts=t(2023, 1, 1), part_region="US", data_region="US")
+        for p, st, c, cur in [
+            (1, "Successful", d(2023, 10, 17), "USD"),  # on the launch day
+            (2, "Successful", d(2023, 10, 16), "USD"),  # before it
+            (3, "Successful", d(2023, 11, 1), "AUD"),  # other currency
+            (4, "successful", d(2023, 11, 1), "USD"),  # status text must match exactly
+            (5, "Successful", d(2023, 11, 1), "CAD"),
+        ]
+    ])
+    ledger = table(spark, "instalment_events", [
+        dict(order_id=1, instalment_id=10 + p, payment_id=p, event_type="PAYMENT", amount_paid=D("5.00"),
+             event_date=d(2023, 11, 1), currency=cur, part_region="US", data_region="US", loaded_ts=t(2023, 11, 1))
+        for p, cur in [(1, "USD"), (2, "USD"), (3, "AUD"), (4, "USD"), (5, "CAD")]
+    ])
+    got = sorted((r.payment_id, r.channel, r.instalment_id)
+                 for r in collections.current_collection_payments(payments, ledger).collect())
+    assert got == [(1, "AG", 11), (5, "AG", 15)]
