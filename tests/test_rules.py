@@ -736,3 +736,48 @@ def test_current_agency_payments_start_at_launch(spark):
     got = sorted((r.payment_id, r.channel, r.instalment_id)
                  for r in collections.current_collection_payments(payments, ledger).collect())
     assert got == [(1, "AG", 11), (5, "AG", 15)]
+
+
+def test_loan_milestones_keep_ties_and_split_fields(spark):
+    from ledgerwise.plans import loan_master
+
+    def version(loan, epoch, status, close=None, start=d(2023, 1, 2), state=None):
+        return dict(loan_id=loan, external_ref="1", event_epoch_s=epoch, status=status, close_date=close,
+                    start_date=start, origination_date=d(2023, 1, 1), term=3, currency="USD", state=state,
+                    originated_principal=D("100.00"), part_region="US")
+
+    loans = table(spark, "loan_events", [
+        version("A", 10, "CLOSED", close=d(2023, 6, 1)),
+        version("A", 20, "CLOSED", close=d(2023, 7, 1), state="GA"),
+        version("A", 20, "CLOSED", close=d(2023, 7, 2), state="NY"),  # tied latest close: both kept
+        version("A", 5, "ORIGINATED"),
+        version("B", 30, "CLOSED", close=None),  # no close date: no milestone
+        version("B", 3, "ORIGINATED", start=None),  # not started: no milestone
+    ])
+    got = sorted((r.loan_id, r.milestone, r.close_date, r.status, r.origination_date)
+                 for r in loan_master.loan_milestones(loans).collect())
+    assert got == [
+        ("A", "CLOSED", d(2023, 7, 1), "CLOSED", None),
+        ("A", "CLOSED", d(2023, 7, 2), "CLOSED", None),
+        ("A", "ORIGINATED", None, None, d(2023, 1, 1)),
+    ]
+
+
+def test_mixed_refund_days_need_both_sums_and_sort_by_type_then_date(spark):
+    from ledgerwise.plans import loan_tracing
+
+    orders = table(spark, "credit_orders", [_pcl_order(1), _pcl_order(2)])
+
+    def refund(oid, day, kind, before, after):
+        return dict(order_id=oid, event_type=kind, event_date=day, refunded_before_payment=before,
+                    refunded_after_payment=after, part_region="US", data_region="US", loaded_ts=t(2023, 1, 1))
+
+    ledger = table(spark, "instalment_events", [
+        refund(1, d(2023, 3, 2), "REFUNDED", D("1.00"), D("2.00")),
+        refund(2, d(2023, 3, 1), "REFUNDED", D("1.00"), None), refund(2, d(2023, 3, 1), "REFUNDED", None, D("3.00")),
+        refund(1, d(2023, 3, 1), "ADJUSTMENT", D("1.00"), D("1.00")),  # any event type counts
+        refund(1, d(2023, 3, 5), "REFUNDED", D("1.00"), D("0.00")),  # after-payment sum not positive
+    ])
+    got = [(r.order_id, r.event_date, r.event_type)
+           for r in loan_tracing.mixed_refund_days(ledger, orders, limit=2).collect()]
+    assert got == [(1, d(2023, 3, 1), "ADJUSTMENT"), (2, d(2023, 3, 1), "REFUNDED")]
