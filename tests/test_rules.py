@@ -781,3 +781,33 @@ def test_mixed_refund_days_need_both_sums_and_sort_by_type_then_date(spark):
     got = [(r.order_id, r.event_date, r.event_type)
            for r in loan_tracing.mixed_refund_days(ledger, orders, limit=2).collect()]
     assert got == [(1, d(2023, 3, 1), "ADJUSTMENT"), (2, d(2023, 3, 1), "REFUNDED")]
+
+
+def test_collections_recovery_horizons_and_cap(spark):
+    from ledgerwise.plans import collections
+
+    referrals = spark.createDataFrame(
+        [(11, "USD", D("100.00"), t(2023, 10, 1, 8)), (12, "USD", D("10.00"), t(2023, 10, 20, 8))],
+        "instalment_id long, currency string, referral_balance decimal(38,2), referral_ts timestamp_ntz",
+    )
+    payments = table(spark, "payments", [
+        dict(payment_id=p, status="Successful", completed_date=c, consumer_id=1, currency="USD",
+             created_ts=t(2023, 1, 1), part_region="US", data_region="US")
+        for p, c in [(1, d(2023, 10, 1)), (2, d(2023, 10, 20)), (3, d(2023, 11, 25)), (4, d(2023, 12, 20)),
+                     (5, d(2023, 10, 25))]
+    ])
+    ledger = table(spark, "instalment_events", [
+        dict(order_id=1, instalment_id=i, payment_id=p, event_type="PAYMENT", amount_paid=D(a),
+             event_date=d(2023, 10, 1), currency="USD", part_region="US", data_region="US", loaded_ts=t(2023, 1, 1))
+        for i, p, a in [
+            (11, 1, "50.00"),  # on the referral day: not a recovery
+            (11, 2, "20.00"),  # day 19: within 30
+            (11, 3, "30.00"),  # day 55: within 60
+            (11, 4, "40.00"),  # day 80: within 90
+            (12, 5, "25.00"),  # more than the balance: capped at 10
+        ]
+    ])
+    row = collections.collections_recovery(referrals, payments, ledger).first()
+    assert (row.referred_instalments, row.referred_balance) == (2, D("110.00"))
+    assert (row.recovered_30, row.recovered_60, row.recovered_90) == (D("30.00"), D("60.00"), D("100.00"))
+    assert row.share_90 == D("0.9091")
