@@ -811,3 +811,45 @@ def test_collections_recovery_horizons_and_cap(spark):
     assert (row.referred_instalments, row.referred_balance) == (2, D("110.00"))
     assert (row.recovered_30, row.recovered_60, row.recovered_90) == (D("30.00"), D("60.00"), D("100.00"))
     assert row.share_90 == D("0.9091")
+
+
+def test_dispute_aging_bands_and_closed_cases(spark):
+    orders = table(spark, "credit_orders", [_pcl_order(5)])
+
+    def ev(row, case, action, ts, status, ticket=None):
+        return dict(row_id=row, case_id=case, order_id=5, consumer_uuid="u", external_id=str(case), action=action,
+                    action_ts=ts, status=status, amount=D("1.00"), reason="R", part_region="US", ticket_id=ticket)
+
+    events = table(spark, "dispute_events", [
+        ev(1, 1, "CREATE", t(2024, 6, 20, 12), "OPEN"),  # 10 days old
+        ev(2, 2, "CREATE", t(2024, 5, 1, 12), "OPEN", ticket=9),  # 60 days old
+        ev(3, 3, "CREATE", t(2024, 1, 1, 12), "OPEN"),  # 181 days old
+        ev(4, 4, "CREATE", t(2024, 6, 1, 12), "OPEN"), ev(5, 4, "CLOSE", t(2024, 6, 10, 12), "CLOSE"),  # closed
+        ev(6, 5, "CREATE", t(2024, 6, 1, 12), "OPEN"), ev(7, 5, "CLOSE", t(2024, 7, 10, 12), "CLOSE"),  # closed later
+        ev(8, 6, "CREATE", t(2024, 7, 2, 12), "OPEN"),  # opened after the date
+    ])
+    got = sorted(tuple(r) for r in disputes.dispute_aging(events, orders, as_of="2024-06-30").collect())
+    assert got == [
+        ("CUSTOMER SERVICE", "0-30", 2),  # cases 1 and 5
+        ("CUSTOMER SERVICE", "91+", 1),
+        ("SELF SERVICE VIA APP", "31-60", 1),
+    ]
+
+
+def test_loan_balance_by_state_counts_each_loan_once(spark):
+    cutoff = pacific_midnight_epoch(d(2024, 7, 1))
+    versions = table(spark, "loan_instalment_events", [
+        dict(row_id=r, loan_instalment_id=r, loan_id=loan, status="OWED", principal=D(p), interest=i,
+             event_epoch_s=cutoff - 10, data_region="US", sequence=1, process_date=d(2024, 6, 1))
+        for r, loan, p, i in [(1, "A", "10.00", D("1.00")), (2, "B", "20.00", None), (3, "C", "5.00", D("0.50"))]
+    ])
+    loans = table(spark, "loan_events", [
+        _loan("A", "1", 1, state="GA"), _loan("A", "2", 2, state="GA"),  # two orders, counted once
+        _loan("B", "3", 1, state="GA"),
+        _loan("C", "4", 1, state=None),
+    ])
+    got = [tuple(r) for r in loan_balances.loan_balance_by_state(versions, loans, as_of="2024-06-30").collect()]
+    assert got == [
+        ("GA", 2, D("30.00"), D("1.00"), D("31.00")),  # B's interest is unknown: its principal only
+        ("UNKNOWN", 1, D("5.00"), D("0.50"), D("5.50")),
+    ]
