@@ -853,3 +853,24 @@ def test_loan_balance_by_state_counts_each_loan_once(spark):
         ("GA", 2, D("30.00"), D("1.00"), D("31.00")),  # B's interest is unknown: its principal only
         ("UNKNOWN", 1, D("5.00"), D("0.50"), D("5.50")),
     ]
+
+
+def test_receivable_history_starts_at_first_counted_month(spark):
+    orders = table(spark, "credit_orders", [_pcl_order(1)])
+    ledger = table(spark, "instalment_events", [
+        dict(order_id=1, event_type=k, amount_invoiced=inv, amount_paid=paid, event_date=day, part_region="US",
+             data_region="US", loaded_ts=t(2023, 1, 1))
+        for k, inv, paid, day in [
+            ("INVOICED", D("100.00"), None, d(2023, 2, 10)),
+            ("PAYMENT", None, D("25.00"), d(2023, 4, 3)),
+        ]
+    ])
+    refunds = table(spark, "refunds", [])
+    got = [tuple(r) for r in receivables.receivable_balance_history(ledger, refunds, orders, "2023-01-01", "2023-05-01")
+           .orderBy("month_end").collect()]
+    assert got == [
+        (d(2023, 2, 28), 1, D("100.00")),  # first month end at or after the first counted row
+        (d(2023, 3, 31), 1, D("100.00")),  # no new rows: the balance carries
+        (d(2023, 4, 30), 1, D("75.00")),
+        (d(2023, 5, 31), 1, D("75.00")),
+    ]
