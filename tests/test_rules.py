@@ -874,3 +874,23 @@ def test_receivable_history_starts_at_first_counted_month(spark):
         (d(2023, 4, 30), 1, D("75.00")),
         (d(2023, 5, 31), 1, D("75.00")),
     ]
+
+
+def test_loan_master_matches_text_references_and_takes_closed_status(spark):
+    from ledgerwise.plans import loan_master
+
+    orders = table(spark, "credit_orders", [_pcl_order(1), _pcl_order(2)])
+
+    def version(loan, ref, epoch, status, close=None, settled=None):
+        return dict(loan_id=loan, external_ref=ref, event_epoch_s=epoch, status=status, start_date=d(2023, 2, 2),
+                    origination_date=d(2023, 2, 1), close_date=close, settlement_date=settled, term=3,
+                    currency="USD", originated_principal=D("100.00"), part_region="US", state="GA")
+
+    loans = table(spark, "loan_events", [
+        version("A", " 1 ", 10, "IN_PROGRESS"), version("A", " 1 ", 20, "CLOSED", close=d(2023, 9, 1),
+                                                         settled=d(2023, 9, 2)),
+        version("B", "02", 10, "IN_PROGRESS"),  # '02' is not the text of order 2
+    ])
+    got = sorted((r.order_id, r.loan_id, r.status, r.close_date, r.settlement_date)
+                 for r in loan_master.loan_order_master(orders, loans, run_date="2024-01-01").collect())
+    assert got == [(1, "A", "CLOSED", d(2023, 9, 1), d(2023, 9, 2)), (2, None, None, None, None)]
