@@ -12,7 +12,7 @@ lengths, and repetition of words, neighbours and lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from operator import eq
 
@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 #: Bytes whose share of a text is a feature each: punctuation and marks that junk is full of.
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[]_{|}~"
@@ -167,20 +168,21 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("trusted"), pa.array(rows, pa.binary())], ["trusted", "features"])
 
 
-def quality_scores(docs: DataFrame, model: Network | None) -> DataFrame:
-    """(doc_id, score) for every row of ``docs``: how likely its text is good, 0 to 1.
+def quality_scores(docs: DataFrame, model: Network | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Columns ``keep`` and ``score`` for every row of ``docs``: how likely its text is good, 0 to 1.
 
-    Null, empty and very long texts are scored like any other, repeated rows alike, and other
-    columns are ignored.  Without a model every score is 0.5.
+    Null, empty and very long texts are scored like any other, and repeated rows alike.  Columns that
+    aren't kept are ignored, as is one named ``score``.  Without a model every score is 0.5.
     """
+    keep = [c for c in keep if c != "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if model is None or not batch.num_rows:
                 scores = np.full(batch.num_rows, 0.5)
             else:
-                scores = _sigmoid(model.logits(np.stack([text_features(text.as_py()) for text in batch.column("text")])))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+                scores = _sigmoid(model.logits(np.stack([text_features(text.as_py()) for text in batch.column("_text")])))
+            yield pa.RecordBatch.from_arrays([*batch.select(keep).columns, pa.array(scores, pa.float64())], [*keep, "score"])
 
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(score, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, score double")
+    texts = docs.select(*keep, F.col("text").cast("string").alias("_text"))
+    return texts.mapInArrow(score, StructType([*texts.schema[:-1], StructField("score", DoubleType())]))
