@@ -5,20 +5,16 @@ PAYMENT or LATE_FEE_PAYMENT row per part.  Identical ledger rows (same payment,
 instalment, amount and late fee) are counted once before summing, because the
 two feeds that carry them overlap.
 
-Two collections systems feed the payments table: the old one (payment source
-``Collections Service``) and the current one (``COLLECTIONS_SERVICE``).  An
-instalment counts as referred to a system's agencies when a successful agency
-payment of that system paid it; the referral time is the agency's first such
-payment, and the referral amounts are what the ledger shows invoiced and not
-yet paid before that day.  Everything is computed per instalment with partially
-aggregated sums, so no instalment row is paired with more than one referral.
+Two collections systems keep records.  The old one has a schedule of overdue
+instalments, referral jobs and agencies per consumer, and payments made to it or
+reported by agencies.  The current one has a feed of referrals and payments.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.columns import as_date, remap_values
@@ -30,13 +26,12 @@ AGENCY_FEED_LAUNCH = {"USD": "2023-10-17", "CAD": "2023-10-17"}
 # Launch of the current referral feed per currency.
 REFERRAL_FEED_LAUNCH = {"USD": "2023-09-07", "CAD": "2023-09-01"}
 OLD_AGENCY_SOURCE = "Collections Service"
-CURRENT_AGENCY_SOURCE = "COLLECTIONS_SERVICE"
 OLD_FEED_START = "2018-01-01"
 OLD_DIRECT_START = "2023-01-01"
 
 REFERRAL_COLUMNS = (
     "consumer_id bigint, instalment_id bigint, order_id bigint, order_date date, due_date date, "
-    "currency string, agency string, referral_ts timestamp_ntz, referral_principal decimal(38,2), "
+    "currency string, agency string, consumer_status string, referral_ts timestamp_ntz, referral_principal decimal(38,2), "
     "referral_balance decimal(38,2)"
 )
 
@@ -93,149 +88,104 @@ def current_collection_payments(
     return conform(rows, COLLECTION_PAYMENT_COLUMNS).distinct()
 
 
-def _launched(launches: dict[str, str], day: str) -> F.Column:
+def _launched(launches: dict[str, str], day: Column) -> Column:
     ok = F.lit(False)
     for currency, launch in launches.items():
-        ok = ok | ((F.col("currency") == currency) & (F.col(day) >= as_date(launch)))
+        ok = ok | ((F.col("currency") == currency) & (day >= as_date(launch)))
     return ok
 
 
-def agency_referrals(
-    payments: DataFrame,
-    ledger: DataFrame,
-    orders: DataFrame,
-    agency_source: str,
-    part_region: str = "US",
-    since: str | None = None,
-    launch_dates: dict[str, str] | None = None,
-    agency_label: F.Column | None = None,
-) -> DataFrame:
-    """Instalments referred to one collections system's agencies, with referral time and amounts.
+def _due_dates(ledger: DataFrame, part_region: str) -> DataFrame:
+    """Latest due date of every instalment on the region's ledger."""
+    rows = ledger.filter((F.col("part_region") == part_region) & F.col("instalment_id").isNotNull())
+    return rows.groupBy("instalment_id").agg(F.max("due_date").alias("due_date"))
+
+
+def legacy_referrals(records: DataFrame, ledger: DataFrame, orders: DataFrame, region: str = "US") -> DataFrame:
+    """Overdue instalments of consumers whom the old collections system referred to an agency.
 
-    ``since`` or ``launch_dates`` (per currency) bound the agency payments that
-    count.  ``referral_principal`` is the instalment's invoiced amount less its
-    payments dated before the referral day; ``referral_balance`` adds late fees
-    invoiced and not paid before that day.
+    The referral time is the consumer's first job.  A consumer with several
+    agencies has a row for each; agency names are lower-cased.
     """
-    agency = payments.filter(
-        (F.col("source") == agency_source)
-        & (F.col("status") == "Successful")
-        & (F.col("part_region") == part_region)
-        & F.col("completed_date").isNotNull()
-    )
-    if since is not None:
-        agency = agency.filter(F.col("completed_date") >= as_date(since))
-    if launch_dates is not None:
-        agency = agency.filter(_launched(launch_dates, "completed_date"))
-    agency = agency.select("payment_id", "consumer_id", "currency", "created_ts")
-    paid_parts = ledger.filter(
-        F.col("event_type").isin("PAYMENT", "LATE_FEE_PAYMENT") & F.col("instalment_id").isNotNull()
-    ).select("payment_id", "instalment_id", "order_id")
-    referred = (
-        paid_parts.join(agency, "payment_id")
-        .groupBy("instalment_id", "order_id")
-        .agg(F.min(F.struct("created_ts", "consumer_id", "currency")).alias("first"))
-        .select(
-            "instalment_id",
-            "order_id",
-            F.col("first.created_ts").alias("referral_ts"),
-            F.col("first.consumer_id").alias("consumer_id"),
-            F.col("first.currency").alias("currency"),
-        )
-    )
-    before = F.col("event_date") < F.to_date("referral_ts")
-    amounts = (
-        ledger.filter(F.col("instalment_id").isNotNull())
-        .select("instalment_id", "event_type", "event_date", "due_date", "amount_invoiced", "amount_paid")
-        .join(referred.select("instalment_id", "referral_ts"), "instalment_id")
-        .groupBy("instalment_id")
+    own = records.filter(F.col("data_region") == region)
+    overdue = (
+        own.filter((F.col("record_type") == "LEGACY_SCHEDULE") & (F.col("amount_overdue") > 0))
+        .groupBy("order_id", "instalment_id", "currency")
         .agg(
-            F.max("due_date").alias("due_date"),
-            F.coalesce(
-                F.sum(F.when(F.col("event_type").isin("INVOICED", "OVERAGE"), F.col("amount_invoiced"))), F.lit(0)
-            ).alias("invoiced"),
-            F.coalesce(
-                F.sum(F.when((F.col("event_type") == "PAYMENT") & before, F.col("amount_paid"))), F.lit(0)
-            ).alias("paid_before"),
-            F.coalesce(
-                F.sum(F.when((F.col("event_type") == "LATE_FEE") & before, F.col("amount_invoiced"))), F.lit(0)
-            ).alias("fees_before"),
-            F.coalesce(
-                F.sum(F.when((F.col("event_type") == "LATE_FEE_PAYMENT") & before, F.col("amount_paid"))), F.lit(0)
-            ).alias("fees_paid_before"),
+            F.max("amount_overdue").alias("referral_principal"),
+            F.max(F.col("amount_overdue") + F.coalesce("late_fee_overdue", F.lit(0))).alias("referral_balance"),
         )
     )
-    label = agency_label if agency_label is not None else F.lit(agency_source)
+    jobs = own.filter(F.col("record_type") == "LEGACY_JOB").groupBy("consumer_id").agg(F.min("opened_ts").alias("referral_ts"))
+    agencies = (
+        own.filter(F.col("record_type") == "LEGACY_AGENCY_LINK").select("consumer_id", F.lower("agency").alias("agency")).distinct()
+    )
     rows = (
-        referred.join(amounts, "instalment_id")
-        .join(orders.select("order_id", "order_date"), "order_id", "left")
-        .withColumn("agency", label)
-        .withColumn("referral_principal", F.col("invoiced") - F.col("paid_before"))
-        .withColumn(
-            "referral_balance", F.col("referral_principal") + F.col("fees_before") - F.col("fees_paid_before")
-        )
+        overdue.join(orders.select("order_id", "consumer_id", "order_date"), "order_id")
+        .join(jobs, "consumer_id")
+        .join(agencies, "consumer_id")
+        .join(_due_dates(ledger, region), "instalment_id")
+        .withColumn("consumer_status", F.lit(None))
     )
     return conform(rows, REFERRAL_COLUMNS)
 
 
-def legacy_referrals(payments: DataFrame, ledger: DataFrame, orders: DataFrame, part_region: str = "US"):
-    """Instalments the old collections system referred to agencies (agency names lower-cased)."""
-    return agency_referrals(
-        payments, ledger, orders, OLD_AGENCY_SOURCE, part_region, since=OLD_FEED_START,
-        agency_label=F.lower(F.lit(OLD_AGENCY_SOURCE)),
-    )
-
-
 def current_referrals(
-    payments: DataFrame,
+    records: DataFrame,
     ledger: DataFrame,
     orders: DataFrame,
     part_region: str = "US",
     launch_dates: dict[str, str] | None = None,
     agency_aliases: dict[str, str] | None = None,
-):
-    """Instalments the current collections feed referred to agencies since each currency's launch.
+) -> DataFrame:
+    """Short-term instalments that the current feed referred since each currency's launch.
 
-    ``agency_aliases`` renames agencies that reach the feed under another name
-    (exact matches); names are otherwise kept as they are, not lower-cased.
+    Referrals with an exclusion reason are left out, repeated ones count once.
+    ``agency_aliases`` renames agencies that reach the feed under another name.
     """
-    label = remap_values(F.lit(CURRENT_AGENCY_SOURCE), equal=agency_aliases)
-    return agency_referrals(
-        payments, ledger, orders, CURRENT_AGENCY_SOURCE, part_region,
-        launch_dates=launch_dates or REFERRAL_FEED_LAUNCH, agency_label=label,
+    feed = records.filter(
+        (F.col("record_type") == "REFERRAL")
+        & F.col("exclusion_reason").isNull()
+        & _launched(launch_dates or REFERRAL_FEED_LAUNCH, F.to_date("referral_ts"))
+    ).select(
+        "consumer_id", "order_id", "instalment_id", "currency", "consumer_status", "referral_ts",
+        remap_values(F.col("agency"), equal=agency_aliases).alias("agency"),
+        F.col("principal_amt").alias("referral_principal"),
+        F.col("balance_amt").alias("referral_balance"),
     )
+    short_term = orders.filter(F.col("payment_type") == "PBI").select("order_id", "order_date")
+    rows = feed.distinct().join(short_term, "order_id").join(_due_dates(ledger, part_region), "instalment_id")
+    return conform(rows, REFERRAL_COLUMNS)
 
 
-def legacy_collection_payments(payments: DataFrame, ledger: DataFrame, part_region: str = "US") -> DataFrame:
-    """Agency (AG) and direct (AP) payments of the old collections system, split over instalments.
+def legacy_collection_payments(
+    records: DataFrame, payments: DataFrame, ledger: DataFrame, part_region: str = "US"
+) -> DataFrame:
+    """Payments to the old collections system, split over the instalments they paid.
 
-    Agency payments are the old system's successful agency receipts from 2018.
-    Direct payments are the consumer's own successful payments, from 2023, on
-    instalments that the old system's agencies also collected.
+    Direct payments (AP, from 2023) carry the payment's id.  Agency payments (AG, from
+    2018) are matched on receipt and consumer to a successful payment of the old
+    feed; marks around the consumer's number are ignored.
     """
-    split = payment_allocation(ledger, part_region, since=OLD_FEED_START).drop("currency")
-    successful = payments.filter(
-        (F.col("status") == "Successful") & (F.col("part_region") == part_region) & F.col("completed_date").isNotNull()
-    ).select("payment_id", "consumer_id", F.col("completed_date").alias("payment_date"), "currency", "source")
-    agency = (
-        successful.filter(
-            (F.col("source") == OLD_AGENCY_SOURCE) & (F.col("payment_date") >= as_date(OLD_FEED_START))
-        )
-        .join(split, "payment_id")
-        .withColumn("channel", F.lit("AG"))
+    own = records.filter(F.col("part_region") == part_region)
+    direct = own.filter(
+        (F.col("record_type") == "LEGACY_DIRECT_PAYMENT") & (F.col("payment_date") >= as_date(OLD_DIRECT_START))
+    ).select("payment_id", "consumer_id", "payment_date", "currency", F.lit("AP").alias("channel"))
+    reported = own.filter(
+        (F.col("record_type") == "LEGACY_AGENCY_PAYMENT") & (F.col("payment_date") >= as_date(OLD_FEED_START))
+    ).select(
+        F.col("receipt_id").alias("external_id"),
+        F.regexp_replace("consumer_ref", "[^0-9]", "").try_cast("bigint").alias("consumer_id"),
+        "payment_date",
     )
-    collected = agency.select("instalment_id").filter(F.col("instalment_id").isNotNull()).distinct()
-    direct = (
-        successful.filter(
-            ~F.col("source").isin(OLD_AGENCY_SOURCE, CURRENT_AGENCY_SOURCE)
-            & (F.col("payment_date") >= as_date(OLD_DIRECT_START))
-        )
-        .join(split, "payment_id")
-        .join(collected, "instalment_id", "left_semi")
-        .withColumn("channel", F.lit("AP"))
+    received = payments.filter(
+        (F.col("status") == "Successful") & (F.col("source") == OLD_AGENCY_SOURCE) & (F.col("part_region") == part_region)
+    ).select("payment_id", "external_id", "consumer_id", "currency")
+    agency = reported.join(received, ["external_id", "consumer_id"]).select(
+        "payment_id", "consumer_id", "payment_date", "currency", F.lit("AG").alias("channel")
     )
-    rows = agency.unionByName(direct)
-    return conform(rows, COLLECTION_PAYMENT_COLUMNS).distinct()
+    split = payment_allocation(ledger, part_region, since=OLD_FEED_START).drop("currency")
+    return conform(agency.unionByName(direct).distinct().join(split, "payment_id"), COLLECTION_PAYMENT_COLUMNS)
 
 
 RECOVERY_DAYS = (30, 60, 90)
@@ -249,7 +199,7 @@ RECOVERY_COLUMNS = (
 def collections_recovery(referrals: DataFrame, payments: DataFrame, ledger: DataFrame, part_region: str = "US"):
     """How much of each month's referred balance successful payments recovered within 30, 60 and 90 days.
 
-    ``referrals`` has one row per referred instalment (``agency_referrals``).
+    An instalment of ``referrals`` counts once, with its first referral.
     Recovered amounts are the instalment's payment parts (agency or direct) from
     successful payments completed after the referral day and within the
     horizon, capped at the instalment's referral balance.  Payment parts are
@@ -261,8 +211,10 @@ def collections_recovery(referrals: DataFrame, payments: DataFrame, ledger: Data
         .select("payment_id", "completed_date")
         .join(parts.select("payment_id", "instalment_id", "amount_paid"), "payment_id")
     )
-    base = referrals.filter(F.col("referral_balance") > 0).select(
-        "instalment_id", "currency", "referral_balance", F.to_date("referral_ts").alias("referral_day")
+    first = F.min(F.struct("referral_ts", "referral_balance", "currency")).alias("first")
+    base = (
+        referrals.filter(F.col("referral_balance") > 0).groupBy("instalment_id").agg(first)
+        .select("instalment_id", "first.currency", "first.referral_balance", F.to_date("first.referral_ts").alias("referral_day"))
     )
     days_after = F.datediff(F.col("completed_date"), F.col("referral_day"))
     recovered = (
@@ -286,29 +238,29 @@ def collections_recovery(referrals: DataFrame, payments: DataFrame, ledger: Data
         *[F.sum(f"recovered_{d}").alias(f"recovered_{d}") for d in RECOVERY_DAYS],
     )
     for d in RECOVERY_DAYS:
-        monthly = monthly.withColumn(f"share_{d}", F.round(F.col(f"recovered_{d}") / F.col("referred_balance"), 4))
+        monthly = monthly.withColumn(f"share_{d}", F.round(F.col(f"recovered_{d}").cast("double") / F.col("referred_balance"), 4))
     return conform(monthly, RECOVERY_COLUMNS).orderBy("referral_month", "currency")
 
 
 def collections_recovery_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    referrals = current_referrals(t.payments, t.instalment_events, t.credit_orders)
+    referrals = current_referrals(t.collection_records, t.instalment_events, t.credit_orders)
     return collections_recovery(referrals, t.payments, t.instalment_events)
 
 
 def legacy_referrals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return legacy_referrals(t.payments, t.instalment_events, t.credit_orders)
+    return legacy_referrals(t.collection_records, t.instalment_events, t.credit_orders)
 
 
 def current_referrals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return current_referrals(t.payments, t.instalment_events, t.credit_orders)
+    return current_referrals(t.collection_records, t.instalment_events, t.credit_orders)
 
 
 def legacy_collection_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return legacy_collection_payments(t.payments, t.instalment_events)
+    return legacy_collection_payments(t.collection_records, t.payments, t.instalment_events)
 
 
 def payment_allocation_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -344,68 +296,51 @@ WHERE p.source = 'COLLECTIONS_SERVICE' AND p.status = 'Successful' AND p.consume
 """
 
 
-def _referrals_sql(source: str, agency: str, payment_filter: str) -> str:
-    return f"""
-WITH agency AS (
-  SELECT payment_id, consumer_id, currency, created_ts FROM payments
-  WHERE source = '{source}' AND status = 'Successful' AND part_region = 'US' AND completed_date IS NOT NULL
-    AND ({payment_filter})),
-referred AS (
-  SELECT e.instalment_id, e.order_id, arg_min(a.consumer_id, (a.created_ts, a.consumer_id, a.currency)) AS consumer_id,
-         arg_min(a.currency, (a.created_ts, a.consumer_id, a.currency)) AS currency, min(a.created_ts) AS referral_ts
-  FROM instalment_events e JOIN agency a ON e.payment_id = a.payment_id
-  WHERE e.event_type IN ('PAYMENT', 'LATE_FEE_PAYMENT') AND e.instalment_id IS NOT NULL
-  GROUP BY 1, 2),
-amounts AS (
-  SELECT e.instalment_id, max(e.due_date) AS due_date,
-    coalesce(sum(CASE WHEN e.event_type IN ('INVOICED', 'OVERAGE') THEN e.amount_invoiced END), 0) AS invoiced,
-    coalesce(sum(CASE WHEN e.event_type = 'PAYMENT' AND e.event_date < CAST(r.referral_ts AS DATE)
-                      THEN e.amount_paid END), 0) AS paid_before,
-    coalesce(sum(CASE WHEN e.event_type = 'LATE_FEE' AND e.event_date < CAST(r.referral_ts AS DATE)
-                      THEN e.amount_invoiced END), 0) AS fees_before,
-    coalesce(sum(CASE WHEN e.event_type = 'LATE_FEE_PAYMENT' AND e.event_date < CAST(r.referral_ts AS DATE)
-                      THEN e.amount_paid END), 0) AS fees_paid_before
-  FROM instalment_events e JOIN referred r ON e.instalment_id = r.instalment_id
-  GROUP BY 1)
-SELECT r.consumer_id, r.instalment_id, r.order_id, o.order_date, m.due_date, r.currency, '{agency}' AS agency,
-       r.referral_ts, CAST(m.invoiced - m.paid_before AS DECIMAL(38,2)) AS referral_principal,
-       CAST(m.invoiced - m.paid_before + m.fees_before - m.fees_paid_before AS DECIMAL(38,2)) AS referral_balance
-FROM referred r JOIN amounts m ON r.instalment_id = m.instalment_id
-LEFT JOIN credit_orders o ON r.order_id = o.order_id
+_DUE_SQL = "SELECT instalment_id, max(due_date) AS due_date FROM instalment_events WHERE part_region = 'US' GROUP BY 1"
+
+LEGACY_REFERRALS_SQL = f"""
+WITH own AS (SELECT * FROM collection_records WHERE data_region = 'US')
+SELECT o.consumer_id, s.instalment_id, s.order_id, o.order_date, i.due_date, s.currency, lower(a.agency) AS agency,
+       CAST(NULL AS VARCHAR) AS consumer_status, min(j.opened_ts) AS referral_ts,
+       CAST(max(s.amount_overdue) AS DECIMAL(38,2)) AS referral_principal,
+       CAST(max(s.amount_overdue + coalesce(s.late_fee_overdue, 0)) AS DECIMAL(38,2)) AS referral_balance
+FROM own s
+JOIN credit_orders o ON s.order_id = o.order_id
+JOIN own j ON j.record_type = 'LEGACY_JOB' AND j.consumer_id = o.consumer_id
+JOIN own a ON a.record_type = 'LEGACY_AGENCY_LINK' AND a.consumer_id = o.consumer_id
+JOIN ({_DUE_SQL}) i ON s.instalment_id = i.instalment_id
+WHERE s.record_type = 'LEGACY_SCHEDULE' AND s.amount_overdue > 0
+GROUP BY ALL
 """
 
+CURRENT_REFERRALS_SQL = f"""
+SELECT DISTINCT r.consumer_id, r.instalment_id, r.order_id, o.order_date, i.due_date, r.currency, r.agency,
+       r.consumer_status, r.referral_ts, CAST(r.principal_amt AS DECIMAL(38,2)) AS referral_principal,
+       CAST(r.balance_amt AS DECIMAL(38,2)) AS referral_balance
+FROM collection_records r
+JOIN credit_orders o ON r.order_id = o.order_id AND o.payment_type = 'PBI'
+JOIN ({_DUE_SQL}) i ON r.instalment_id = i.instalment_id
+WHERE r.record_type = 'REFERRAL' AND r.exclusion_reason IS NULL
+  AND CAST(r.referral_ts AS DATE) >= CASE r.currency WHEN 'USD' THEN DATE '2023-09-07' WHEN 'CAD' THEN DATE '2023-09-01' END
+"""
 
-LEGACY_REFERRALS_SQL = _referrals_sql(
-    "Collections Service", "collections service", "completed_date >= DATE '2018-01-01'"
-)
-
-CURRENT_REFERRALS_SQL = _referrals_sql(
-    "COLLECTIONS_SERVICE",
-    "COLLECTIONS_SERVICE",
-    "(currency = 'USD' AND completed_date >= DATE '2023-09-07')"
-    " OR (currency = 'CAD' AND completed_date >= DATE '2023-09-01')",
-)
-
-LEGACY_COLLECTION_PAYMENTS_SQL = f"""
-WITH split AS (
-  SELECT payment_id, instalment_id, CAST(sum(amount_paid) AS DECIMAL(28,2)) AS amount_paid
-  FROM (SELECT DISTINCT payment_id, instalment_id, amount_paid, late_fee_id FROM instalment_events
-        WHERE part_region = 'US' AND event_type IN ('PAYMENT', 'LATE_FEE_PAYMENT') AND payment_id IS NOT NULL
-          AND event_date >= DATE '2018-01-01')
-  GROUP BY 1, 2),
-ok AS (SELECT * FROM payments WHERE status = 'Successful' AND part_region = 'US' AND completed_date IS NOT NULL),
-ag AS (
-  SELECT p.payment_id, p.consumer_id, p.completed_date AS payment_date, p.currency, 'AG' AS channel,
-         s.instalment_id, s.amount_paid
-  FROM ok p JOIN split s ON p.payment_id = s.payment_id
-  WHERE p.source = 'Collections Service' AND p.completed_date >= DATE '2018-01-01'),
-ap AS (
-  SELECT p.payment_id, p.consumer_id, p.completed_date AS payment_date, p.currency, 'AP' AS channel,
-         s.instalment_id, s.amount_paid
-  FROM ok p JOIN split s ON p.payment_id = s.payment_id
-  WHERE p.source NOT IN ('Collections Service', 'COLLECTIONS_SERVICE') AND p.completed_date >= DATE '2023-01-01'
-    AND s.instalment_id IN (SELECT instalment_id FROM ag WHERE instalment_id IS NOT NULL))
-SELECT DISTINCT * FROM (SELECT * FROM ag UNION ALL SELECT * FROM ap)
+LEGACY_COLLECTION_PAYMENTS_SQL = """
+WITH paid AS (
+  SELECT payment_id, instalment_id, CAST(sum(amount_paid) AS DECIMAL(28,2)) AS amount_paid FROM (
+    SELECT DISTINCT payment_id, instalment_id, amount_paid, late_fee_id FROM instalment_events
+    WHERE part_region = 'US' AND event_type IN ('PAYMENT', 'LATE_FEE_PAYMENT') AND event_date >= DATE '2018-01-01')
+  WHERE payment_id IS NOT NULL GROUP BY 1, 2),
+collected AS (
+  SELECT payment_id, consumer_id, payment_date, currency, 'AP' AS channel FROM collection_records
+  WHERE record_type = 'LEGACY_DIRECT_PAYMENT' AND part_region = 'US' AND payment_date >= DATE '2023-01-01'
+  UNION
+  SELECT p.payment_id, p.consumer_id, r.payment_date, p.currency, 'AG' FROM collection_records r
+  JOIN payments p ON r.receipt_id = p.external_id
+    AND try_cast(regexp_replace(r.consumer_ref, '[^0-9]', '', 'g') AS BIGINT) = p.consumer_id
+  WHERE r.record_type = 'LEGACY_AGENCY_PAYMENT' AND r.part_region = 'US' AND r.payment_date >= DATE '2018-01-01'
+    AND p.part_region = 'US' AND p.status = 'Successful' AND p.source = 'Collections Service')
+SELECT c.payment_id, c.consumer_id, c.payment_date, c.currency, c.channel, d.instalment_id, d.amount_paid
+FROM collected c JOIN paid d ON c.payment_id = d.payment_id
 """
 
 COLLECTIONS_RECOVERY_SQL = f"""
@@ -418,7 +353,8 @@ parts AS (
   GROUP BY 1, 2),
 base AS (
   SELECT instalment_id, currency, referral_balance, CAST(referral_ts AS DATE) AS referral_day
-  FROM ref WHERE referral_balance > 0),
+  FROM ref WHERE referral_balance > 0
+  QUALIFY row_number() OVER (PARTITION BY instalment_id ORDER BY referral_ts, referral_balance, currency) = 1),
 rec AS (
   SELECT b.instalment_id,
          sum(CASE WHEN p.completed_date - b.referral_day <= 30 THEN s.amount_paid END) AS paid_30,

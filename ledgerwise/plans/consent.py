@@ -87,12 +87,22 @@ def _card_consent(
     plus_label: str,
     instore_label: str,
     cutover: str,
+    by_consumer: bool = False,
 ) -> DataFrame:
-    events = _after_cutover_events(account_events, event_type, cutover).filter(
-        F.to_date(utc_to_country_time(F.col("event_ts"), F.col("country_code"))) > as_date(cutover)
-    )
+    """First event per candidate and card kind on a local day after the cutover.
+
+    The day is that of the card's country.  With ``by_consumer`` this holds for US and CA
+    cards only, and others follow the consumer's country, which must lie elsewhere.
+    """
+    events = _after_cutover_events(account_events, event_type, cutover)
+    day_country = F.col("country_code")
+    if by_consumer:
+        homes = candidates.select("consumer_uuid", F.col("country_code").alias("home"))
+        events = events.join(homes, "consumer_uuid")
+        abroad = F.when(~F.col("home").isin("US", "CA"), F.col("home"))
+        day_country = F.when(F.col("country_code").isin("US", "CA"), F.col("country_code")).otherwise(abroad)
     earliest = (
-        events.select(
+        events.filter(F.to_date(utc_to_country_time(F.col("event_ts"), day_country)) > as_date(cutover)).select(
             "consumer_uuid",
             F.when(F.col("card_type") == "ANYWHERE", F.lit(plus_label))
             .otherwise(F.lit(instore_label))
@@ -111,7 +121,7 @@ def _card_consent(
 
 def consent_card_added(account_events: DataFrame, new: DataFrame, cutover: str = CUTOVER) -> DataFrame:
     """First card added to a wallet after the cutover, per new consumer and card kind."""
-    return _card_consent(account_events, new, "ADD_TO_WALLET", "PLUS_CARD_ADDED", "INSTORE_CARD_ADDED", cutover)
+    return _card_consent(account_events, new, "ADD_TO_WALLET", "PLUS_CARD_ADDED", "INSTORE_CARD_ADDED", cutover, True)
 
 
 def consent_card_created(
@@ -310,7 +320,7 @@ WHERE m.first_order_date IS NULL OR m.first_order_date > DATE '2024-07-31'
 """
 
 
-def _card_consent_sql(event_type: str, plus: str, instore: str, extra: str = "") -> str:
+def _card_consent_sql(event_type: str, plus: str, instore: str, extra: str = "", zone: str = "e.country_code") -> str:
     return f"""
 WITH n AS ({_NEW_CONSUMERS_SQL})
 SELECT n.consumer_id, n.consumer_uuid,
@@ -318,12 +328,16 @@ SELECT n.consumer_id, n.consumer_uuid,
        {_local_sql('min(e.event_ts)', 'n.country_code')} AS consent_ts
 FROM n JOIN account_events e ON n.consumer_uuid = e.consumer_uuid
 WHERE e.event_type = '{event_type}'
-  AND CAST({_local_sql('e.event_ts', 'e.country_code')} AS DATE) > DATE '2024-07-31' {extra}
+  AND CAST({_local_sql('e.event_ts', zone)} AS DATE) > DATE '2024-07-31' {extra}
 GROUP BY n.consumer_id, n.consumer_uuid, n.country_code, 3
 """
 
 
-CONSENT_CARD_ADDED_SQL = _card_consent_sql("ADD_TO_WALLET", "PLUS_CARD_ADDED", "INSTORE_CARD_ADDED")
+CONSENT_CARD_ADDED_SQL = _card_consent_sql(
+    "ADD_TO_WALLET", "PLUS_CARD_ADDED", "INSTORE_CARD_ADDED",
+    zone="""(CASE WHEN e.country_code IN ('US', 'CA') THEN e.country_code
+                 WHEN n.country_code IN ('AU', 'NZ', 'GB') THEN n.country_code END)""",
+)
 
 CONSENT_CARD_CREATED_SQL = _card_consent_sql(
     "CREATE_CARD",

@@ -28,7 +28,7 @@ from ledgerwise.functions.columns import (
 )
 from ledgerwise.operators.calendar import calendar_months
 from ledgerwise.operators.picks import first_per_key
-from ledgerwise.plans.loan_keys import loan_order_pairs
+from ledgerwise.plans.loan_keys import loan_references
 from ledgerwise.sources.schemas import conform
 from ledgerwise.sources.tables import Tables
 
@@ -66,8 +66,8 @@ def _owed_sums(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _with_orders(per_loan: DataFrame, loan_events: DataFrame) -> DataFrame:
-    """Left-join each loan to its distinct orders (one NULL-order row for loans without one)."""
-    return per_loan.join(loan_order_pairs(loan_events), "loan_id", "left").withColumn(
+    """Left-join each loan to its distinct orders (a NULL order where a loan or its reference is missing)."""
+    return per_loan.join(loan_references(loan_events), "loan_id", "left").withColumn(
         "order_bal", F.col("accrued_unpaid_interest") + F.col("unpaid_principal")
     )
 
@@ -268,7 +268,7 @@ per_loan AS (
   FROM kept WHERE rnk = 1 AND status IN ('OWED', 'OVERDUE') GROUP BY loan_id),
 pairs AS (
   SELECT DISTINCT loan_id, try_cast(trim(external_ref) AS BIGINT) AS order_id
-  FROM loan_events WHERE try_cast(trim(external_ref) AS BIGINT) IS NOT NULL)
+  FROM loan_events)
 SELECT b.loan_id, p.order_id,
        CAST(b.accrued_unpaid_interest + b.unpaid_principal AS DECIMAL(38,2)) AS order_bal,
        CAST(b.accrued_unpaid_interest AS DECIMAL(38,2)) AS accrued_unpaid_interest,

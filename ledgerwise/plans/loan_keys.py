@@ -20,13 +20,14 @@ def loan_versions_with_order(loan_events: DataFrame) -> DataFrame:
     return loan_events.withColumn("order_id", ref_to_order_id(F.col("external_ref")))
 
 
+def loan_references(loan_events: DataFrame) -> DataFrame:
+    """Distinct (loan_id, order_id) pairs; a missing or unparsable reference is a pair with a NULL order."""
+    return loan_events.select("loan_id", ref_to_order_id(F.col("external_ref")).alias("order_id")).distinct()
+
+
 def loan_order_pairs(loan_events: DataFrame, order_ids: Sequence[int] | DataFrame | None = None) -> DataFrame:
     """Distinct (loan_id, order_id) pairs; loans whose reference does not parse have none."""
-    pairs = (
-        loan_events.select("loan_id", ref_to_order_id(F.col("external_ref")).alias("order_id"))
-        .filter(F.col("order_id").isNotNull())
-        .distinct()
-    )
+    pairs = loan_references(loan_events.filter(ref_to_order_id(F.col("external_ref")).isNotNull()))
     return restrict_orders(pairs, order_ids)
 
 

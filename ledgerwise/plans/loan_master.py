@@ -14,9 +14,7 @@ such ties are reported, not silently dropped.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +32,7 @@ from ledgerwise.operators.picks import ties_per_key
 from ledgerwise.plans.loan_keys import loan_versions_with_order
 from ledgerwise.plans.loan_tracing import allocation_total
 from ledgerwise.sources.schemas import conform
-from ledgerwise.sources.sinks import keep_for_session, store_report
+from ledgerwise.sources.sinks import kept, store_report
 from ledgerwise.sources.tables import Tables
 
 SINCE = "2022-10-03"
@@ -199,15 +197,19 @@ def _eligible_refunds(
     loan_payments: DataFrame,
     period_start: str,
     period_end: str,
-    state: str,
-    max_principal: float,
+    state: str | None,
+    max_principal: float | None,
 ) -> DataFrame:
-    """Master rows of settled loans in scope, each joined to its unreversed refunds in the period."""
-    scoped = master.filter(
-        (F.col("settlement_date") <= as_date(period_end))
-        & (F.col("state") == state)
-        & (F.col("originated_principal") <= max_principal)
-    ).select("order_id", "loan_id")
+    """Master rows of settled loans in scope, each joined to its unreversed refunds in the period.
+
+    Without a ``state`` or ``max_principal``, loans of all states or sizes are in scope.
+    """
+    scoped = master.filter(F.col("settlement_date") <= as_date(period_end))
+    if state is not None:
+        scoped = scoped.filter(F.col("state") == state)
+    if max_principal is not None:
+        scoped = scoped.filter(F.col("originated_principal") <= max_principal)
+    scoped = scoped.select("order_id", "loan_id")
     reversals = loan_payments.filter(F.col("type") == "REVERSAL").select("loan_payment_id")
     refunds = loan_payments.filter(
         (F.col("type") == "REFUND")
@@ -222,8 +224,8 @@ def loan_total_refunds(
     loan_payments: DataFrame,
     period_start: str = PERIOD_START,
     period_end: str = PERIOD_END,
-    state: str = STATE,
-    max_principal: float = MAX_PRINCIPAL,
+    state: str | None = STATE,
+    max_principal: float | None = MAX_PRINCIPAL,
 ) -> DataFrame:
     """Unreversed refund principal per master order and loan in the period."""
     return _totals(_eligible_refunds(master, loan_payments, period_start, period_end, state, max_principal))
@@ -239,8 +241,8 @@ def loan_refunds_after_payment(
     loan_payments: DataFrame,
     period_start: str = PERIOD_START,
     period_end: str = PERIOD_END,
-    state: str = STATE,
-    max_principal: float = MAX_PRINCIPAL,
+    state: str | None = STATE,
+    max_principal: float | None = MAX_PRINCIPAL,
 ) -> DataFrame:
     """Principal and interest of the same refunds allocated to already-paid instalments."""
     return _after_payment(_eligible_refunds(master, loan_payments, period_start, period_end, state, max_principal))
@@ -284,25 +286,13 @@ def loan_interest_paid_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def loan_order_master_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Today's loan master, kept in the session for the refund reports of the same run."""
-    return kept_master(spark, Tables(spark, source_dir))
-
-
-def kept_master(spark: SparkSession, t: Tables, run_date: str | dt.date | None = None) -> DataFrame:
-    """The loan master of one source and run date, built once per session and kept.
-
-    The refund reports of a run read it from the session instead of rebuilding it.
-    """
-    day = window_end(run_date) + dt.timedelta(days=2)
-    source_key = hashlib.sha1(t.source_dir.rstrip("/").encode()).hexdigest()[:12]
-    name = f"loan_order_master_{source_key}_{day:%Y%m%d}"
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
-    return keep_for_session(loan_order_master(t.credit_orders, t.loan_events, run_date=day), name)
+    t = Tables(spark, source_dir)
+    return loan_order_master(t.credit_orders, t.loan_events)
 
 
-def _split_master(t: Tables) -> DataFrame:
-    return kept_master(t.spark, t, SPLIT_RUN_DATE)
+def _split_master(t: Tables, run_date: str = SPLIT_RUN_DATE) -> DataFrame:
+    # ``run_date`` is the day of the run; the master's window ends two days earlier.
+    return loan_order_master(t.credit_orders, t.loan_events, run_date=run_date)
 
 
 def loan_total_refunds_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,12 +320,11 @@ def loan_refund_split_job(
     unreversed refunds are kept and feed both refund sums of the run.
     """
     t = Tables(spark, source_dir)
-    eligible = _eligible_refunds(
-        kept_master(spark, t, run_date), t.loan_payments, period_start, period_end, state, max_principal
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    stored = store_report(spark, loan_refund_split(_totals(eligible), _after_payment(eligible)), "loan_refund_split")
-    eligible.unpersist()
-    return stored
+    refunds = _eligible_refunds(
+        _split_master(t, run_date), t.loan_payments, period_start, period_end, state, max_principal
+    )
+    with kept(refunds) as eligible:
+        return store_report(spark, loan_refund_split(_totals(eligible), _after_payment(eligible)), "loan_refund_split")
 
 
 # ---- reference SQL (DuckDB) --------------------------------------------------------

@@ -27,20 +27,28 @@ from pyspark.sql import functions as F
 from ledgerwise.functions.columns import as_date, month_ends
 from ledgerwise.plans import interest, loan_balances, loan_master, losses, receivables
 from ledgerwise.sources.schemas import conform
-from ledgerwise.sources.sinks import commit_table, read_version, report_target
+from ledgerwise.sources.sinks import commit_table, kept, read_version, report_target
 from ledgerwise.sources.tables import Tables
 
 DEFAULT_MONTH = "2024-06-01"
+# The close covers all loans, of every state and size, since the lender's first one.
+PORTFOLIO_START = "2020-01-01"
 SUMMARY_COLUMNS = "month_end date, report string, metric string, value decimal(38,6)"
 
 
-def close_reports(t: Tables, month: str | dt.date = DEFAULT_MONTH) -> dict[str, DataFrame]:
+def close_master(t: Tables, end: dt.date) -> DataFrame:
+    """All monthly loans up to the month's end, which both refund reports read."""
+    run_date = end + dt.timedelta(days=2)
+    return loan_master.loan_order_master(t.credit_orders, t.loan_events, since=PORTFOLIO_START, run_date=run_date)
+
+
+def close_reports(t: Tables, first: dt.date, end: dt.date, master: DataFrame) -> dict[str, DataFrame]:
     """The month's reports as DataFrames (not yet stored); portfolio totals follow from loan balances."""
-    first = as_date(month).replace(day=1)
-    end = month_ends(first, first)[0]
     spark = t.spark
-    master = loan_master.loan_order_master(t.credit_orders, t.loan_events, run_date=end + dt.timedelta(days=2))
-    origination = interest.order_origination_state(t.credit_orders, t.loan_events, end=end.isoformat())
+    origination = interest.order_origination_state(
+        t.credit_orders, t.loan_events, start=PORTFOLIO_START, end=end.isoformat()
+    )
+    refunds = (master, t.loan_payments, first.isoformat(), end.isoformat(), None, None)
     by_order = interest.accrued_interest_by_order(origination, t.loan_accruals, accrual_end=end.isoformat())
     balances = loan_balances.loan_balance(t.loan_instalment_events, t.loan_events, as_of=end)
     return {
@@ -53,8 +61,7 @@ def close_reports(t: Tables, month: str | dt.date = DEFAULT_MONTH) -> dict[str,
         "loan_balance": balances,
         "accrued_interest_by_state": interest.accrued_interest_by_state(by_order),
         "loan_refund_split": loan_master.loan_refund_split(
-            loan_master.loan_total_refunds(master, t.loan_payments, first.isoformat(), end.isoformat()),
-            loan_master.loan_refunds_after_payment(master, t.loan_payments, first.isoformat(), end.isoformat()),
+            loan_master.loan_total_refunds(*refunds), loan_master.loan_refunds_after_payment(*refunds)
         ),
     }
 
@@ -97,10 +104,10 @@ def month_end_close(spark: SparkSession, source_dir: str, month: str | dt.date =
     end = month_ends(first, first)[0]
     stored = {}
     folder = f"month_end_close/{first:%Y-%m}"
-    reports = close_reports(t, first)
     # The reports are independent: submit their writes together so Spark schedules
     # their stages side by side instead of leaving the cluster idle between them.
-    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+    with kept(close_master(t, end)) as master, ThreadPoolExecutor(max_workers=5) as pool:
+        reports = close_reports(t, first, end, master)
         paths = {
             name: pool.submit(commit_table, report, report_target(spark, f"{folder}/{name}"))
             for name, report in reports.items()

@@ -122,6 +122,30 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+SCHEMAS |= {
+    "applications": _struct(
+        ("application_id", STR), ("customer_ref", STR), ("partner_code", STR), ("loan_id", STR), ("disposition", STR),
+        ("given_names", STR), ("surname", STR), ("tax_id", STR), ("date_of_birth", DATE), ("address1", STR),
+        ("address2", STR), ("city", STR), ("state", STR), ("postcode", STR), ("application_date", DATE),
+        ("decision_date", DATE), ("approved_amt", MONEY), ("acceptance_date", DATE), ("merchant_name", STR),
+        ("product", STR), ("identity_match", STR), ("sanctions_soft_hit", STR), ("sanctions_check_date", DATE),
+        ("pend_reason", STR), ("pend_date", DATE), ("pend_clear_date", DATE),
+    ),
+    "lending_decisions": _struct(
+        ("decision_id", LONG), ("order_token", STR), ("step", INT), ("check_type", STR), ("outcome", STR),
+        ("reason_code", STR), ("score", INT), ("decided_ts", TS),
+    ),
+    "collection_records": _struct(
+        ("record_id", LONG), ("record_type", STR), ("order_id", LONG), ("instalment_id", LONG),
+        ("amount_overdue", MONEY), ("late_fee_overdue", MONEY), ("currency", STR), ("data_region", STR),
+        ("consumer_id", LONG), ("opened_ts", TS), ("status", STR), ("agency", STR), ("payment_id", LONG),
+        ("amount", MONEY), ("payment_date", DATE), ("part_region", STR), ("receipt_id", STR), ("consumer_ref", STR),
+        ("consumer_status", STR), ("referral_ts", TS), ("principal_amt", MONEY), ("balance_amt", MONEY),
+        ("exclusion_reason", STR), ("source", STR),
+    ),
+    "support_tickets": _struct(("ticket_id", LONG), ("created_ts", TS), ("complaint_tier", STR), ("channel", STR)),
+}
+
 TABLE_NAMES = tuple(SCHEMAS)
 
 

@@ -17,7 +17,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -90,8 +93,11 @@ def store_report(spark: SparkSession, df: DataFrame, table: str, partition_by: l
     return read_version(spark, path, df.schema)
 
 
-def keep_for_session(df: DataFrame, name: str) -> DataFrame:
-    """Keep an intermediate result for later statements of the same session."""
-    kept = df.persist()
-    kept.createOrReplaceTempView(name)
-    return kept
+@contextmanager
+def kept(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep an intermediate result for the reports of one run, and release it after them."""
+    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield stored
+    finally:
+        stored.unpersist()

@@ -8,6 +8,8 @@ the Parquet scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,7 @@ class SchemaMismatch(ValueError):
 
 
 CATALOG_PREFIX = "catalog:"
+FOOTERS_AT_ONCE = 16
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -77,6 +80,26 @@ def _stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
         return None
 
 
+def check_files(spark: SparkSession, name: str, path: str) -> None:
+    """Reject the table at ``path`` if any of its files lacks or retypes a declared column.
+
+    Spark infers a folder's schema from one file and fills what others lack with
+    nulls, so each file's footer is read; only footers, many at a time.
+    """
+    table = spark.read.parquet(path)
+    check_schema(name, SCHEMAS[name], table.schema)
+    files = table.inputFiles()
+    if len(files) < 2:
+        return
+
+    def check_file(file: str) -> None:
+        columns = spark.read.option("basePath", path).parquet(file).schema
+        check_schema(f"{name} ({file})", SCHEMAS[name], columns)
+
+    with ThreadPoolExecutor(max_workers=FOOTERS_AT_ONCE) as pool:
+        list(pool.map(check_file, files))  # raises what a check has raised
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one input table (a Parquet folder or file) with its declared schema.
 
@@ -85,8 +108,8 @@ def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = Tr
     Folders laid out in ``column=value`` sub-folders are read with partition
     discovery, so filters on those columns prune whole folders.
 
-    The first read of a path infers its file schema and rejects the run if a
-    declared column is missing or retyped.  The check is remembered for the
+    The first read of a path checks the schema of all its files and rejects the
+    run if a declared column is missing or retyped in any.  The check is remembered for the
     path until its modification stamp changes, so scheduled runs in one session
     do not repeat it for unchanged files.
     """
@@ -101,7 +124,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = Tr
     if check:
         stamp = _stamp(spark, path)
         if stamp is None or _CHECKED.get((path, name)) != stamp:
-            check_schema(name, declared, spark.read.parquet(path).schema)
+            check_files(spark, name, path)
             _CHECKED[(path, name)] = stamp
     return spark.read.schema(declared).parquet(path)
 
@@ -113,7 +136,8 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_t
     path is given as a glob matching exactly the table's name (the last letter
     as a one-letter class), which the file stream accepts in both cases.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default a file that is a week older than the newest one is skipped without an error.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(source_dir, name)

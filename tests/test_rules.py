@@ -527,8 +527,14 @@ def test_servicemember_relief_scope_and_order(spark):
         dict(row_id=6, order_id=2, note="SCRA Status zd 12", author="a", created_ts=t(2024, 2, 6),
              created_date=d(2024, 2, 6)),
     ])
-    got = [(r.order_id, r.ticket_id, r.state) for r in compliance.servicemember_relief(notes, orders, consumers).collect()]
-    assert got == [(1, "0099", "ca"), (2, "12", "ca"), (2, None, "ca")]  # text order, missing tickets last
+    tickets = table(spark, "support_tickets", [
+        dict(ticket_id=99, created_ts=t(2024, 1, 31, 3), complaint_tier="TIER_1", channel="CHAT"),
+        dict(ticket_id=7, created_ts=t(2024, 1, 31, 3), complaint_tier="TIER_2", channel="CHAT"),
+    ])
+    rows = compliance.servicemember_relief(notes, orders, consumers, tickets).collect()
+    # In text order, missing tickets last; the first ticket was opened on the evening before in Los Angeles.
+    assert [(r.order_id, r.ticket_id, r.state, r.request_date, r.complaint_tier) for r in rows] == [
+        (1, "0099", "ca", d(2024, 1, 30), "TIER_1"), (2, "12", "ca", None, None), (2, None, "ca", None, None)]
 
 
 def test_declined_applications_drop_missing_status_reasons(spark):
@@ -683,35 +689,89 @@ def test_first_close_is_earliest_then_smaller_row_id(spark):
     assert got == [(1, "CONSUMER_FAVOR", d(2024, 2, 1))]
 
 
-def test_referral_time_and_amounts(spark):
+def _collections_orders(spark):
+    return table(spark, "credit_orders", [
+        dict(order_id=o, consumer_id=c, payment_type=kind, order_token=str(o), merchant_id=1, order_amt=D("1.00"),
+             order_date=d(2023, 1, 1), order_ts=t(2023, 1, 1), status="Approved", data_region="US", part_region="US")
+        for o, c, kind in [(1, 10, "PBI"), (2, 20, "PBI"), (3, 10, "PCL")]
+    ])
+
+
+def _collections_ledger(spark):
+    return table(spark, "instalment_events", [
+        dict(order_id=i // 10, instalment_id=i, payment_id=p, event_type=kind, amount_paid=paid and D(paid), due_date=d(2023, 2, 1),
+             event_date=d(2023, 3, 1), currency="USD", part_region="US", data_region="US", loaded_ts=t(2023, 1, 1))
+        for i, p, kind, paid in [(11, None, "INVOICED", None), (12, None, "INVOICED", None), (21, None, "INVOICED", None),
+                                 (31, None, "INVOICED", None), (11, 1, "PAYMENT", "5.00"), (12, 1, "PAYMENT", "6.00"),
+                                 (12, 2, "LATE_FEE_PAYMENT", "7.00"), (21, 3, "PAYMENT", "8.00")]
+    ])
+
+
+def test_legacy_referrals_are_overdue_and_have_an_agency(spark):
     from ledgerwise.plans import collections
 
-    orders = table(spark, "credit_orders", [_pcl_order(1)])
+    def record(i, kind, **more):
+        return dict(record_id=i, record_type=kind, data_region="US") | more
+
+    records = table(spark, "collection_records", [
+        record(1, "LEGACY_SCHEDULE", order_id=1, instalment_id=11, amount_overdue=D("20.00"), late_fee_overdue=D("3.00"), currency="USD"),
+        record(2, "LEGACY_SCHEDULE", order_id=1, instalment_id=11, amount_overdue=D("25.00"), currency="USD"),  # listed twice
+        record(3, "LEGACY_SCHEDULE", order_id=1, instalment_id=12, amount_overdue=D("0.00"), currency="USD"),  # not overdue
+        record(4, "LEGACY_SCHEDULE", order_id=2, instalment_id=21, amount_overdue=D("9.00"), currency="USD"),  # no agency
+        record(5, "LEGACY_JOB", consumer_id=10, opened_ts=t(2023, 5, 2)),
+        record(6, "LEGACY_JOB", consumer_id=10, opened_ts=t(2023, 5, 1)),
+        record(7, "LEGACY_JOB", consumer_id=20, opened_ts=t(2023, 5, 1)),
+        record(8, "LEGACY_AGENCY_LINK", consumer_id=10, agency="North AGENCY"),
+        record(9, "LEGACY_AGENCY_LINK", consumer_id=10, agency="north agency"),
+    ])
+    rows = collections.legacy_referrals(records, _collections_ledger(spark), _collections_orders(spark)).collect()
+    assert [(r.instalment_id, r.agency, r.referral_ts, r.referral_principal, r.referral_balance) for r in rows] == [
+        (11, "north agency", t(2023, 5, 1), D("25.00"), D("25.00"))]
+
+
+def test_current_referrals_leave_out_exclusions_early_ones_and_monthly_loans(spark):
+    from ledgerwise.plans import collections
+
+    records = table(spark, "collection_records", [
+        dict(record_id=i, record_type="REFERRAL", consumer_id=10, order_id=o, instalment_id=n, currency="USD", agency="a",
+             consumer_status="REFERRED", referral_ts=t(2023, m, 8), principal_amt=D("5.00"), balance_amt=D("6.00"), exclusion_reason=x)
+        for i, o, n, m, x in [(1, 1, 11, 9, None), (1, 1, 11, 9, None), (2, 1, 12, 9, "DECEASED"), (3, 1, 12, 8, None), (4, 3, 31, 9, None)]
+    ])
+    rows = collections.current_referrals(records, _collections_ledger(spark), _collections_orders(spark)).collect()
+    assert [(r.instalment_id, r.consumer_status, r.referral_balance) for r in rows] == [(11, "REFERRED", D("6.00"))]
+
+
+def test_legacy_payments_match_receipts_and_split_over_instalments(spark):
+    from ledgerwise.plans import collections
+
+    records = table(spark, "collection_records", [
+        dict(record_id=1, record_type="LEGACY_DIRECT_PAYMENT", payment_id=1, consumer_id=10, payment_date=d(2023, 3, 1), currency="USD", part_region="US"),
+        dict(record_id=2, record_type="LEGACY_DIRECT_PAYMENT", payment_id=3, consumer_id=20, payment_date=d(2022, 3, 1), currency="USD", part_region="US"),
+        dict(record_id=3, record_type="LEGACY_AGENCY_PAYMENT", receipt_id="r2", consumer_ref='10"', payment_date=d(2022, 3, 1), part_region="US"),
+        dict(record_id=4, record_type="LEGACY_AGENCY_PAYMENT", receipt_id="r2", consumer_ref="10", payment_date=d(2022, 3, 1), part_region="US"),
+    ])
     payments = table(spark, "payments", [
-        dict(payment_id=p, source=s, status="Successful", completed_date=c, created_ts=ts, consumer_id=10,
-             currency="USD", part_region="US", data_region="US")
-        for p, s, c, ts in [
-            (1, "MANUAL", d(2023, 3, 1), t(2023, 3, 1)),
-            (2, "Collections Service", d(2023, 5, 10), t(2023, 5, 10, 8)),  # first agency payment: the referral
-            (3, "Collections Service", d(2023, 6, 1), t(2023, 6, 1, 8)),
-        ]
+        dict(payment_id=2, external_id="r2", source="Collections Service", status="Successful", consumer_id=10, currency="USD",
+             created_ts=t(2022, 3, 1), part_region="US", data_region="US")
     ])
+    rows = collections.legacy_collection_payments(records, payments, _collections_ledger(spark)).collect()
+    assert sorted((r.payment_id, r.channel, r.instalment_id, r.amount_paid) for r in rows) == [
+        (1, "AP", 11, D("5.00")), (1, "AP", 12, D("6.00")), (2, "AG", 12, D("7.00"))]
 
-    def row(kind, day, paid=None, invoiced=None, pid=None):
-        return dict(order_id=1, instalment_id=11, event_type=kind, event_date=day, amount_paid=paid,
-                    amount_invoiced=invoiced, payment_id=pid, due_date=d(2023, 3, 1), part_region="US",
-                    data_region="US", currency="USD", loaded_ts=t(2023, 1, 1))
 
-    ledger = table(spark, "instalment_events", [
-        row("INVOICED", d(2023, 2, 1), invoiced=D("100.00")),
-        row("PAYMENT", d(2023, 3, 1), paid=D("30.00"), pid=1),  # before the referral day
-        row("LATE_FEE", d(2023, 4, 1), invoiced=D("10.00")),
-        row("PAYMENT", d(2023, 5, 10), paid=D("50.00"), pid=2),  # on the referral day: not subtracted
-        row("PAYMENT", d(2023, 6, 1), paid=D("20.00"), pid=3),
-    ])
-    got = [(r.instalment_id, r.referral_ts, r.referral_principal, r.referral_balance, r.agency)
-           for r in collections.legacy_referrals(payments, ledger, orders).collect()]
-    assert got == [(11, t(2023, 5, 10, 8), D("70.00"), D("80.00"), "collections service")]
+def test_loan_with_a_good_and_a_missing_reference_has_two_balance_rows(spark):
+    from ledgerwise.plans import loan_balances
+
+    versions = table(spark, "loan_instalment_events", [
+        dict(row_id=1, loan_instalment_id=1, loan_id="L", sequence=1, status="OWED", principal=D("10.00"), interest=D("1.00"),
+             event_epoch_s=1_700_000_000, process_date=d(2023, 11, 14), data_region="US")
+    ])
+    loans = table(spark, "loan_events", [
+        dict(loan_id="L", external_ref=ref, event_epoch_s=1, status="IN_PROGRESS", origination_date=d(2023, 1, 1), term=6,
+             originated_principal=D("10.00"), currency="USD", part_region="US") for ref in ("7 ", None, "7")
+    ])
+    rows = loan_balances.loan_balance(versions, loans).collect()
+    assert sorted((str(r.order_id), r.order_bal) for r in rows) == [("7", D("11.00")), ("None", D("11.00"))]
 
 
 def test_current_agency_payments_start_at_launch(spark):

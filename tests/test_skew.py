@@ -20,7 +20,8 @@ def _hot_copy(source_dir: str, order_id: int) -> str:
     """Copy of the tables where ``order_id``'s ledger rows are repeated to a third of the ledger."""
     folder = tempfile.mkdtemp(prefix="ledgerwise-skew-")
     for name in SCHEMAS:
-        shutil.copy(os.path.join(source_dir, f"{name}.parquet"), folder)
+        if name != "instalment_events":
+            shutil.copyfile(os.path.join(source_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     ledger = pq.read_table(os.path.join(source_dir, "instalment_events.parquet"))
     hot = ledger.filter(pc.equal(ledger["order_id"], order_id))
     repeats = max(1, (ledger.num_rows // 2) // max(hot.num_rows, 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,8 +36,11 @@ def test_stream_resumes_without_loss_or_double_count(spark, sf001, name, order,
         pq.write_table(piece, os.path.join(folder, f"part-{i}.parquet"))
     partial = stream(spark, feed_dir, max_files_per_trigger=1)
     assert partial.count() > 0
+    late = time.time() - 10 * 24 * 3600
     for i, piece in enumerate(pieces[2:], start=2):
-        pq.write_table(piece, os.path.join(folder, f"part-{i}.parquet"))
+        pq.write_table(piece, path := os.path.join(folder, f"part-{i}.parquet"))
+        if i == 3:  # a file that is ten days older than those already read counts too
+            os.utime(path, (late, late))
     resumed = stream(spark, feed_dir, max_files_per_trigger=1)
     assert_same_rows(resumed, sf001, sql)
     # A run with nothing new leaves the result unchanged.
