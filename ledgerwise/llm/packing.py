@@ -86,28 +86,31 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     Column ``length`` (1 to ``capacity``) says how long a piece is; all others are carried along,
     but for those that have the new columns' names.  The places of a sequence follow each
     other from 0 without gaps.  Repeated rows are packed each, and no rows give no rows.
+
+    ``pieces`` is computed twice, first to count lengths.  Where that costs more than storing it,
+    pass a stored table.
     """
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    # The number is written with the rows, so a task that runs again sees the same one.
-    rows = saved(pieces.select(F.struct(*kept).alias("row"), F.col("length").cast("long").alias("length"), F.monotonically_increasing_id().alias("number")))
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("number"), F.lit(SLICES)))
-    per_slice = saved(sliced.groupBy("length", "slice").agg(F.count("*").alias("n")))
-    earlier = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    bases = per_slice.select("length", "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-
-    counts = {r["length"]: r["n"] for r in per_slice.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    # Rows of one length and hash are equal, so it doesn't matter which of them gets which number.
+    rows = pieces.select(*kept).withColumn("_hash", F.xxhash64(*kept)).withColumn("_slice", F.pmod("_hash", F.lit(SLICES)))
+    per_slice = saved(rows.groupBy(F.col("length").cast("long").alias("_length"), "_slice").agg(F.count("*").alias("n")))
+    earlier = Window.partitionBy("_length").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    bases = per_slice.select("_length", "_slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_base"))
+
+    counts = {r["_length"]: r["n"] for r in per_slice.groupBy("_length").agg(F.sum("n").alias("n")).collect()}
     if any(x is None or not 0 < x <= capacity for x in counts):
         raise ValueError(f"piece lengths must be 1 to {capacity}")
     runs = pieces.sparkSession.createDataFrame(
-        packing_plan(counts, capacity), "run_length long, first long, run_count long, run_sequence long, run_offset long"
+        packing_plan(counts, capacity), "_run_length long, _first long, _count long, _sequence long, _offset long"
     )
-    within = Window.partitionBy("length", "slice").orderBy("number")
+    within = Window.partitionBy("_length", "_slice").orderBy("_hash")
     placed = (
-        sliced.withColumn("rank", F.row_number().over(within) - 1)
-        .join(bases, ["length", "slice"])
-        .withColumn("index", F.col("base") + F.col("rank"))
+        rows.withColumn("_length", F.col("length").cast("long")).withColumn("_rank", F.row_number().over(within) - 1)
+        .join(bases, ["_length", "_slice"])
+        .withColumn("_index", F.col("_base") + F.col("_rank"))
     )
+    run = (F.col("_length") == F.col("_run_length")) & (F.col("_index") >= F.col("_first")) & (F.col("_index") < F.col("_first") + F.col("_count"))
     # The runs are bounded by the number of lengths, not by the pieces.
-    return placed.join(
-        F.broadcast(runs), (F.col("length") == F.col("run_length")) & (F.col("index") >= F.col("first")) & (F.col("index") < F.col("first") + F.col("run_count"))
-    ).select("row.*", (F.col("run_sequence") + F.col("index") - F.col("first")).alias("sequence_id"), F.col("run_offset").alias("offset"))
+    return placed.join(F.broadcast(runs), run).select(
+        *kept, (F.col("_sequence") + F.col("_index") - F.col("_first")).alias("sequence_id"), F.col("_offset").alias("offset")
+    )

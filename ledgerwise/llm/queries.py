@@ -18,6 +18,7 @@ from ledgerwise.llm.packing import pack
 from ledgerwise.llm.quality import Network, fit_quality_model, quality_scores
 from ledgerwise.llm.samples import fold, sampled, texts_of
 from ledgerwise.llm.simhash import simhash_groups
+from ledgerwise.llm.storage import saved
 from ledgerwise.llm.tokens import token_pieces
 from ledgerwise.llm.toxicity import fit_toxicity_model, toxicity_scores
 
@@ -56,7 +57,7 @@ def passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = token_pieces(table(spark, source_dir, "documents"), capacity=4096, end_id=1)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=4096)
+    return pack(saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")), capacity=4096)
 
 
 def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
