@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.storage import saved
 
 #: Leading bits of the hash that name a range.
-RANGE_BITS = 12
+RANGE_BITS = 10
 LOWEST = -(1 << 63)
 
 
