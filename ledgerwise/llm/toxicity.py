@@ -28,13 +28,15 @@ from pyspark.sql import functions as F
 PATTERNS = [(1, 1), (1, 2), (2, 1), (1, 3), (2, 2), (3, 1)]
 GAP = 0.6
 #: Words less similar to a landmark than this are taken as unlike it; above, weight rises exponentially.
-UNLIKE, SHARPNESS = 0.42, 5.0
+UNLIKE, SHARPNESS = 0.58, 1.0
 LONGEST_WORD = 40
 #: Longer sentences are read in parts of so many words, or many mild words would add up.
 SENTENCE_WORDS = 30
 #: A text is judged by so many of its most toxic sentences.
 JUDGED = 2
 REMEMBERED_WORDS = 600_000
+#: A landmark is at least e to this power as frequent in toxic texts as in clean ones.
+TELLING = 1.5
 #: New words of so many texts are compared with the landmarks together.
 TEXTS_AT_ONCE = 256
 #: Marks say nothing about a word, around it or inserted between its letters.
@@ -171,7 +173,7 @@ def pick_landmarks(words_of: list[set[str]], toxic: np.ndarray, at_most: int, co
     def telling(form: str) -> float:
         return float(np.log((bad[form] + 0.1) / n_bad * n_good / (good[form] + 0.5)))
 
-    best = sorted((f for f in bad if telling(f) > 0), key=lambda f: (-bad[f] * telling(f), f.endswith(STEM), -len(f), f))[:4000]
+    best = sorted((f for f in bad if telling(f) > TELLING), key=lambda f: (-bad[f] * telling(f), f.endswith(STEM), -len(f), f))[:4000]
     column = {f: i for i, f in enumerate(best)}
     holds = np.zeros((int(toxic.sum()), len(best)), np.float32)
     for row, own in enumerate(f for f, t in zip(forms, toxic) if t):
