@@ -118,8 +118,9 @@ def shared_lines_removed(docs: DataFrame, min_words: int = 50) -> DataFrame:
         shared.select("document.id", "document.content", "lines")
         .mapInArrow(passages, f"id {kind}, content long, doomed array<int>").where(F.size("doomed") > 0)
     )
+    # Whether this side is small depends on the corpus; a merge join costs the same per row at every size.
     marked = carried.alias("docs").join(
-        doomed, F.col("docs.doc_id").eqNullSafe(doomed["id"]) & (F.xxhash64("docs.text") == doomed["content"]), "left"
+        doomed.hint("merge"), F.col("docs.doc_id").eqNullSafe(doomed["id"]) & (F.xxhash64("docs.text") == doomed["content"]), "left"
     )
     text = F.when(F.col("doomed").isNull(), F.col("docs.text")).otherwise(keep_lines("docs.text", "doomed"))
     return marked.select(
