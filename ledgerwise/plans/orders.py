@@ -57,22 +57,26 @@ def order_cohort(
     )
 
 
+def _invoiced(ledger: DataFrame) -> DataFrame:
+    return ledger.filter((F.col("event_type") == "INVOICED") & F.col("instalment_id").isNotNull())
+
+
 def instalment_sequence(ledger: DataFrame, cohort: DataFrame) -> DataFrame:
     """Number each cohort order's invoiced instalment rows 1..n by due date, per data region.
 
     Exact copies of a ledger row are separate rows and get consecutive numbers.
     Rather than sorting every copy inside one window task, copies are counted
-    with a map-side combined aggregate, a window runs over the few distinct
+    with a map-side combined aggregate before any join, a window runs over the few distinct
     instalments of each order to find where each one starts, and the copies'
     numbers are generated from that start (in chunks spread over tasks when an
     instalment has very many copies).  A single order with a huge number of
     copied rows therefore never lands in one sorting or generating task.
     """
-    rows = ledger.filter((F.col("event_type") == "INVOICED") & F.col("instalment_id").isNotNull()).join(
-        cohort.select("order_id"), "order_id", "left_semi"
-    )
-    counted = rows.groupBy("order_id", "data_region", "due_date", "instalment_id").agg(
-        F.count(F.lit(1)).alias("copies")
+    counted = (
+        _invoiced(ledger)
+        .groupBy("order_id", "data_region", "due_date", "instalment_id")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .join(cohort.select("order_id"), "order_id", "left_semi")
     )
     w = (
         Window.partitionBy("order_id", "data_region")
@@ -99,18 +103,21 @@ def order_discount(ledger: DataFrame, cohort: DataFrame) -> DataFrame:
     return discounts.join(cohort.select("order_id"), "order_id", "left_semi")
 
 
+def first_instalments(ledger: DataFrame) -> DataFrame:
+    """Each order's first instalment per data region, the one that ``instalment_sequence`` numbers 1."""
+    place = F.struct(F.col("due_date").isNull().alias("undated"), "due_date", "instalment_id")
+    first = _invoiced(ledger).groupBy("order_id", "data_region").agg(F.min(place).alias("first"))
+    return first.select("order_id", "data_region", F.col("first.instalment_id").alias("instalment_id"))
+
+
 def order_down_payment(
     ledger: DataFrame,
     payments: DataFrame,
     cohort: DataFrame,
-    sequence: DataFrame | None = None,
     sources: Sequence[str] = DOWN_PAYMENT_SOURCES,
 ) -> DataFrame:
     """Up-front payment on instalment 1 of cohort orders that pay the first instalment at checkout."""
-    if sequence is None:
-        sequence = instalment_sequence(ledger, cohort)
     up_front = cohort.filter(F.col("first_payment_up_front")).select("order_id")
-    first = sequence.filter(F.col("seq") == 1).select("instalment_id", "data_region", "order_id")
     matched_payments = payments.filter(F.col("source").isin(*sources)).select(
         "payment_id", "data_region", F.col("completed_date").alias("event_date")
     )
@@ -118,7 +125,7 @@ def order_down_payment(
         ledger.filter(F.col("event_type") == "PAYMENT")
         .select("order_id", "instalment_id", "data_region", "payment_id", "event_date", "amount_paid")
         .join(up_front, "order_id", "left_semi")
-        .join(first, ["instalment_id", "data_region", "order_id"])
+        .join(first_instalments(ledger), ["instalment_id", "data_region", "order_id"])
         .join(matched_payments, ["payment_id", "data_region", "event_date"])
         .groupBy("order_id")
         .agg(F.sum("amount_paid").alias("down_payment_amt"))

@@ -9,18 +9,16 @@ they match a refund record on id, data region and date; refunds of type
 ``InterestAccrual`` are added back, refunds of any other known type are
 subtracted, and refunds without a type count in neither term.
 
-All three reports share one step, ``receivable_rows``: every ledger row that
-counts becomes one signed contribution.  A balance is then a plain sum, which
-Spark partially aggregates on the map side, instead of two aggregates aligned by
-a full outer join.  The month-end reports aggregate contributions per order and
-month first, so the per-order running sums see at most one row per month.
+All three reports share one step, ``receivable_parts``, which reads the ledger once and
+sums it per order, period and refund before any join, so an order with very many
+rows reaches the joins as a few sums.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.columns import as_date, month_ends
@@ -38,55 +36,57 @@ RESTATEMENT_COLUMNS = (
 )
 
 
-def receivable_rows(
+def receivable_parts(
     ledger: DataFrame,
     refunds: DataFrame,
     orders: DataFrame,
-    country: str = "US",
-    as_of: str | dt.date | None = None,
+    country: str,
+    as_of: str | dt.date,
+    periods: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Signed contribution of every counted ledger row of US monthly-loan orders.
+    """Signed ``amount`` of the counted ledger rows of one country's monthly-loan orders.
 
-    Columns: order_id, payment_type, order_date, event_date, loaded_ts, amount
-    (a NULL amount contributes 0 but the row still counts).
+    Rows are summed per order, refund and period; ``periods`` names the periods, each
+    computed from a ledger row.  Missing amounts contribute 0, but their rows still count.
     """
-    loans = orders.filter((F.col("payment_type") == "PCL") & (F.col("country_code") == country)).select(
-        "order_id", "payment_type", "order_date"
-    )
-    kept = F.col("event_type").isin("INVOICED", "OVERAGE", "PAYMENT", "REFUNDED")
-    if as_of is not None:
-        kept = kept & (F.col("event_date") <= as_of_date(as_of))
-    rows = (
-        ledger.filter(kept)
+    periods = periods or {}
+    refunded = F.col("event_type") == "REFUNDED"
+    parts = (
+        ledger.filter(
+            F.col("event_type").isin("INVOICED", "OVERAGE", "PAYMENT", "REFUNDED") & (F.col("event_date") <= as_date(as_of))
+        )
         .select(
-            "order_id", "event_type", "event_date", "data_region", "refund_id", "loaded_ts",
-            "amount_invoiced", "amount_paid", "refunded_before_payment",
+            "order_id",
+            refunded.alias("refunded"),
+            F.when(refunded, F.col("refund_id")).alias("refund_id"),
+            # Rows that are no refunds match none; their order's id spreads them over the join's tasks.
+            F.when(refunded, F.col("data_region")).otherwise(F.col("order_id").cast("string")).alias("refund_region"),
+            F.when(refunded, F.col("event_date")).alias("refund_date"),
+            F.when(refunded, F.col("refunded_before_payment"))
+            .when(F.col("event_type") == "PAYMENT", -F.col("amount_paid"))
+            .otherwise(F.col("amount_invoiced"))
+            .alias("amount"),
+            *[column.alias(name) for name, column in periods.items()],
         )
-        .join(loans, "order_id")
+        .groupBy("order_id", "refunded", "refund_id", "refund_region", "refund_date", *periods)
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+    )
+    loans = orders.filter((F.col("payment_type") == "PCL") & (F.col("country_code") == country)).select(
+        "order_id", "payment_type", "order_date"
     )
     typed_refunds = refunds.filter(F.col("refund_type").isNotNull()).select(
-        "refund_id", "data_region", F.col("created_date").alias("event_date"), "refund_type"
+        "refund_id", F.col("data_region").alias("refund_region"), F.col("created_date").alias("refund_date"), "refund_type"
     )
-    refund_rows = (
-        rows.filter(F.col("event_type") == "REFUNDED")
-        .join(typed_refunds, ["refund_id", "data_region", "event_date"])
-        .withColumn(
-            "amount",
-            F.when(F.col("refund_type") == INTEREST_REFUND, F.col("refunded_before_payment")).otherwise(
-                -F.col("refunded_before_payment")
-            ),
+    subtracted = F.col("refunded") & (F.col("refund_type") != INTEREST_REFUND)
+    return (
+        parts.join(loans, "order_id")
+        .join(typed_refunds, ["refund_id", "refund_region", "refund_date"], "left")
+        .filter(~F.col("refunded") | F.col("refund_type").isNotNull())
+        .select(
+            "order_id", "payment_type", "order_date", *periods,
+            F.when(subtracted, -F.col("amount")).otherwise(F.col("amount")).cast("decimal(28,2)").alias("amount"),
         )
     )
-    ledger_rows = rows.filter(F.col("event_type") != "REFUNDED").withColumn(
-        "amount",
-        F.when(F.col("event_type") == "PAYMENT", -F.col("amount_paid")).otherwise(F.col("amount_invoiced")),
-    )
-    columns = ["order_id", "payment_type", "order_date", "event_date", "loaded_ts", "amount"]
-    return ledger_rows.select(*columns).unionByName(refund_rows.select(*columns))
-
-
-def as_of_date(value: str | dt.date) -> dt.date:
-    return as_date(value)
 
 
 def receivable_balance(
@@ -97,28 +97,32 @@ def receivable_balance(
     country: str = "US",
 ) -> DataFrame:
     """Receivable of each US monthly-loan order at ``as_of`` (orders with a counted row)."""
-    rows = receivable_rows(ledger, refunds, orders, country, as_of)
-    summed = rows.groupBy("order_id", "payment_type", "order_date").agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("balance")
+    parts = receivable_parts(ledger, refunds, orders, country, as_of)
+    return conform(
+        parts.groupBy("order_id", "payment_type", "order_date").agg(F.sum("amount").alias("balance")), BALANCE_COLUMNS
     )
-    return conform(summed, BALANCE_COLUMNS)
-
 
-def _month_buckets(rows: DataFrame, first_end: dt.date, last_end: dt.date) -> DataFrame:
-    """Contribution rows with ``bucket``: the month end from which they count (clamped to the range)."""
-    return rows.withColumn(
-        "bucket", F.greatest(F.last_day("event_date"), F.lit(first_end))
-    ).filter(F.col("bucket") <= F.lit(last_end))
 
+def running_balances(per_month: DataFrame, balances: dict[str, str]) -> DataFrame:
+    """Running sums per order: ``balances`` maps each new column to the monthly amounts that it sums.
 
-def _dense_months(per_order: DataFrame, first_col: str, last_end: dt.date) -> DataFrame:
-    """One row per order and month end from its first bucket to ``last_end``."""
-    return per_order.select(
+    ``next_end`` is the month end of the order's next row, up to which the sums hold.
+    """
+    months = Window.partitionBy("order_id").orderBy("month_end")
+    so_far = months.rowsBetween(Window.unboundedPreceding, 0)
+    return per_month.select(
         "order_id",
-        F.explode(
-            F.sequence(F.trunc(first_col, "month"), F.trunc(F.lit(last_end), "month"), F.expr("INTERVAL 1 MONTH"))
-        ).alias("month_start"),
-    ).select("order_id", F.last_day("month_start").alias("month_end"))
+        "month_end",
+        F.lead("month_end").over(months).alias("next_end"),
+        *[F.sum(amount).over(so_far).alias(name) for name, amount in balances.items()],
+    )
+
+
+def at_every_month_end(balances: DataFrame, last_end: dt.date) -> DataFrame:
+    """``balances`` repeated for each month end at which they hold, up to ``last_end``."""
+    until = F.coalesce(F.add_months(F.trunc("next_end", "month"), -1), F.trunc(F.lit(last_end), "month"))
+    months = F.sequence(F.trunc("month_end", "month"), until, F.expr("INTERVAL 1 MONTH"))
+    return balances.withColumn("month", F.explode(months)).withColumn("month_end", F.last_day("month"))
 
 
 def receivable_balance_history(
@@ -134,15 +138,10 @@ def receivable_balance_history(
     Equal, month by month, to ``receivable_balance(as_of=month_end)``.
     """
     ends = month_ends(first_month, last_month)
-    first_end, last_end = ends[0], ends[-1]
-    rows = _month_buckets(receivable_rows(ledger, refunds, orders, country, last_end), first_end, last_end)
-    per_month = rows.groupBy("order_id", F.col("bucket").alias("month_end")).agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("delta")
-    )
-    starts = per_month.groupBy("order_id").agg(F.min("month_end").alias("first_end"))
-    dense = _dense_months(starts, "first_end", last_end).join(per_month, ["order_id", "month_end"], "left")
-    running = Window.partitionBy("order_id").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
-    history = dense.withColumn("balance", F.sum(F.coalesce("delta", F.lit(0))).over(running))
+    month_end = F.greatest(F.last_day("event_date"), F.lit(ends[0]))
+    parts = receivable_parts(ledger, refunds, orders, country, ends[-1], {"month_end": month_end})
+    per_month = parts.groupBy("order_id", "month_end").agg(F.sum("amount").alias("change"))
+    history = at_every_month_end(running_balances(per_month, {"balance": "change"}), ends[-1])
     return conform(history, HISTORY_COLUMNS)
 
 
@@ -157,49 +156,35 @@ def receivable_restatement(
     """Month-end receivables that changed because ledger rows arrived after the month closed.
 
     At month end M a row is *final* once its event date is on or before M and
-    *known* once it had also arrived (loaded before M + 1 day, 00:00).  Each row
+    *known* once it had also arrived (loaded before M + 1 day, 00:00).  Each sum
     therefore starts counting in the final balance at the month end of its event
     date and in the known balance at the month end of the later of its event
-    date and arrival date; both running sums are taken per order over month ends.
+    date and arrival date.
     """
     ends = month_ends(first_month_end, last_month_end)
-    first_end, last_end = ends[0], ends[-1]
-    rows = receivable_rows(ledger, refunds, orders, country, last_end).withColumn(
-        "amount", F.coalesce("amount", F.lit(0))
+    first_end, last_end = F.lit(ends[0]), ends[-1]
+    arrived = F.greatest("event_date", F.to_date("loaded_ts"))
+    periods = {
+        "final_end": F.greatest(F.last_day("event_date"), first_end),
+        "known_end": F.greatest(F.last_day(arrived), first_end),
+    }
+    parts = receivable_parts(ledger, refunds, orders, country, last_end, periods)
+    none = F.lit(0).cast("decimal(28,2)")
+    changes = F.array(
+        F.struct(F.col("final_end").alias("month_end"), F.col("amount").alias("final"), none.alias("known")),
+        F.struct(F.col("known_end").alias("month_end"), none.alias("final"), F.col("amount").alias("known")),
     )
-    final_at = F.greatest(F.last_day("event_date"), F.lit(first_end))
-    known_at = F.greatest(F.last_day(F.greatest("event_date", F.to_date("loaded_ts"))), F.lit(first_end))
-    deltas = rows.select(
-        "order_id",
-        final_at.alias("final_end"),
-        known_at.alias("known_end"),
-        "amount",
-    )
-    by_final = deltas.groupBy("order_id", F.col("final_end").alias("month_end")).agg(
-        F.sum("amount").alias("final_delta")
-    )
-    by_known = (
-        deltas.filter(F.col("known_end") <= F.lit(last_end))
-        .groupBy("order_id", F.col("known_end").alias("month_end"))
-        .agg(F.sum("amount").alias("known_delta"))
-    )
-    starts = by_final.groupBy("order_id").agg(F.min("month_end").alias("first_end"))
-    dense = (
-        _dense_months(starts, "first_end", last_end)
-        .join(by_final, ["order_id", "month_end"], "left")
-        .join(by_known, ["order_id", "month_end"], "left")
-    )
-    running = Window.partitionBy("order_id").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
-    both = dense.select(
-        "order_id",
-        "month_end",
-        F.sum(F.coalesce("known_delta", F.lit(0))).over(running).alias("known_balance"),
-        F.sum(F.coalesce("final_delta", F.lit(0))).over(running).alias("final_balance"),
+    per_month = (
+        parts.select("order_id", F.inline(changes))
+        .filter(F.col("month_end") <= F.lit(last_end))
+        .groupBy("order_id", "month_end")
+        .agg(F.sum("final").alias("final"), F.sum("known").alias("known"))
     )
+    both = running_balances(per_month, {"known_balance": "known", "final_balance": "final"})
     changed = both.filter(F.col("known_balance") != F.col("final_balance")).withColumn(
         "restated", F.col("final_balance") - F.col("known_balance")
     )
-    return conform(changed, RESTATEMENT_COLUMNS)
+    return conform(at_every_month_end(changed, last_end), RESTATEMENT_COLUMNS)
 
 
 def receivable_balance_job(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -51,21 +51,21 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jvm, jpath.getFileSystem(conf), jpath
 
 
-def current_version(spark: SparkSession, target: str) -> str | None:
-    """Path of the newest committed version of a stored table, or None."""
+def committed_versions(spark: SparkSession, target: str, after: str = "") -> Iterator[str]:
+    """Paths of a stored table's committed versions, newest first, back to the version at path ``after``."""
     jvm, fs, root = _hadoop_fs(spark, target)
     if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        if best is None or name > best[0]:
-            best = (name, status.getPath().toString())
-    return best[1] if best else None
+        return
+    folders = {s.getPath().getName(): s.getPath() for s in fs.listStatus(root) if s.isDirectory()}
+    oldest = after.rsplit("/", 1)[-1]
+    for name in sorted((n for n in folders if n.startswith(VERSION_PREFIX) and n > oldest), reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(folders[name], "_SUCCESS")):
+            yield folders[name].toString()
+
+
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """Path of the newest committed version of a stored table, or None."""
+    return next(committed_versions(spark, target), None)
 
 
 def read_version(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from ledgerwise.plans.disputes import intake_channel
 from ledgerwise.sources.schemas import conform
 from ledgerwise.sources.sinks import commit_table
 from ledgerwise.sources.tables import read_stream
-from ledgerwise.streaming.upserts import read_result, run_until_caught_up, upsert, use_rocksdb_state
+from ledgerwise.streaming.upserts import read_result, run_until_caught_up, stream_root, use_rocksdb_state
 
 LEDGER_TOTALS_COLUMNS = (
     "order_id bigint, invoiced decimal(38,2), paid decimal(38,2), refunded decimal(38,2), "
@@ -62,9 +62,9 @@ def ledger_order_totals_stream(spark: SparkSession, source_dir: str, max_files_p
     """Ledger totals per order, maintained from the instalment event feed."""
     use_rocksdb_state(spark)
     events = read_stream(spark, source_dir, "instalment_events", max_files_per_trigger)
-    target = run_until_caught_up(spark, "ledger_order_totals", source_dir, ledger_totals(events), ["order_id"])
+    path = run_until_caught_up(spark, "ledger_order_totals", source_dir, ledger_totals(events), ["order_id"])
     empty = spark.createDataFrame([], LEDGER_TOTALS_COLUMNS)
-    return _finish_ledger_totals(read_result(spark, target, empty))
+    return _finish_ledger_totals(read_result(spark, path, empty))
 
 
 def first_creates(events: DataFrame) -> DataFrame:
@@ -97,19 +97,16 @@ def dispute_counts(cases: DataFrame) -> DataFrame:
 def dispute_intake_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None):
     """Newly opened dispute cases per Pacific day and channel, maintained from the dispute feed.
 
-    The state store keeps each case's earliest CREATE; each micro-batch upserts
-    the changed cases into a case table (one row per opened case, far smaller
-    than the feed) and commits the day counts recomputed from it.
+    The state store keeps each case's earliest CREATE.  Once the stream has caught up, the day
+    counts follow from its table of cases (one row per opened case, far smaller than the feed).
     """
     use_rocksdb_state(spark)
     events = read_stream(spark, source_dir, "dispute_events", max_files_per_trigger)
-
-    def on_batch(session: SparkSession, root: str, changed: DataFrame) -> None:
-        cases_path = upsert(session, f"{root}/cases", flatten_first(changed), ["case_id"])
-        commit_table(dispute_counts(session.read.parquet(cases_path)), f"{root}/table")
-
-    target = run_until_caught_up(spark, "dispute_intake", source_dir, first_creates(events), ["case_id"], on_batch)
-    return read_result(spark, target, spark.createDataFrame([], DISPUTE_COUNT_COLUMNS))
+    path = run_until_caught_up(spark, "dispute_intake", source_dir, first_creates(events), ["case_id"])
+    if path is None:
+        return spark.createDataFrame([], DISPUTE_COUNT_COLUMNS)
+    counts = dispute_counts(flatten_first(spark.read.parquet(path)))
+    return spark.read.parquet(commit_table(counts, f"{stream_root(spark, 'dispute_intake', source_dir)}/counts"))
 
 
 def declined_card_attempts(events: DataFrame) -> DataFrame:
@@ -139,10 +136,10 @@ def card_decline_stream(spark: SparkSession, source_dir: str, max_files_per_trig
     use_rocksdb_state(spark)
     events = read_stream(spark, source_dir, "account_events", max_files_per_trigger)
     attempts = declined_card_attempts(events).dropDuplicates(["event_id"])
-    target = run_until_caught_up(
+    path = run_until_caught_up(
         spark, "card_declines", source_dir, card_decline_counts(attempts), ["attempt_date", "reason_code"]
     )
-    return conform(read_result(spark, target, spark.createDataFrame([], CARD_DECLINE_COLUMNS)), CARD_DECLINE_COLUMNS)
+    return conform(read_result(spark, path, spark.createDataFrame([], CARD_DECLINE_COLUMNS)), CARD_DECLINE_COLUMNS)
 
 
 LEDGER_ORDER_TOTALS_STREAM_SQL = """

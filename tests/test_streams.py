@@ -9,7 +9,9 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerwise.sources.sinks import commit_table, committed_versions
 from ledgerwise.streaming import feeds
+from ledgerwise.streaming.upserts import merge_changes, stream_root
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -50,3 +52,23 @@ def test_stream_resumes_without_loss_or_double_count(spark, sf001, name, order,
 @pytest.mark.parametrize("name,order,stream,sql", CASES, ids=[c[2].__name__ for c in CASES])
 def test_stream_over_odd_rows_equals_batch(spark, odd_dir, name, order, stream, sql):
     assert_same_rows(stream(spark, odd_dir), odd_dir, sql)
+
+
+def test_small_batch_writes_only_its_changes_and_a_replay_changes_nothing(spark, sf0001):
+    name = "instalment_events"
+    feed_dir = tempfile.mkdtemp(prefix="ledgerwise-feed-")
+    folder = os.path.join(feed_dir, f"{name}.parquet")
+    os.makedirs(folder)
+    table = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
+    pq.write_table(table.slice(3), os.path.join(folder, "part-0.parquet"))
+    feeds.ledger_order_totals_stream(spark, feed_dir)
+    pq.write_table(table.slice(0, 3), os.path.join(folder, "part-1.parquet"))
+    totals = feeds.ledger_order_totals_stream(spark, feed_dir)
+
+    root = stream_root(spark, "ledger_order_totals", feed_dir)
+    latest = spark.read.parquet(next(committed_versions(spark, f"{root}/changes")))
+    assert latest.count() <= 3 < totals.count()
+    before = sorted(map(str, totals.collect()))
+    commit_table(latest, f"{root}/changes")  # as after a failure between the write and its checkpoint
+    merged = spark.read.parquet(merge_changes(spark, root, ["order_id"]))
+    assert sorted(map(str, feeds._finish_ledger_totals(merged).collect())) == before
