@@ -20,11 +20,9 @@ check, so that aggregate reuses the same shuffle.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.operators.expand import expand_copies
 from ledgerwise.sources.schemas import SCHEMAS, conform
 from ledgerwise.sources.sinks import commit_table, read_version, report_target
 from ledgerwise.sources.tables import Tables
@@ -89,28 +87,30 @@ def classify_ledger(ledger: DataFrame, slices: int) -> DataFrame:
     return grouped.withColumn("rule", ledger_rule())
 
 
-def ledger_quarantine(classified: DataFrame) -> DataFrame:
-    """Every quarantined input row with its rule (copies expanded back to rows)."""
-    columns = SCHEMAS["instalment_events"].fieldNames()
-    broken = classified.filter(F.col("rule").isNotNull()).select(*columns, "rule", "copies")
-    repeats = classified.filter(F.col("rule").isNull() & (F.col("copies") > 1)).select(
-        *columns, F.lit("duplicate").alias("rule"), (F.col("copies") - 1).alias("copies")
-    )
-    return expand_copies(broken.unionByName(repeats), "copies", "copy").drop("copy")
+def ledger_parts(classified: DataFrame) -> DataFrame:
+    """Rows of the clean ledger and of the quarantine, told apart by ``part``.
 
+    Quarantined rows carry the ``rule`` they break.  ``copies`` says for how many input rows a row
+    stands: 1 in the clean ledger, where further copies of a row are quarantined as duplicates.
+    """
 
-def ledger_clean(classified: DataFrame) -> DataFrame:
-    columns = SCHEMAS["instalment_events"].fieldNames()
-    return classified.filter(F.col("rule").isNull()).select(*columns, "event_month")
-
+    def entry(part: str, rule: Column, copies: Column) -> Column:
+        return F.struct(F.lit(part).alias("part"), rule.alias("rule"), copies.cast("long").alias("copies"))
 
-def ledger_rule_counts(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """One row per rule plus 'clean' with its row count (0 when none)."""
-    spark = clean.sparkSession
-    rules = spark.createDataFrame([(r,) for r in (*LEDGER_RULES, "clean")], "rule string")
-    counted = quarantine.groupBy("rule").agg(F.count(F.lit(1)).alias("rows")).unionByName(
-        clean.agg(F.count(F.lit(1)).alias("rows")).withColumn("rule", F.lit("clean"))
+    rule, copies = F.col("rule"), F.col("copies")
+    clean = entry("clean", F.lit(None).cast("string"), F.lit(1))
+    parts = (
+        F.when(rule.isNotNull(), F.array(entry("quarantine", rule, copies)))
+        .when(copies == 1, F.array(clean))
+        .otherwise(F.array(clean, entry("quarantine", F.lit("duplicate"), copies - 1)))
     )
+    return classified.select(*SCHEMAS["instalment_events"].fieldNames(), "event_month", F.inline(parts))
+
+
+def ledger_rule_counts(parts: DataFrame) -> DataFrame:
+    """One row per rule plus 'clean' with its number of input rows (0 when none)."""
+    rules = parts.sparkSession.createDataFrame([(r,) for r in (*LEDGER_RULES, "clean")], "rule string")
+    counted = parts.groupBy(F.coalesce("rule", F.lit("clean")).alias("rule")).agg(F.sum("copies").alias("rows"))
     report = F.broadcast(rules).join(counted, "rule", "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
     return conform(report, LEDGER_REPORT_COLUMNS)
 
@@ -118,18 +118,14 @@ def ledger_rule_counts(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
 def ledger_ingest(spark: SparkSession, source_dir: str, slices: int | None = None) -> DataFrame:
     """Load the ledger into clean and quarantine tables; return row counts per rule.
 
+    Both are written in one pass and committed together, as the folders ``part=clean`` and
+    ``part=quarantine`` of a version of ``ledger_load``, each partitioned by region and month.
     Fails before any work when the input lacks a declared column.
     """
     ledger = Tables(spark, source_dir).instalment_events
-    # Both tables come from one classification pass; keep it for the second write.
-    classified = classify_ledger(ledger, slices or default_slices(spark)).persist(StorageLevel.MEMORY_AND_DISK)
-    clean_rows, quarantine_rows = ledger_clean(classified), ledger_quarantine(classified)
-    clean_path = commit_table(clean_rows, report_target(spark, "ledger_clean"), ["data_region", "event_month"])
-    quarantine_path = commit_table(quarantine_rows, report_target(spark, "ledger_quarantine"))
-    classified.unpersist()
-    clean = read_version(spark, clean_path, clean_rows.schema)
-    quarantine = read_version(spark, quarantine_path, quarantine_rows.schema)
-    return ledger_rule_counts(clean, quarantine)
+    parts = ledger_parts(classify_ledger(ledger, slices or default_slices(spark)))
+    path = commit_table(parts, report_target(spark, "ledger_load"), ["part", "data_region", "event_month"])
+    return ledger_rule_counts(read_version(spark, path, parts.schema))
 
 
 def deduplicate_account_events(events: DataFrame, consumers: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.columns import pacific_midnight_epoch
-from ledgerwise.plans import autopay, consent, disputes, loan_balances, receivables
+from ledgerwise.plans import autopay, consent, disputes, loan_balances, loan_master, loan_tracing, orders, receivables
 from ledgerwise.sources.schemas import SCHEMAS
 
 D = Decimal
@@ -215,8 +215,6 @@ def test_consent_status_labels_and_outliers(spark):
 
 
 def test_loan_terms_snapshot_closed_versions_and_not_in(spark):
-    from ledgerwise.plans import loan_master
-
     def version(loan, ref, epoch, status, start=d(2023, 1, 2), rate="0.100000"):
         return dict(loan_id=loan, external_ref=ref, event_epoch_s=epoch, status=status, start_date=start,
                     origination_date=d(2023, 1, 1), term=3, currency="USD", originated_principal=D("100.00"),
@@ -384,8 +382,6 @@ def test_write_off_monthly_filters_and_distinct_orders(spark):
 
 
 def test_refund_split_excludes_reversed_refunds(spark):
-    from ledgerwise.plans import loan_master
-
     master = spark.createDataFrame(
         [(7, "L", d(2023, 11, 1), "GA", D("900.00"))],
         "order_id long, loan_id string, settlement_date date, state string, originated_principal decimal(18,2)",
@@ -432,8 +428,6 @@ def test_subscription_days_are_new_york_times_dated_in_pacific(spark):
 
 
 def test_down_payment_needs_first_instalment_checkout_source_and_same_day(spark):
-    from ledgerwise.plans import orders
-
     cohort = spark.createDataFrame(
         [(1, 1, True, 1, "m", d(2021, 1, 1), D("100.00")), (2, 1, False, 1, "m", d(2021, 1, 1), D("100.00"))],
         "order_id long, consumer_id long, first_payment_up_front boolean, merchant_id long, merchant_name string, "
@@ -464,8 +458,6 @@ def test_down_payment_needs_first_instalment_checkout_source_and_same_day(spark)
 
 
 def test_instalment_history_uses_fixed_central_offsets(spark):
-    from ledgerwise.plans import loan_tracing
-
     epoch = int(dt.datetime(2024, 7, 1, 5, 30, tzinfo=dt.timezone.utc).timestamp())  # 05:30 UTC
     versions = table(spark, "loan_instalment_events", [
         dict(row_id=1, loan_instalment_id=1, loan_id="L", instalment_id=11, sequence=1, status="OWED",
@@ -557,8 +549,6 @@ def test_declined_applications_drop_missing_status_reasons(spark):
 
 
 def test_refund_trace_reduction_needs_an_allocation(spark):
-    from ledgerwise.plans import loan_tracing
-
     allocation = "struct<allocation_id:bigint,loan_instalment_id:bigint,principal:decimal(18,2),interest:decimal(18,2),waived_interest:decimal(18,2),status:string,money_back:boolean>"
     payments = spark.createDataFrame(
         [
@@ -602,8 +592,6 @@ def _pcl_order(oid, day=d(2023, 2, 1)):
 
 
 def test_first_settlement_keeps_unsettled_loans(spark):
-    from ledgerwise.plans import loan_master
-
     loans = table(spark, "loan_events", [
         _loan("A", "1", 1), _loan("A", "1", 2, settled=d(2023, 6, 1)), _loan("A", "1", 3, settled=d(2023, 5, 1)),
         _loan("B", " 2 ", 1),  # never settled
@@ -760,8 +748,6 @@ def test_legacy_payments_match_receipts_and_split_over_instalments(spark):
 
 
 def test_loan_with_a_good_and_a_missing_reference_has_two_balance_rows(spark):
-    from ledgerwise.plans import loan_balances
-
     versions = table(spark, "loan_instalment_events", [
         dict(row_id=1, loan_instalment_id=1, loan_id="L", sequence=1, status="OWED", principal=D("10.00"), interest=D("1.00"),
              event_epoch_s=1_700_000_000, process_date=d(2023, 11, 14), data_region="US")
@@ -799,8 +785,6 @@ def test_current_agency_payments_start_at_launch(spark):
 
 
 def test_loan_milestones_keep_ties_and_split_fields(spark):
-    from ledgerwise.plans import loan_master
-
     def version(loan, epoch, status, close=None, start=d(2023, 1, 2), state=None):
         return dict(loan_id=loan, external_ref="1", event_epoch_s=epoch, status=status, close_date=close,
                     start_date=start, origination_date=d(2023, 1, 1), term=3, currency="USD", state=state,
@@ -824,8 +808,6 @@ def test_loan_milestones_keep_ties_and_split_fields(spark):
 
 
 def test_mixed_refund_days_need_both_sums_and_sort_by_type_then_date(spark):
-    from ledgerwise.plans import loan_tracing
-
     orders = table(spark, "credit_orders", [_pcl_order(1), _pcl_order(2)])
 
     def refund(oid, day, kind, before, after):
@@ -937,8 +919,6 @@ def test_receivable_history_starts_at_first_counted_month(spark):
 
 
 def test_loan_master_matches_text_references_and_takes_closed_status(spark):
-    from ledgerwise.plans import loan_master
-
     orders = table(spark, "credit_orders", [_pcl_order(1), _pcl_order(2)])
 
     def version(loan, ref, epoch, status, close=None, settled=None):
@@ -954,3 +934,55 @@ def test_loan_master_matches_text_references_and_takes_closed_status(spark):
     got = sorted((r.order_id, r.loan_id, r.status, r.close_date, r.settlement_date)
                  for r in loan_master.loan_order_master(orders, loans, run_date="2024-01-01").collect())
     assert got == [(1, "A", "CLOSED", d(2023, 9, 1), d(2023, 9, 2)), (2, None, None, None, None)]
+
+
+def test_order_discount_sums_discount_rows_of_cohort_orders(spark):
+    ledger = table(spark, "instalment_events", [
+        dict(order_id=1, event_type="DISCOUNT", amount_paid=D("2.50")),
+        dict(order_id=1, event_type="DISCOUNT", amount_paid=D("1.25")),
+        dict(order_id=1, event_type="PAYMENT", amount_paid=D("9.00")),
+        dict(order_id=2, event_type="PAYMENT", amount_paid=D("9.00")),  # no discount: no row
+        dict(order_id=3, event_type="DISCOUNT", amount_paid=D("4.00")),  # not in the cohort
+    ])
+    cohort = spark.createDataFrame([(1,), (2,)], "order_id long")
+    assert [tuple(r) for r in orders.order_discount(ledger, cohort).collect()] == [(1, D("3.75"))]
+
+
+def test_refund_ledger_events_keep_repeats_of_us_monthly_loans(spark):
+    ledger = table(spark, "instalment_events", [
+        dict(order_id=o, instalment_id=o * 10 + 1, event_type=kind, event_date=d(2024, 5, 1), refunded_before_payment=D("3.00"))
+        for o, kind in [(1, "REFUNDED"), (1, "REFUNDED"), (1, "PAYMENT"), (2, "REFUNDED"), (3, "REFUNDED")]
+    ])
+    placed = table(spark, "credit_orders", [
+        dict(order_id=1, payment_type="PCL", country_code="US"),
+        dict(order_id=2, payment_type="PBI", country_code="US"),
+        dict(order_id=3, payment_type="PCL", country_code="CA"),
+    ])
+    got = [tuple(r) for r in loan_tracing.refund_ledger_events(ledger, placed).collect()]
+    assert got == [(1, 11, d(2024, 5, 1), "REFUNDED", D("3.00"), None)] * 2
+
+
+def test_recent_refunds_are_monthly_loan_requests_after_the_time(spark):
+    refunds = table(spark, "refunds", [
+        dict(refund_id=1, loan_ref="a", requested_ts=t(2025, 1, 1)),  # not after it
+        dict(refund_id=2, loan_ref="b", requested_ts=t(2025, 1, 2)),
+        dict(refund_id=3, loan_ref=None, requested_ts=t(2025, 1, 3)),  # no monthly loan
+        dict(refund_id=4, loan_ref="d", requested_ts=t(2025, 1, 2)),
+    ])
+    got = [r.refund_id for r in loan_tracing.recent_loan_refunds(refunds).collect()]
+    assert got == [4, 2]
+
+
+def test_loan_interest_paid_is_in_new_york_time_without_repeats(spark):
+    payment = dict(loan_id="L", type="PAYMENT", interest=D("1.10"), payment_ts=t(2024, 7, 1, 3))
+    payments = table(spark, "loan_payments", [payment, payment, payment | dict(type="REFUND", interest=D("5.00"))])
+    got = [tuple(r) for r in loan_master.loan_interest_paid(payments).collect()]
+    assert got == [("L", D("1.10"), t(2024, 6, 30, 23))]
+
+
+def test_crosswalk_keeps_every_version_whose_reference_is_a_number(spark):
+    loans = table(spark, "loan_events", [
+        dict(loan_id="L", external_ref="7 "), dict(loan_id="L", external_ref="7"), dict(loan_id="M", external_ref="none"),
+        dict(loan_id="N"),
+    ])
+    assert [tuple(r) for r in loan_tracing.loan_order_crosswalk(loans).collect()] == [("L", 7), ("L", 7)]
