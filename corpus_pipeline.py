@@ -27,7 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds; those of which nothing is left go."""
-    texts = shared_lines_removed(docs).where("n_removed_lines = 0 or text <> ''")
+    texts = shared_lines_removed(docs).where(F.expr("n_removed_lines = 0") | F.col("text").rlike(r"\S"))
     return texts.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -1,135 +1,128 @@
-"""Removes passages that a document shares with an earlier one, by aligning their lines.
+"""Removes passages that a document shares with an earlier one.
 
-Every line's hash leads to the first document that holds it, so a document meets each
-earlier one that it overlaps with through the line hashes they share, and a line that
-thousands of documents hold costs one link each, not one per pair.  Patience alignment then
-anchors on lines that occur once on both sides, keeps the longest run of anchors in the same
-order, and grows common blocks from them.  Blocks that are long enough go from the later document.
+A passage is a block of neighbouring lines that one earlier document holds as a block too, blank
+lines aside.  Every such block is made of smallest blocks: those that start or end at one of its
+lines and have just enough words.  Their hashes lead to the first document that holds them, so a block
+that thousands of documents hold costs one link each, not one per pair, and it makes no difference
+where in either document it stands.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.storage import saved
 
+#: An odd number and its inverse modulo 2**64: hashes of blocks are polynomials in it.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
-def patience_anchors(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest subsequence of (later, earlier) line positions that rises on both sides.
 
-    Only positions that occur once on either side are anchors, unless there are none.
-    """
-    left, right = Counter(a for a, _ in pairs), Counter(b for _, b in pairs)
-    anchors = sorted(p for p in pairs if left[p[0]] == 1 == right[p[1]]) or sorted({b: (a, b) for a, b in sorted(pairs, reverse=True)}.values())
-    tails, ends, back = [], [], []
-    for i, (_, b) in enumerate(anchors):
-        at = bisect_left(tails, b)
-        back.append(ends[at - 1] if at else -1)
-        tails[at:] = [b, *tails[at + 1 :]]
-        ends[at:] = [i, *ends[at + 1 :]]
-    chain, i = [], ends[-1] if ends else -1
-    while i >= 0:
-        chain.append(anchors[i])
-        i = back[i]
-    return chain[::-1]
-
-
-def aligned_lines(pairs: list[tuple[int, int]]) -> set[int]:
-    """Line positions of the later document that are part of a block common to both.
-
-    Blocks that moved cross the first alignment, so the rest is aligned again until nothing is left.
+def smallest_blocks(hashes: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """(hash, first line, last line, next line) of blocks that no line can leave without going below ``min_words``.
+
+    Lines without words don't count: blocks reach over them, and the next line is the next one with words.
     """
-    found: set[int] = set()
-    while pairs:
-        chain, same = patience_anchors(pairs), set(pairs)
-        for a, b in chain:
-            found.add(a)
-            for step in (1, -1):  # lines around an anchor that repeat elsewhere belong to its block too
-                i, j = a + step, b + step
-                while (i, j) in same and i not in found:
-                    found.add(i)
-                    i, j = i + step, j + step
-        pairs = [p for p in pairs if p[0] not in found]
-    return found
-
-
-def repeated_passages(lines: list[tuple[int, int, int, int]], min_words: int) -> list[int]:
-    """Positions to delete from one document.
-
-    ``lines`` holds (position, words, earlier document's number, position there).  Neighbouring
-    aligned lines make a passage, whichever earlier documents hold them; passages of fewer
-    than ``min_words`` words stay.
+    position = np.flatnonzero(words)
+    n = len(position)
+    so_far = np.concatenate([[0], np.cumsum(words[position], dtype=np.int64)])
+    starts = np.arange(n)[so_far[:-1] + min_words <= so_far[-1]]
+    stops = np.arange(1, n + 1)[so_far[1:] >= min_words]
+    first = np.concatenate([starts, np.searchsorted(so_far, so_far[stops] - min_words, "right") - 1])
+    stop = np.concatenate([np.searchsorted(so_far, so_far[starts] + min_words), stops])
+    first, stop = np.divmod(np.unique(first * (n + 1) + stop), n + 1)
+    powers, inverses = (np.append(np.uint64(1), np.cumprod(np.full(n, x, np.uint64))) for x in (BASE, INVERSE))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes[position].view(np.uint64) * powers[:-1], dtype=np.uint64)])
+    found = ((sums[stop] - sums[first]) * inverses[first]).view(np.int64)
+    return found, position[first], position[stop - 1], np.append(position, len(words))[stop]
+
+
+def lines_left(blocks: list[tuple[int, int, int]]) -> tuple[list[dict[str, int | None]], int]:
+    """Runs of lines that stay without ``blocks`` (first, last, next line), and how many lines go.
+
+    Blank lines between two blocks go with them.  The last run has no ``stop``: it goes to the end.
     """
-    by_document = defaultdict(list)
-    for position, _, document, there in lines:
-        by_document[document].append((position, there))
-    aligned = set().union(*map(aligned_lines, by_document.values()))
-    words = {position: n for position, n, _, _ in lines}
-    doomed, run = [], []
-    for position in [*sorted(aligned), None]:
-        if run and position != run[-1] + 1:
-            if sum(words[p] for p in run) >= min_words:
-                doomed += run
-            run = []
-        run.append(position)
-    return doomed
+    passages: list[list[int]] = []
+    for first, last, following in sorted(blocks):
+        if passages and first <= passages[-1][2]:
+            passages[-1][1:] = max(passages[-1][1], last), max(passages[-1][2], following)
+        else:
+            passages.append([first, last, following])
+    starts, stops = [0, *(last + 1 for _, last, _ in passages)], [*(first for first, _, _ in passages), None]
+    return [{"start": a, "stop": b} for a, b in zip(starts, stops)], sum(last + 1 - first for first, last, _ in passages)
 
 
 def shared_lines_removed(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``docs`` with ``text`` less the passages of ``min_words`` words or more that an earlier one holds.
+    """``docs`` with ``text`` less the passages of ``min_words`` words or more (1 at least) that an earlier one holds.
 
-    Adds ``n_removed_lines`` (long).  Documents are in order of doc_id, null last, then of text;
-    the first to hold a line keeps it.  Lines are equal when they are so but for white space at their
-    ends.  Lines without words are never compared and stay.  Rows that repeat a document with its
-    doc_id count as one and all keep their text.  Null and empty texts come back as they are, and
-    other columns are carried along, but for one that is named ``n_removed_lines``.
+    Adds ``n_removed_lines`` (long), which counts blank lines inside passages too.  Documents are in order
+    of doc_id, null last, then of text; the first to hold a passage keeps it.  Lines are equal when they are
+    so but for white space at their ends.  Blank lines are never compared; those around a passage stay.
+    Rows that repeat a document with its doc_id count as one and all keep their text.  Null and empty texts
+    come back as they are, and other columns are carried along, but for one that is named ``n_removed_lines``.
     """
     carried = docs.drop("n_removed_lines")
     document = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
-    line = F.trim(F.regexp_replace("part", r"^[\s]+|[\s]+$", ""))
-    lines = saved(
-        docs.where("text is not null").select(document.alias("document"), F.posexplode(F.split("text", "\n")).alias("position", "part"))
-        .select("document", "position", line.alias("line")).where("line <> ''")
-        .select("document", "position", F.xxhash64("line").alias("hash"), F.size(F.split("line", r"\s+")).alias("words"))
+    lines = F.transform(F.split("text", "\n"), lambda part: F.trim(F.regexp_replace(part, r"^[\s]+|[\s]+$", "")))
+    measured = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.when(line == "", 0).otherwise(F.size(F.split(line, r"\s+"))).alias("words")))
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("lines")
+            hashes, words = (x.to_numpy(zero_copy_only=False) for x in column.flatten().flatten())
+            ends = np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))
+            found = [smallest_blocks(h, w, min_words) for h, w in zip(np.split(hashes, ends[:-1]), np.split(words, ends[:-1]))] if len(ends) else []
+            if found:
+                owner = batch.column("document").take(pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found])))
+                hashed, *places = (np.concatenate(x) for x in zip(*found))
+                yield pa.RecordBatch.from_arrays([owner, pa.array(hashed), *(pa.array(x.astype(np.int32)) for x in places)], ["document", "hash", "first", "last", "following"])
+
+    kind = f"struct<no_id: boolean, id: {docs.schema['doc_id'].dataType.simpleString()}, content: bigint>"
+    held = saved(
+        docs.where("text is not null").select(document.alias("document"), measured.alias("lines"))
+        .mapInArrow(blocks, f"document {kind}, hash long, first int, last int, following int")
     )
-    first = saved(
-        lines.groupBy("hash").agg(F.min(F.struct("document", "position")).alias("first"), F.max("document").alias("last"))
-        .where("first.document < last").select("hash", "first")
+    keepers = saved(
+        held.groupBy("hash").agg(F.min("document").alias("keeper"), F.max("document").alias("latest"))
+        .where("keeper < latest").select("hash", "keeper")
     )
     shared = (
-        lines.join(first, "hash").where("first.document < document")
-        .groupBy("document")
-        .agg(F.collect_list(F.struct("position", "words", F.xxhash64("first.document").alias("other"), F.col("first.position").alias("there"))).alias("lines"))
+        held.join(keepers, "hash").where("keeper < document")
+        .groupBy("document").agg(F.collect_list(F.struct("first", "last", "following")).alias("blocks"))
     )
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
         for batch in batches:
-            found = [repeated_passages([tuple(x.values()) for x in row.as_py()], min_words) for row in batch.column("lines")]
-            yield pa.RecordBatch.from_arrays([*batch.select(["id", "content"]).columns, pa.array(found, pa.list_(pa.int32()))], ["id", "content", "doomed"])
+            found = [lines_left([tuple(x.values()) for x in row.as_py()]) for row in batch.column("blocks")]
+            columns = [*batch.select(["id", "content"]).columns, pa.array([x for x, _ in found], runs), pa.array([n for _, n in found], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "content", "runs", "removed"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     doomed = saved(
-        shared.select("document.id", "document.content", "lines")
-        .mapInArrow(passages, f"id {kind}, content long, doomed array<int>").where(F.size("doomed") > 0)
+        shared.select("document.id", "document.content", "blocks")
+        .mapInArrow(left, f"id {docs.schema['doc_id'].dataType.simpleString()}, content long, runs array<struct<start: int, stop: int>>, removed long")
     )
     # Whether this side is small depends on the corpus; a merge join costs the same per row at every size.
     marked = carried.alias("docs").join(
         doomed.hint("merge"), F.col("docs.doc_id").eqNullSafe(doomed["id"]) & (F.xxhash64("docs.text") == doomed["content"]), "left"
     )
-    text = F.when(F.col("doomed").isNull(), F.col("docs.text")).otherwise(keep_lines("docs.text", "doomed"))
+    text = F.when(F.col("runs").isNull(), F.col("docs.text")).otherwise(keep_lines("docs.text", "runs"))
     return marked.select(
         *(text.alias("text") if c == "text" else F.col(f"docs.`{c}`") for c in carried.columns),
-        F.coalesce(F.size("doomed"), F.lit(0)).cast("long").alias("n_removed_lines"),
+        F.coalesce("removed", F.lit(0)).cast("long").alias("n_removed_lines"),
     )
 
 
-def keep_lines(text: str, doomed: str) -> Column:
-    """``text`` without the lines at the positions in the array ``doomed``."""
-    parts = F.split(text, "\n")
-    return F.array_join(F.filter(parts, lambda part, i: ~F.array_contains(doomed, i)), "\n")
+def keep_lines(text: str, runs: str) -> Column:
+    """The lines of ``text`` in the array ``runs`` of (start, stop)."""
+
+    def kept(parts: Column) -> Column:
+        return F.flatten(F.transform(runs, lambda run: F.slice(parts, run["start"] + 1, F.coalesce(run["stop"], F.size(parts)) - run["start"])))
+
+    # An array of one array, so that the text is split once and not for every run.
+    return F.array_join(F.flatten(F.transform(F.array(F.split(text, "\n")), kept)), "\n")

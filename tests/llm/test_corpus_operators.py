@@ -23,7 +23,7 @@ from ledgerwise.llm.components import component_labels
 from ledgerwise.llm.embedding_dedup import embedding_groups
 from ledgerwise.llm.html_text import main_text, page_texts
 from ledgerwise.llm.licences import PHRASES, licence_notices
-from ledgerwise.llm.line_dedup import aligned_lines, shared_lines_removed
+from ledgerwise.llm.line_dedup import shared_lines_removed
 from ledgerwise.llm.line_rules import ruled
 from ledgerwise.llm.mixing import mixed
 from ledgerwise.llm.packing import pack, packing_plan
@@ -129,9 +129,23 @@ def test_pieces_rebuild_the_token_ids_and_fill_sequences(docs):
     assert max(end.values()) <= 256
 
 
-def test_alignment_covers_moved_and_repeated_lines():
-    assert aligned_lines([(0, 5), (1, 6), (2, 7), (3, 0)]) == {0, 1, 2, 3}
-    assert aligned_lines([(0, 0), (1, 0), (2, 1)]) == {0, 1, 2}
+def passages_left(spark, *texts: str, min_words: int = 50) -> list[tuple[str, int]]:
+    """Text and removed lines of each of ``texts``, the first of which is the earliest document."""
+    found = shared_lines_removed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), min_words)
+    return [(r["text"], r["n_removed_lines"]) for r in sorted(found.collect())]
+
+
+def test_moved_and_repeated_lines_are_found(spark):
+    assert passages_left(spark, "a\nb\nc\nd\ne\nf\ng\nh", "f\ng\nh\na", min_words=1)[1] == ("", 4)
+    assert passages_left(spark, "a\nb", "a\na\nb", min_words=1)[1] == ("", 3)
+
+
+def test_passages_reach_over_blank_lines(spark):
+    rng = random.Random(8)
+    parts, own = [prose(rng, 30) for _ in range(3)], [prose(rng, 60) for _ in range(3)]
+    spaced, long = "\n\n".join(parts), "\n \n\n".join(prose(rng, 60) for _ in range(2))
+    found = passages_left(spark, f"{own[0]}\n\n{spaced}\n{long}", f"{own[1]}\n\n{spaced}\n\nend", "\n".join([*parts, own[2]]), f"{long}\nend")
+    assert found[1:] == [(f"{own[1]}\n\n\nend", 5), (own[2], 3), ("end", 4)]
 
 
 def test_repeated_passages_go_from_later_documents(spark):
