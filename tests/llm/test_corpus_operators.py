@@ -157,6 +157,30 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert Counter(map(tuple, found)) == want
 
 
+def test_only_blocks_of_one_earlier_document_go(spark):
+    rng = random.Random(9)
+    a, b, c, d = (prose(rng, 20) for _ in range(4))
+    assert passages_left(spark, f"{a}\n{b}", f"{c}\n{d}", f"{a}\n{b}\n{c}\n{d}", f"{d}\n{b}\n{a}")[2:] == [(f"{a}\n{b}\n{c}\n{d}", 0), (f"{d}\n{b}\n{a}", 0)]
+
+
+def test_removed_lines_equal_a_search_of_all_blocks(spark):
+    rng = random.Random(10)
+    texts = ["\n".join(rng.choice(["", "a", "b b", "c c c", "d", "e e"]) for _ in range(rng.randrange(1, 30))) for _ in range(40)]
+    worded = [[(i, line) for i, line in enumerate(t.split("\n")) if line] for t in texts]
+    want = []
+    for n, lines in enumerate(worded):
+        earlier = {tuple(x for _, x in w[i:j]) for w in worded[:n] for i in range(len(w)) for j in range(i + 1, len(w) + 1)}
+        gone = set()
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                block = tuple(x for _, x in lines[i:j])
+                if sum(len(x.split()) for x in block) >= 7 and block in earlier:
+                    gone |= set(range(i, j))
+        places = {lines[k][0] for k in gone} | {p for k in gone if k + 1 in gone for p in range(lines[k][0], lines[k + 1][0])}
+        want.append(("\n".join(x for i, x in enumerate(texts[n].split("\n")) if i not in places), len(places)))
+    assert passages_left(spark, *texts, min_words=7) == want
+
+
 def test_embedding_links_equal_all_cosines(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 16))
