@@ -10,13 +10,14 @@ their places.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.storage import saved
 
-#: Fillings looked at around one largest piece; the best one found so far stands after that.
+#: Choices tried to improve on best fit around one largest piece; the best filling found so far stands after that.
 FILLINGS = 2000
 #: Parts in which pieces of one length are numbered, so that no task gets a common length whole.
 SLICES = 1024
@@ -25,35 +26,33 @@ SLICES = 1024
 def best_filling(room: int, lengths: list[int], counts: dict[int, int], fillings: int = FILLINGS) -> list[int]:
     """Lengths (with repeats) that fill ``room`` with the least waste, as large ones as possible.
 
-    Branch and bound over ``lengths`` (ascending).  The first branch takes the largest piece that
-    fits each time, which is the best-fit solution and first incumbent.  A branch ends when the
-    room that even its smallest piece can't use makes it no better than the incumbent.  Fillings
-    are tried from large to small pieces, so one that swaps a piece for several smaller ones
-    of the same sum, which the larger piece dominates, never replaces it.
+    Branch and bound over ``lengths`` (ascending), with as many pieces of each as fit.  The first descent
+    is the best-fit solution and first incumbent, and always complete.  After it, up to ``fillings``
+    choices are tried: one piece less of the last length, and smaller ones instead.  Fillings come
+    from large to small pieces, so one that swaps a piece for several smaller ones of the same sum,
+    which the larger piece dominates, never replaces it.
     """
     best, waste, left = [], room, fillings
-    if not lengths:
-        return best
-
-    def search(room: int, top: int, chosen: list[int]) -> None:
-        nonlocal best, waste, left
+    chosen: list[tuple[int, int]] = []  # place in lengths, pieces
+    top, incumbent = len(lengths), False
+    while True:
+        while (at := min(bisect_right(lengths, room), top)) and (left or not incumbent):
+            top = at - 1
+            if n := min(counts[lengths[top]], room // lengths[top]):
+                chosen.append((top, n))
+                room -= n * lengths[top]
+                left -= incumbent
         if room < waste:
             best, waste = chosen[:], room
-        at = min(bisect_right(lengths, room), top)
-        while at and waste and left:
-            length = lengths[at - 1]
-            available = counts[length] - chosen.count(length)
-            # Only the smallest length is left: what it can't fill is lost.
-            hopeless = at == 1 and room - length * min(available, room // length) >= waste
-            if available > 0 and not hopeless:
-                left -= 1
-                chosen.append(length)
-                search(room - length, at, chosen)
-                chosen.pop()
-            at -= 1
-
-    search(room, len(lengths), [])
-    return best
+        incumbent = True
+        if chosen and not chosen[-1][0]:  # fewer of the smallest length only lose room
+            room += chosen.pop()[1] * lengths[0]
+        if not (chosen and waste and left):
+            return [lengths[at] for at, n in best for _ in range(n)]
+        top, n = chosen.pop()
+        room += lengths[top]
+        if n > 1:
+            chosen.append((top, n - 1))
 
 
 def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -68,7 +67,7 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
         counts[largest] -= 1
         filling = [largest, *best_filling(capacity - largest, lengths, counts)]
         counts[largest] += 1
-        times = min(counts[x] // filling.count(x) for x in set(filling))
+        times = min(counts[x] // n for x, n in Counter(filling).items())
         offset = 0
         for length in filling:
             runs.append((length, used[length], times, sequence, offset))
@@ -80,6 +79,17 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return runs
 
 
+def joined_runs(runs: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int, int, int]]:
+    """``runs`` with a last field ``copies``: runs of one length that lie side by side in the same sequences are one."""
+    joined: list[tuple[int, int, int, int, int, int]] = []
+    for length, first, count, sequence, offset in runs:
+        if joined and (joined[-1][0], *joined[-1][2:4]) == (length, count, sequence):
+            joined[-1] = (*joined[-1][:5], joined[-1][5] + 1)
+        else:
+            joined.append((length, first, count, sequence, offset, 1))
+    return joined
+
+
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset`` (long): its place in sequences of ``capacity``.
 
@@ -101,7 +111,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     if any(x is None or not 0 < x <= capacity for x in counts):
         raise ValueError(f"piece lengths must be 1 to {capacity}")
     runs = pieces.sparkSession.createDataFrame(
-        packing_plan(counts, capacity), "_run_length long, _first long, _count long, _sequence long, _offset long"
+        joined_runs(packing_plan(counts, capacity)), "_run_length long, _first long, _count long, _sequence long, _offset long, _copies long"
     )
     within = Window.partitionBy("_length", "_slice").orderBy("_hash")
     placed = (
@@ -109,8 +119,11 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         .join(bases, ["_length", "_slice"])
         .withColumn("_index", F.col("_base") + F.col("_rank"))
     )
-    run = (F.col("_length") == F.col("_run_length")) & (F.col("_index") >= F.col("_first")) & (F.col("_index") < F.col("_first") + F.col("_count"))
+    run = (F.col("_length") == F.col("_run_length")) & (F.col("_index") >= F.col("_first")) & (F.col("_index") < F.col("_first") + F.col("_count") * F.col("_copies"))
+    place = F.col("_index") - F.col("_first")
     # The runs are bounded by the number of lengths, not by the pieces.
     return placed.join(F.broadcast(runs), run).select(
-        *kept, (F.col("_sequence") + F.col("_index") - F.col("_first")).alias("sequence_id"), F.col("_offset").alias("offset")
+        *kept,
+        (F.col("_sequence") + place % F.col("_count")).alias("sequence_id"),
+        (F.col("_offset") + F.floor(place / F.col("_count")) * F.col("_run_length")).alias("offset"),
     )

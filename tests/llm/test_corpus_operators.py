@@ -110,6 +110,16 @@ def test_packing_reaches_the_lower_bound_and_keeps_counts():
     assert max(s + n for _, _, n, s, _ in runs) == math.ceil(sum(k * n for k, n in counts.items()) / 100)
 
 
+def test_many_tiny_pieces_fill_sequences(spark):
+    pieces = spark.range(10_000).select("id", F.lit(1).alias("length")).union(spark.range(30).select("id", F.lit(4000)))
+    end = Counter()
+    for r in sorted(pack(pieces, capacity=4096).collect(), key=lambda r: (r["sequence_id"], r["offset"])):
+        assert end[r["sequence_id"]] == r["offset"]
+        end[r["sequence_id"]] += r["length"]
+    # 30 sequences take 96 tiny pieces each, and the other 7,120 fill two more.
+    assert sorted(end.values()) == [3024] + [4096] * 31
+
+
 def test_pieces_rebuild_the_token_ids_and_fill_sequences(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     want = Counter(
