@@ -4,7 +4,7 @@ A page is read as a row of words and tags.  Words score above zero and tags belo
 finds the best contiguous part.  What a word scores depends on its container (section, menu,
 footer and the like, told apart by class) and is learnt from pages whose own markup labels the
 article: where words are mostly not the article's, they count against a part and are left
-out of its text.
+out of its text.  Boxes within an article, such as adverts, are left out too but don't count against it.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ SHAPING, OPEN = 0.05, 1.0
 
 
 class _Element:
-    __slots__ = ("tag", "key", "other", "article")
+    __slots__ = ("tag", "key", "other", "article", "around")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         names = [w for found in _NAMES.findall(attributes) for w in re.split(r"[\s_-]+", "".join(found).lower()) if w] if attributes else []
@@ -51,6 +51,8 @@ class _Element:
         self.tag, self.key = tag, " ".join([tag, *names[:3]])
         self.other = own or (parent is not None and parent.other)
         self.article = inside or tag in _ARTICLE or "main" in names
+        #: What surrounds the outermost box around this element that isn't the article.
+        self.around = parent.around if parent is not None and parent.other else parent
 
 
 def page_tokens(page: str) -> Iterator[tuple[str | None, _Element, float, bool]]:
@@ -71,11 +73,11 @@ def page_tokens(page: str) -> Iterator[tuple[str | None, _Element, float, bool]]
                 yield None, stack[-1], SHAPING, True
             elif not match[2]:
                 stack.append(_Element(tag, match[4], stack[-1]))
-                yield None, stack[-1], OPEN, True
+                yield None, stack[-1], SHAPING if tag == "td" else OPEN, True
             else:
                 at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
                 if at:
-                    yield None, stack[at], OPEN, True
+                    yield None, stack[at], SHAPING if tag == "td" else OPEN, True
                     del stack[at:]
 
 
@@ -115,9 +117,13 @@ def main_text(page: str | None, weights: Mapping[str, float]) -> str:
     In containers that have no weight, words score 1, or -1 where their names say that they aren't the article.
     """
     tokens = list(page_tokens(page or ""))
+    marked = any(element.article for _, element, _, _ in tokens)
+    holders = {element for text, element, _, _ in tokens if text and not element.other and not text.isspace()}
     best = total = 0.0
     start = first = last = 0
     for i, (text, element, cost, _) in enumerate(tokens):
+        if element.other and _within_article(element.around, marked, holders):
+            continue
         total += (len(text.split()) * _weight(element, weights) if text else 0.0) - cost
         if total <= 0:
             total, start = 0.0, i + 1
@@ -134,6 +140,11 @@ def main_text(page: str | None, weights: Mapping[str, float]) -> str:
     return "\n".join(line for block in blocks if (line := " ".join(html.unescape(block).split())))
 
 
+def _within_article(around: _Element, marked: bool, holders: set[_Element]) -> bool:
+    """Whether a box in ``around`` may stand within the article; without markup, any section or a body that holds text may be it."""
+    return around.article if marked else around.tag not in ("html", "body") or around in holders
+
+
 def _weight(element: _Element, weights: Mapping[str, float]) -> float:
     return -1.0 if element.other else weights.get(element.key, 1.0)
 

@@ -255,6 +255,15 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert main_text(page, {}) == "Title é\nFirst paragraph with a link and more words.\nSecond & last one."
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=text>{}</div>", "{}"])
+def test_boxes_and_tables_do_not_cut_an_article(around):
+    lead, body, advert = "lead " * 30, "body " * 60, "buy " * 90
+    cells = "".join(f"<tr><td>{i}</td><td>{i * i}</td></tr>" for i in range(40))
+    box = f"<div class=ad><div><p>{advert}</p></div></div>"
+    page = f"<body><nav>one two three</nav>{around.format(f'<h1>Title</h1><p>{lead}</p>{box}<p>{body}</p><table>{cells}</table>')}<footer>Copyright</footer></body>"
+    assert main_text(page, {}).split() == ["Title", *lead.split(), *body.split(), *(str(x) for i in range(40) for x in (i, i * i))]
+
+
 def test_pages_without_words_give_empty_texts(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<p></p>"), (4, "u", "plain words")], "page_id long, url string, html string")
     assert {r["page_id"]: r["text"] for r in page_texts(pages).collect()} == {1: "", 2: "", 3: "", 4: "plain words"}
