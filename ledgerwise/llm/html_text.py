@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.storage import saved
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe|head|title|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe|title|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|([^<]+|<)",
     re.S | re.I,
 )
@@ -37,18 +37,23 @@ _OTHER_NAMES = frozenset(
     "pagination popup promo related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE = frozenset(("article", "main"))
+#: Class words of these tell about the page or its kind, not about what they hold.
+_WHOLE = _ARTICLE | {"html", "body"}
 #: Costs of a tag that shapes text and of one that opens or closes a container.
 SHAPING, OPEN = 0.05, 1.0
+#: Starts the keys of containers on pages without article markup.
+UNMARKED = "unmarked "
 
 
 class _Element:
-    __slots__ = ("tag", "key", "other", "article", "around")
+    __slots__ = ("tag", "key", "other", "article", "around", "named")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         names = [w for found in _NAMES.findall(attributes) for w in re.split(r"[\s_-]+", "".join(found).lower()) if w] if attributes else []
         inside = parent is not None and parent.article
-        own = tag in _OTHER or (tag == "header" and not inside) or (tag in _CONTAINERS and not _OTHER_NAMES.isdisjoint(names))
+        own = tag in _OTHER or (tag == "header" and not inside) or (tag in _CONTAINERS - _WHOLE and not _OTHER_NAMES.isdisjoint(names))
         self.tag, self.key = tag, " ".join([tag, *names[:3]])
+        self.named = bool(names) and tag not in _WHOLE
         self.other = own or (parent is not None and parent.other)
         self.article = inside or tag in _ARTICLE or "main" in names
         #: What surrounds the outermost box around this element that isn't the article.
@@ -58,7 +63,7 @@ class _Element:
 def page_tokens(page: str) -> Iterator[tuple[str | None, _Element, float, bool]]:
     """(text or None for a tag, its element, cost of the tag, whether a block ends there), in page order.
 
-    Scripts, styles, forms' fields, the head and comments in the markup are left out.  Tags
+    Scripts, styles, forms' fields, the title and comments in the markup are left out.  Tags
     that are never closed end with the element around them.
     """
     stack = [_Element("html", "", None)]
@@ -81,15 +86,55 @@ def page_tokens(page: str) -> Iterator[tuple[str | None, _Element, float, bool]]
                     del stack[at:]
 
 
+def word_scores(tokens: list[tuple], weights: Mapping[str, float]) -> dict[_Element, float | None]:
+    """What a word scores in each element of a page; None in boxes within an article, whose tags cost nothing either.
+
+    Weights of pages without article markup are apart from the others', and only for containers with a
+    name: a plain one says nothing about its words there, nor within a marked article.
+    """
+    marked = any(element.article for _, element, _, _ in tokens)
+    holders = {element for text, element, _, _ in tokens if text and not element.other and not text.isspace()}
+
+    def score(element: _Element) -> float | None:
+        if element.other:
+            return None if _within_article(element.around, marked, holders) else -1.0
+        if not element.named and (element.article or not marked):
+            return 1.0
+        return weights.get(element.key if marked else UNMARKED + element.key, 1.0)
+
+    return {element: score(element) for element in {element for _, element, _, _ in tokens}}
+
+
+def best_part(tokens: list[tuple], scores: Mapping[_Element, float | None]) -> tuple[int, int]:
+    """Where the contiguous part with the highest score starts and stops."""
+    best = total = 0.0
+    start = first = last = 0
+    for i, (text, element, cost, _) in enumerate(tokens):
+        if (score := scores[element]) is None:
+            continue
+        total += (len(text.split()) * score if text else 0.0) - cost
+        if total <= 0:
+            total, start = 0.0, i + 1
+        elif total > best:
+            best, first, last = total, start, i + 1
+    return first, last
+
+
 def labelled_words(page: str | None) -> dict[str, tuple[int, int]]:
-    """Per container: words of the article and other words, on pages that mark their article up as such."""
+    """Per container: words of the article and other words.
+
+    On pages that don't mark their article up as such, it is the best part by names and tags alone.
+    """
     tokens = list(page_tokens(page or ""))
     found: dict[str, tuple[int, int]] = {}
-    if any(element.article for _, element, _, _ in tokens):
-        for text, element, _, _ in tokens:
-            if text and (n := len(text.split())):
-                inside, outside = found.get(element.key, (0, 0))
-                found[element.key] = (inside + n, outside) if element.article and not element.other else (inside, outside + n)
+    marked = any(element.article for _, element, _, _ in tokens)
+    first, last = (0, len(tokens)) if marked else best_part(tokens, word_scores(tokens, {}))
+    for i, (text, element, _, _) in enumerate(tokens):
+        if text and (n := len(text.split())):
+            key = element.key if marked else UNMARKED + element.key
+            inside, outside = found.get(key, (0, 0))
+            own = first <= i < last and not element.other and (element.article or not marked)
+            found[key] = (inside + n, outside) if own else (inside, outside + n)
     return found
 
 
@@ -117,27 +162,19 @@ def main_text(page: str | None, weights: Mapping[str, float]) -> str:
     In containers that have no weight, words score 1, or -1 where their names say that they aren't the article.
     """
     tokens = list(page_tokens(page or ""))
-    marked = any(element.article for _, element, _, _ in tokens)
-    holders = {element for text, element, _, _ in tokens if text and not element.other and not text.isspace()}
-    best = total = 0.0
-    start = first = last = 0
-    for i, (text, element, cost, _) in enumerate(tokens):
-        if element.other and _within_article(element.around, marked, holders):
-            continue
-        total += (len(text.split()) * _weight(element, weights) if text else 0.0) - cost
-        if total <= 0:
-            total, start = 0.0, i + 1
-        elif total > best:
-            best, first, last = total, start, i + 1
+    scores = word_scores(tokens, weights)
+    first, last = best_part(tokens, scores)
     blocks, current = [], []
     for text, element, _, block in tokens[first:last]:
-        if text is not None and _weight(element, weights) > 0:
+        if text is not None and (scores[element] or 0) > 0:
             current.append(text)
         elif block:
             blocks.append("".join(current))
             current = []
     blocks.append("".join(current))
-    return "\n".join(line for block in blocks if (line := " ".join(html.unescape(block).split())))
+    found = "\n".join(line for block in blocks if (line := " ".join(html.unescape(block).split())))
+    # Other pages' containers must not cost a page its whole text.
+    return found or (main_text(page, {}) if weights else "")
 
 
 def _within_article(around: _Element, marked: bool, holders: set[_Element]) -> bool:
@@ -145,10 +182,6 @@ def _within_article(around: _Element, marked: bool, holders: set[_Element]) -> b
     return around.article if marked else around.tag not in ("html", "body") or around in holders
 
 
-def _weight(element: _Element, weights: Mapping[str, float]) -> float:
-    return -1.0 if element.other else weights.get(element.key, 1.0)
-
-
 def page_texts(pages: DataFrame, labelled_pages: int = 2000) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 

@@ -264,6 +264,17 @@ def test_boxes_and_tables_do_not_cut_an_article(around):
     assert main_text(page, {}).split() == ["Title", *lead.split(), *body.split(), *(str(x) for i in range(40) for x in (i, i * i))]
 
 
+def test_no_page_loses_all_its_text(spark):
+    text = "plain words of the article " * 5
+    marked = f"<body>{'outside ' * 30}<div>{'more outside ' * 30}</div><article><p>{text}</p></article></body>"
+    tries = [
+        f'<body class="no-sidebar"><p>{text}</p></body>', f'<body><article class="post comments-open"><p>{text}</p></article></body>',
+        f"<body><p>{text}</p></body>", f"<body><div><p>{text}</p></div></body>", f"<html><head><meta charset=utf-8><title>T</title><body><p>{text}</p></body></html>",
+    ]
+    pages = spark.createDataFrame([(i, "u", page) for i, page in enumerate([*tries, *[marked] * 20])], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in page_texts(pages).collect()} == dict.fromkeys(range(25), text.strip())
+
+
 def test_pages_without_words_give_empty_texts(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<p></p>"), (4, "u", "plain words")], "page_id long, url string, html string")
     assert {r["page_id"]: r["text"] for r in page_texts(pages).collect()} == {1: "", 2: "", 3: "", 4: "plain words"}
