@@ -220,6 +220,21 @@ def test_changed_licence_notice_keeps_its_label(spark):
     assert {r["doc_id"]: r["labels"] for r in rows} == {1: "mit", 2: ""}
 
 
+def test_related_licences_are_told_apart(spark):
+    tries = {
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd",
+        "licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License": "cc-by-nc",
+        "licensed under a Creative Commons Attribution (BY) 4.0 International License": "cc-by",
+        "Licensed under the GNU General Public License, version 2": "gpl,gpl-2.0",
+        "Licensed under the GNU General Public License (GPL) version 3": "gpl,gpl-3.0",
+        "Licensed under the GNU Lesser General Public License, version 3": "gpl,lgpl-3.0",
+        "Licensed under the Apache License, Version 1.1": "apache-1.1",
+        "Licensed under the Apache License, Version 2.0. Docs are licensed under CC BY-SA 4.0": "apache-2.0,cc-by,cc-by-sa",
+    }
+    rows = licence_notices(spark.createDataFrame(list(enumerate(tries)), "doc_id long, text string")).collect()
+    assert [r["labels"] for r in sorted(rows)] == list(tries.values())
+
+
 def test_text_measures_equal_a_plain_count(docs):
     found = {r["doc_id"]: tuple(r)[1:6] for r in ruled(docs).collect()}
     for r in docs.where("doc_id is not null").collect():
