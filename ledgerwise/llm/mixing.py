@@ -89,7 +89,8 @@ def mixed(
     ``budget`` is the size of the mixture in tokens, by default that of ``docs``, and ``epochs`` how often
     a document may come at most.  A node weighs its tokens to the power ``flatten``, which lifts
     small languages and sources, unless ``weights`` names it: ``{"lang": {"en": 3.0}}`` (above 0, relative
-    to its siblings').  Leaves stay within their budgets, by less than a document where one fits.
+    to its siblings').  Documents are taken whole: the one that crosses a leaf's budget is taken if that
+    brings the leaf closer to it, so a leaf is off by half of that document (with its repeated rows) at most.
 
     Null languages and sources form nodes of their own.  Rows without tokens can't fill a budget and are
     left out.  Repeated rows are taken or left together.  Other columns are carried along, but for
@@ -122,8 +123,9 @@ def mixed(
     last_range = saved(last_range)
     running = F.sum("tokens").over(Window.partitionBy(*levels).orderBy("order"))
     within = (
-        ordered.join(last_range, [*levels, "range"]).withColumn("after", running + F.col("before"))
-        .where("after <= rest").groupBy(*levels).agg(F.max("order").alias("within"))
+        ordered.join(last_range, [*levels, "range"]).groupBy(*levels, "order", "before", "rest").agg(F.sum("tokens").alias("tokens"))
+        .withColumn("after", running + F.col("before"))
+        .where("after - tokens / 2 < rest").groupBy(*levels).agg(F.max("order").alias("within"))
     )
     ends = saved(
         plan.join(last_range, levels, "left").join(within, levels, "left")

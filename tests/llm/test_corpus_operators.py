@@ -263,6 +263,12 @@ def test_shortages_go_to_siblings_and_budgets_hold(spark):
     assert sums == {("en", "b"): 4000, ("en", "a"): 26_000, ("de", "c"): 10_000}
 
 
+def test_leaves_of_long_documents_come_close_to_their_budget(spark):
+    rows = spark.createDataFrame([(i, f"{i:04}" * 1000, "en", "a", 0) for i in range(10)], DOCS)
+    sums = [mixed(rows, domain=F.lit("web"), budget=n).agg(F.sum("tokens")).first()[0] for n in (4600, 4400, 10_600)]
+    assert sums == [5000, 4000, 11_000]
+
+
 def test_main_text_leaves_out_what_is_not_the_article():
     page = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><div class="cookie-notice">We use cookies, accept all</div>
     <ul class="menu"><li>one<li>two</ul><div id="content"><h2>Title &eacute;</h2><p>First   paragraph with <a href="x">a link</a> and more words.<p>Second &amp; last
