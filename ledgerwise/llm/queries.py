@@ -5,14 +5,20 @@ Every function takes a session and the folder that holds ``<table>.parquet``.
 
 from __future__ import annotations
 
+import os
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwise.llm.byte_bpe import decoded, encoded
 from ledgerwise.llm.embedding_dedup import embedding_groups
+from ledgerwise.llm.filter_audit import filter_interactions
 from ledgerwise.llm.html_text import page_texts
 from ledgerwise.llm.licences import licence_notices
 from ledgerwise.llm.line_dedup import shared_lines_removed
 from ledgerwise.llm.line_rules import ruled
+from ledgerwise.llm.manifest import digest_of, folded, manifest, path_digest, proofs
 from ledgerwise.llm.mixing import mixed
 from ledgerwise.llm.packing import pack
 from ledgerwise.llm.quality import Network, fit_quality_model, quality_scores
@@ -99,5 +105,34 @@ def document_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixed(table(spark, source_dir, "documents"), epochs=4).select("doc_id", "domain", "lang", "source", "tokens", "epoch")
 
 
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Proof of every document against the corpus digest, tried on a copy in which a third of the texts is lower-cased.
+
+    The copy stands in for a corpus that was changed after its digest was published.
+    """
+    docs = table(spark, source_dir, "documents")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, digest_of("doc_id", "source", "lang", "n_chars", lower))
+    found = proofs(manifest(docs.withColumn("changed", changed), carried=["changed"]))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", path_digest("path").alias("proof_sha256"), folded(F.coalesce("changed", "leaf"), "path").alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five quality filters remove per language, for every order of them."""
+    return filter_interactions(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def document_token_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text that they give back."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = decoded(encoded(table(spark, source_dir, "documents"), ranks), ranks)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256"),
+    )
+
+
 def _judged(scores: DataFrame, held_out: Column, least: float) -> DataFrame:
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
