@@ -27,9 +27,9 @@ _SPLIT = regex.compile(
 #: Every chunk between spaces is split on its own: a match never reaches over a space that a character follows.
 _CHUNKS = re.compile(r" (?=\S)")
 #: Chunks whose ids a Python worker remembers at most.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 #: Bytes of text, or ids, that are worked on together.
-AT_ONCE = 1 << 25
+AT_ONCE = 1 << 23
 #: Bits per word of the queue's bitmap.
 WORD = 256
 NO_RANK = np.iinfo(np.int32).max
