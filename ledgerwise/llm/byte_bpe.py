@@ -29,7 +29,7 @@ _CHUNKS = re.compile(r" (?=\S)")
 #: Chunks whose ids a Python worker remembers at most.
 REMEMBERED = 500_000
 #: Bytes of text, or ids, that are worked on together.
-AT_ONCE = 1 << 23
+AT_ONCE = 1 << 22
 #: Bits per word of the queue's bitmap.
 WORD = 256
 NO_RANK = np.iinfo(np.int32).max
@@ -154,12 +154,21 @@ class ByteBpe:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         # The first chunk has no space before it; a line feed marks it, which no other chunk starts with.
-        new = {chunk for text in texts for chunk in _CHUNKS.split("\n" + text)} - self.known.keys()
-        matches = {chunk: _SPLIT.findall(chunk[1:] if chunk[0] == "\n" else " " + chunk) for chunk in new}
-        pieces = list({match for found in matches.values() for match in found})
+        chunks = [_CHUNKS.split("\n" + text) for text in texts]
+        new = set().union(*chunks) - self.known.keys()
+        # A piece of text per chunk is the rule; only chunks with more are kept as lists.
+        single, several = {}, {}
+        for chunk in new:
+            found = _SPLIT.findall(chunk[1:] if chunk[0] == "\n" else " " + chunk)
+            if len(found) == 1:
+                single[chunk] = found[0]
+            else:
+                several[chunk] = found
+        pieces = [*{*single.values()}.union(*several.values())]
         ids = dict(zip(pieces, self.merged([piece.encode() for piece in pieces]))) if pieces else {}
-        self.known.update((chunk, b"".join([ids[match] for match in found])) for chunk, found in matches.items())
-        return [b"".join(map(self.known.__getitem__, _CHUNKS.split("\n" + text))) for text in texts]
+        self.known.update((chunk, ids[piece]) for chunk, piece in single.items())
+        self.known.update((chunk, b"".join([ids[piece] for piece in found])) for chunk, found in several.items())
+        return [b"".join(map(self.known.__getitem__, own)) for own in chunks]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
