@@ -17,10 +17,14 @@ from ledgerwise.plans import (
     collections,
     compliance,
     consent,
+    credit_file,
     declines,
+    delinquency,
     disputes,
+    identity,
     ingest,
     interest,
+    interest_audit,
     loan_balances,
     loan_master,
     loan_tracing,
@@ -56,6 +60,14 @@ JOBS: dict[str, Job] = {
     "accrued_interest_by_order": interest.accrued_interest_by_order_job,
     "accrued_interest_by_state": interest.accrued_interest_by_state_job,
     "month_end_close": month_end.month_end_close,
+    # audits, delinquency and credit reporting
+    "collections_payment_reconciliation": collections.collections_payment_reconciliation_job,
+    "applicant_identity_groups": identity.applicant_identity_groups_job,
+    "interest_charge_audit": interest_audit.interest_charge_audit_job,
+    "servicemember_interest_refunds": interest_audit.servicemember_interest_refunds_job,
+    "delinquency_roll_rates": delinquency.delinquency_roll_rates_job,
+    "credit_bureau_file": credit_file.credit_bureau_file_job,
+    "vintage_loss_curves": losses.vintage_loss_curves_job,
     # autopay and account state
     "autopay_toggles": autopay.autopay_toggles_job,
     "autopay_at_checkout": autopay.autopay_at_checkout_job,

@@ -8,7 +8,7 @@ the two NULL rules from a one-row summary of the right side (a scalar subquery).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,6 +36,29 @@ def exclude_not_in(left: DataFrame, left_key: str, right: DataFrame, right_key:
     return survivors.filter((summary >= 0) & (F.col(left_key).isNotNull() | (summary == 0)))
 
 
+def join_routed(
+    left: DataFrame, right: DataFrame, route: Column, keys: dict[str, tuple[str, str]], spread: str
+) -> DataFrame:
+    """Left join in which each row's ``route`` names the key pair it is matched on.
+
+    ``keys`` maps a route to its (left column, right column).  A row with another
+    or no route, or a NULL key, matches nothing and comes back with NULLs.  Keys
+    of all routes share one shuffle: the right side is read once and has a row per
+    route.  Rows that can't match are spread by the column ``spread`` (unique, not
+    NULL) instead of meeting in the partition of NULL.  Column names of the two
+    sides must differ.
+    """
+    chosen = None
+    for name, (own, _) in keys.items():
+        key = F.concat(F.lit(f"{name}:"), F.col(own).cast("string"))
+        chosen = F.when(route == name, key) if chosen is None else chosen.when(route == name, key)
+    wanted = left.withColumn("_key", F.coalesce(chosen, F.concat(F.lit(":"), F.col(spread).cast("string"))))
+    offered = F.array_compact(
+        F.array(*[F.concat(F.lit(f"{name}:"), F.col(other).cast("string")) for name, (_, other) in keys.items()])
+    )
+    return wanted.join(right.withColumn("_key", F.explode(offered)), "_key", "left").drop("_key")
+
+
 def mark_not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str, out: str) -> DataFrame:
     """``left`` with boolean ``out`` = ``left_key NOT IN right.right_key`` (SQL rules, NULL as false).
 

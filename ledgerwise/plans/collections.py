@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.columns import as_date, remap_values
+from ledgerwise.operators.joins import join_routed
 from ledgerwise.sources.schemas import conform
 from ledgerwise.sources.tables import Tables
 
@@ -36,6 +37,9 @@ REFERRAL_COLUMNS = (
 )
 
 ALLOCATION_COLUMNS = "payment_id bigint, instalment_id bigint, currency string, amount_paid decimal(28,2)"
+RECONCILIATION_COLUMNS = (
+    "feed_id bigint, payment_id bigint, channel string, feed_amt decimal(18,2), ledger_amt decimal(28,2), outcome string"
+)
 COLLECTION_PAYMENT_COLUMNS = (
     "payment_id bigint, consumer_id bigint, payment_date date, currency string, channel string, "
     "instalment_id bigint, amount_paid decimal(28,2)"
@@ -44,16 +48,17 @@ COLLECTION_PAYMENT_COLUMNS = (
 
 def payment_allocation(
     ledger: DataFrame,
-    part_region: str = "US",
+    part_region: str | None = "US",
     since: str | dt.date | None = None,
     by_currency: bool = False,
 ) -> DataFrame:
-    """Amount of each payment applied to each instalment (NULL instalment is its own group)."""
-    rows = ledger.filter(
-        (F.col("part_region") == part_region)
-        & F.col("event_type").isin("PAYMENT", "LATE_FEE_PAYMENT")
-        & F.col("payment_id").isNotNull()
-    )
+    """Amount of each payment applied to each instalment (NULL instalment is its own group).
+
+    ``part_region`` None takes the ledgers of all regions.
+    """
+    rows = ledger.filter(F.col("event_type").isin("PAYMENT", "LATE_FEE_PAYMENT") & F.col("payment_id").isNotNull())
+    if part_region is not None:
+        rows = rows.filter(F.col("part_region") == part_region)
     if since is not None:
         rows = rows.filter(F.col("event_date") >= as_date(since))
     keys = ["payment_id", "instalment_id", "amount_paid", "late_fee_id"] + (["currency"] if by_currency else [])
@@ -88,6 +93,57 @@ def current_collection_payments(
     return conform(rows, COLLECTION_PAYMENT_COLUMNS).distinct()
 
 
+def collections_payment_reconciliation(
+    records: DataFrame, payments: DataFrame, ledger: DataFrame, feed_start: str | dt.date = AGENCY_FEED_LAUNCH["USD"]
+) -> DataFrame:
+    """Payments of the current collections feed against the lender's own payments and ledger.
+
+    Agencies report their receipt number, direct payments carry the payment id.
+    Agency payments since ``feed_start`` that the feed lacks are listed too.
+    """
+    feed = (
+        records.filter(F.col("record_type") == "PAYMENT")
+        .dropDuplicates(["record_id"])
+        .select(
+            F.col("record_id").alias("feed_id"),
+            F.when(F.col("source") == "COLLECTIONS_SERVICE", "AG").when(F.col("source").isNotNull(), "AP").alias("channel"),
+            F.col("amount").alias("feed_amt"),
+            "currency",
+            "receipt_id",
+            F.col("payment_id").alias("feed_payment_id"),
+        )
+    )
+    own = payments.select("payment_id", "external_id", "status")
+    keys = {"AG": ("receipt_id", "external_id"), "AP": ("feed_payment_id", "payment_id")}
+    matches = join_routed(feed, own, F.col("channel"), keys, spread="feed_id").withColumn("missing", F.lit(False))
+    expected = payments.filter(
+        (F.col("source") == "COLLECTIONS_SERVICE")
+        & (F.col("status") == "Successful")
+        & (F.col("completed_date") >= as_date(feed_start))
+    )
+    missing = expected.join(matches.select("payment_id").distinct(), "payment_id", "left_anti").select(
+        "payment_id", "currency", "status", F.lit(True).alias("missing")
+    )
+    both = matches.unionByName(missing, allowMissingColumns=True)
+    totals = (
+        payment_allocation(ledger, part_region=None, by_currency=True)
+        .groupBy(F.col("payment_id").alias("paid_id"), F.col("currency").alias("paid_currency"))
+        .agg(F.sum("amount_paid").alias("ledger_amt"))
+    )
+    compared = both.join(
+        totals, (F.col("payment_id") == F.col("paid_id")) & (F.col("currency") == F.col("paid_currency")), "left"
+    )
+    outcome = (
+        F.when(F.col("missing"), "MISSING FROM FEED")
+        .when(F.col("payment_id").isNull(), "NO PAYMENT")
+        .when(~F.col("status").eqNullSafe("Successful"), "NOT SUCCESSFUL")
+        .when(F.col("ledger_amt").isNull(), "NOT ALLOCATED")
+        .when(F.col("feed_amt") == F.col("ledger_amt"), "MATCHED")
+        .otherwise("AMOUNT DIFFERS")
+    )
+    return conform(compared.withColumn("outcome", outcome), RECONCILIATION_COLUMNS)
+
+
 def _launched(launches: dict[str, str], day: Column) -> Column:
     ok = F.lit(False)
     for currency, launch in launches.items():
@@ -248,6 +304,11 @@ def collections_recovery_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return collections_recovery(referrals, t.payments, t.instalment_events)
 
 
+def collections_payment_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return collections_payment_reconciliation(t.collection_records, t.payments, t.instalment_events)
+
+
 def legacy_referrals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return legacy_referrals(t.collection_records, t.instalment_events, t.credit_orders)
@@ -286,6 +347,32 @@ GROUP BY payment_id, instalment_id{cur}
 
 PAYMENT_ALLOCATION_SQL = _allocation_sql(False)
 
+COLLECTIONS_PAYMENT_RECONCILIATION_SQL = """
+WITH feed AS (
+  SELECT DISTINCT record_id, amount, currency, receipt_id, payment_id,
+         CASE WHEN source = 'COLLECTIONS_SERVICE' THEN 'AG' WHEN source IS NOT NULL THEN 'AP' END AS channel
+  FROM collection_records WHERE record_type = 'PAYMENT'),
+paired AS (
+  SELECT f.record_id, f.channel, f.amount, f.currency, p.payment_id, p.status
+  FROM feed f LEFT JOIN payments p
+    ON (f.channel = 'AG' AND f.receipt_id = p.external_id) OR (f.channel = 'AP' AND f.payment_id = p.payment_id)),
+ledger AS (
+  SELECT payment_id, currency, CAST(sum(amount_paid) AS DECIMAL(28,2)) AS amt
+  FROM (SELECT DISTINCT payment_id, instalment_id, amount_paid, late_fee_id, currency FROM instalment_events
+        WHERE event_type IN ('PAYMENT', 'LATE_FEE_PAYMENT') AND payment_id IS NOT NULL)
+  GROUP BY payment_id, currency)
+SELECT x.record_id AS feed_id, x.payment_id, x.channel, x.amount AS feed_amt, l.amt AS ledger_amt,
+       CASE WHEN x.payment_id IS NULL THEN 'NO PAYMENT' WHEN x.status IS DISTINCT FROM 'Successful' THEN 'NOT SUCCESSFUL'
+            WHEN l.amt IS NULL THEN 'NOT ALLOCATED' WHEN x.amount IS DISTINCT FROM l.amt THEN 'AMOUNT DIFFERS'
+            ELSE 'MATCHED' END AS outcome
+FROM paired x LEFT JOIN ledger l ON x.payment_id = l.payment_id AND x.currency = l.currency
+UNION ALL
+SELECT NULL, p.payment_id, NULL, NULL, l.amt, 'MISSING FROM FEED'
+FROM payments p LEFT JOIN ledger l ON p.payment_id = l.payment_id AND p.currency = l.currency
+WHERE p.source = 'COLLECTIONS_SERVICE' AND p.status = 'Successful' AND p.completed_date >= DATE '2023-10-17'
+  AND NOT EXISTS (SELECT 1 FROM paired x WHERE x.payment_id = p.payment_id)
+"""
+
 CURRENT_COLLECTION_PAYMENTS_SQL = f"""
 SELECT DISTINCT p.payment_id, p.consumer_id, p.completed_date AS payment_date, p.currency, 'AG' AS channel,
        a.instalment_id, a.amount_paid

@@ -1,23 +1,29 @@
-"""Write-offs: monthly losses on BNPL orders.
+"""Write-offs: monthly losses, and losses of each vintage of orders over time.
 
-The ledger is the largest table.  Both reports filter it to write-off rows
+The ledger is the largest table.  All reports filter it to write-off rows
 first (the filter reaches the Parquet scan), aggregate with map-side partial
 aggregation, and only then touch the order table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.columns import as_date
-from ledgerwise.functions.products import BNPL, is_product
+from ledgerwise.functions.products import BNPL, is_product, product_of
 from ledgerwise.operators.calendar import calendar_days, calendar_months
+from ledgerwise.sources.schemas import conform
 from ledgerwise.sources.sinks import store_report
 from ledgerwise.sources.tables import Tables
 
 WRITE_OFF_START = "2022-01-01"
 WRITE_OFF_END = "2024-07-31"
+VINTAGES_UNTIL = "2025-06-01"
+VINTAGE_COLUMNS = (
+    "vintage date, product string, currency string, month_on_book int, orders bigint, originated_amt decimal(38,2), "
+    "written_off_amt decimal(38,2), loss_rate double"
+)
 
 
 def write_off_monthly(
@@ -79,6 +85,48 @@ def write_off_orders_approx(ledger: DataFrame, lg_config_k: int = 12) -> DataFra
     )
 
 
+def vintage_loss_curves(orders: DataFrame, ledger: DataFrame, last_month: str = VINTAGES_UNTIL) -> DataFrame:
+    """Cumulative write-offs of each monthly vintage of approved orders, per product and currency.
+
+    Every vintage has a row for each month on book from 0 to ``last_month`` (its first day), also where nothing was lost.
+    """
+    end = F.last_day(F.lit(as_date(last_month)))
+    keys = ["vintage", "product", "currency"]
+    placed = orders.filter((F.col("status") == "Approved") & (F.col("order_date") <= end)).select(
+        "order_id", F.trunc("order_date", "month").alias("vintage"), product_of().alias("product"), "currency", "order_amt"
+    )
+    groups = placed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("order_amt"), F.lit(0)).alias("originated_amt")
+    )
+    losses = (
+        ledger.filter((F.col("event_type") == "Write Off") & (F.col("event_date") <= end))
+        .groupBy("order_id", F.trunc("event_date", "month").alias("lost_in"))
+        .agg(F.sum("amount_written_off").alias("lost"))
+        .join(placed, "order_id")
+        # A loss dated before the vintage counts from its first month on.
+        .withColumn("month_on_book", F.greatest(F.months_between("lost_in", "vintage").cast("int"), F.lit(0)))
+        .groupBy(*keys, "month_on_book")
+        .agg(F.sum("lost").alias("lost"))
+    )
+    # A row per vintage, product, currency and month: the calendar bounds them.
+    age = F.months_between(F.trunc(end, "month"), "vintage").cast("int")
+    rows = groups.withColumn("month_on_book", F.explode(F.sequence(F.lit(0), age))).alias("g")
+    same = [F.col(f"g.{k}").eqNullSafe(F.col(f"l.{k}")) for k in [*keys, "month_on_book"]]
+    so_far = Window.partitionBy(*keys).orderBy("month_on_book").rowsBetween(Window.unboundedPreceding, 0)
+    curves = (
+        rows.join(losses.alias("l"), same, "left")
+        .select("g.*", "lost")
+        .withColumn("written_off_amt", F.coalesce(F.sum("lost").over(so_far), F.lit(0)))
+    )
+    rate = F.col("written_off_amt").cast("double") / F.nullif(F.col("originated_amt").cast("double"), F.lit(0.0))
+    return conform(curves.withColumn("loss_rate", rate), VINTAGE_COLUMNS)
+
+
+def vintage_loss_curves_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return vintage_loss_curves(t.credit_orders, t.instalment_events)
+
+
 def write_off_monthly_job(
     spark: SparkSession, source_dir: str, start: str = WRITE_OFF_START, end: str = WRITE_OFF_END
 ) -> DataFrame:
@@ -108,6 +156,28 @@ GROUP BY 1
 ORDER BY 1
 """
 
+VINTAGE_LOSS_CURVES_SQL = """
+WITH placed AS (
+  SELECT order_id, CAST(date_trunc('month', order_date) AS DATE) AS vintage, currency, order_amt,
+         CASE WHEN payment_type = 'PCL' THEN 'PCL' WHEN source IN ('ANYWHERE_CARD', 'ANYWHERE_CARD_ONLINE') THEN 'ANYWHERE_CARD'
+              WHEN payment_type IS NOT NULL AND source IS NOT NULL THEN 'BNPL' END AS product
+  FROM credit_orders WHERE status = 'Approved' AND order_date <= DATE '2025-06-30'),
+vintages AS (
+  SELECT vintage, product, currency, count(*) AS orders, coalesce(sum(order_amt), 0) AS originated,
+         unnest(generate_series(0, date_diff('month', vintage, DATE '2025-06-01'))) AS age
+  FROM placed GROUP BY vintage, product, currency),
+lost AS (
+  SELECT p.vintage, p.product, p.currency, e.event_date, e.amount_written_off AS amt
+  FROM instalment_events e JOIN placed p ON e.order_id = p.order_id WHERE e.event_type = 'Write Off')
+SELECT v.vintage, v.product, v.currency, CAST(v.age AS INTEGER) AS month_on_book, v.orders,
+       CAST(v.originated AS DECIMAL(38,2)) AS originated_amt, CAST(coalesce(sum(l.amt), 0) AS DECIMAL(38,2)) AS written_off_amt,
+       CAST(coalesce(sum(l.amt), 0) AS DOUBLE) / nullif(CAST(v.originated AS DOUBLE), 0) AS loss_rate
+FROM vintages v LEFT JOIN lost l
+  ON l.vintage = v.vintage AND l.product IS NOT DISTINCT FROM v.product AND l.currency IS NOT DISTINCT FROM v.currency
+  AND l.event_date < v.vintage + to_months(CAST(v.age + 1 AS INTEGER))
+GROUP BY v.vintage, v.product, v.currency, v.age, v.orders, v.originated
+"""
+
 # Exact counterpart of the approximate report, for checking its error.
 WRITE_OFF_ORDERS_EXACT_SQL = """
 SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, part_region,

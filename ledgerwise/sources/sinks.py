@@ -93,6 +93,19 @@ def store_report(spark: SparkSession, df: DataFrame, table: str, partition_by: l
     return read_version(spark, path, df.schema)
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Write an intermediate result once to the shared checkpoint folder and read it from there.
+
+    Steps that repeat until nothing changes use it: each starts from stored rows, so a lost
+    executor never repeats earlier steps.  The folder's owner decides how long the tables stay.
+    """
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{output_root(spark)}/staged"
+    path = f"{root.rstrip('/')}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def kept(df: DataFrame) -> Iterator[DataFrame]:
     """Keep an intermediate result for the reports of one run, and release it after them."""
