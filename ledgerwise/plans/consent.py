@@ -87,41 +87,31 @@ def _card_consent(
     plus_label: str,
     instore_label: str,
     cutover: str,
-    by_consumer: bool = False,
 ) -> DataFrame:
     """First event per candidate and card kind on a local day after the cutover.
 
-    The day is that of the card's country.  With ``by_consumer`` this holds for US and CA
-    cards only, and others follow the consumer's country, which must lie elsewhere.
+    The day is Pacific for US and CA cards; for others it is the consumer's own, who must live elsewhere.
     """
-    events = _after_cutover_events(account_events, event_type, cutover)
-    day_country = F.col("country_code")
-    if by_consumer:
-        homes = candidates.select("consumer_uuid", F.col("country_code").alias("home"))
-        events = events.join(homes, "consumer_uuid")
-        abroad = F.when(~F.col("home").isin("US", "CA"), F.col("home"))
-        day_country = F.when(F.col("country_code").isin("US", "CA"), F.col("country_code")).otherwise(abroad)
-    earliest = (
-        events.filter(F.to_date(utc_to_country_time(F.col("event_ts"), day_country)) > as_date(cutover)).select(
-            "consumer_uuid",
-            F.when(F.col("card_type") == "ANYWHERE", F.lit(plus_label))
-            .otherwise(F.lit(instore_label))
-            .alias("consent_source"),
-            "event_ts",
-        )
-        .groupBy("consumer_uuid", "consent_source")
+    card, home = F.col("card_country"), F.col("country_code")
+    day_country = F.when(card.isin("US", "CA"), card).when(~home.isin("US", "CA"), home)
+    rows = (
+        _after_cutover_events(account_events, event_type, cutover)
+        .select("consumer_uuid", "card_type", "event_ts", F.col("country_code").alias("card_country"))
+        .join(candidates.select("consumer_id", "consumer_uuid", "country_code"), "consumer_uuid")
+        .filter(F.to_date(utc_to_country_time(F.col("event_ts"), day_country)) > as_date(cutover))
+        .withColumn("consent_source", F.when(F.col("card_type") == "ANYWHERE", plus_label).otherwise(instore_label))
+        .groupBy("consumer_id", "consumer_uuid", "country_code", "consent_source")
         .agg(F.min("event_ts").alias("event_ts"))
     )
-    rows = candidates.select("consumer_id", "consumer_uuid", "country_code").join(earliest, "consumer_uuid")
     return conform(
-        rows.withColumn("consent_ts", utc_to_country_time(F.col("event_ts"), F.col("country_code"))),
+        rows.withColumn("consent_ts", utc_to_country_time(F.col("event_ts"), home)),
         CONSENT_COLUMNS,
     )
 
 
 def consent_card_added(account_events: DataFrame, new: DataFrame, cutover: str = CUTOVER) -> DataFrame:
     """First card added to a wallet after the cutover, per new consumer and card kind."""
-    return _card_consent(account_events, new, "ADD_TO_WALLET", "PLUS_CARD_ADDED", "INSTORE_CARD_ADDED", cutover, True)
+    return _card_consent(account_events, new, "ADD_TO_WALLET", "PLUS_CARD_ADDED", "INSTORE_CARD_ADDED", cutover)
 
 
 def consent_card_created(
@@ -320,7 +310,9 @@ WHERE m.first_order_date IS NULL OR m.first_order_date > DATE '2024-07-31'
 """
 
 
-def _card_consent_sql(event_type: str, plus: str, instore: str, extra: str = "", zone: str = "e.country_code") -> str:
+def _card_consent_sql(event_type: str, plus: str, instore: str, extra: str = "") -> str:
+    zone = """(CASE WHEN e.country_code IN ('US', 'CA') THEN e.country_code
+                 WHEN n.country_code IN ('AU', 'NZ', 'GB') THEN n.country_code END)"""
     return f"""
 WITH n AS ({_NEW_CONSUMERS_SQL})
 SELECT n.consumer_id, n.consumer_uuid,
@@ -333,11 +325,7 @@ GROUP BY n.consumer_id, n.consumer_uuid, n.country_code, 3
 """
 
 
-CONSENT_CARD_ADDED_SQL = _card_consent_sql(
-    "ADD_TO_WALLET", "PLUS_CARD_ADDED", "INSTORE_CARD_ADDED",
-    zone="""(CASE WHEN e.country_code IN ('US', 'CA') THEN e.country_code
-                 WHEN n.country_code IN ('AU', 'NZ', 'GB') THEN n.country_code END)""",
-)
+CONSENT_CARD_ADDED_SQL = _card_consent_sql("ADD_TO_WALLET", "PLUS_CARD_ADDED", "INSTORE_CARD_ADDED")
 
 CONSENT_CARD_CREATED_SQL = _card_consent_sql(
     "CREATE_CARD",

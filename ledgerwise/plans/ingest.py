@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.sources.schemas import SCHEMAS, conform
-from ledgerwise.sources.sinks import commit_table, read_version, report_target
+from ledgerwise.sources.sinks import commit_table, publish_parts, read_version, report_target
 from ledgerwise.sources.tables import Tables
 
 # Ledger event types and the amount column each must carry.
@@ -116,16 +116,18 @@ def ledger_rule_counts(parts: DataFrame) -> DataFrame:
 
 
 def ledger_ingest(spark: SparkSession, source_dir: str, slices: int | None = None) -> DataFrame:
-    """Load the ledger into clean and quarantine tables; return row counts per rule.
+    """Load the ledger into the tables ``ledger_clean`` and ``ledger_quarantine``; return row counts per rule.
 
-    Both are written in one pass and committed together, as the folders ``part=clean`` and
-    ``part=quarantine`` of a version of ``ledger_load``, each partitioned by region and month.
-    Fails before any work when the input lacks a declared column.
+    Both are written in one pass, partitioned by region and month, and then published as new versions,
+    the clean rows last.  Fails before any work when the input lacks a declared column.
     """
     ledger = Tables(spark, source_dir).instalment_events
     parts = ledger_parts(classify_ledger(ledger, slices or default_slices(spark)))
-    path = commit_table(parts, report_target(spark, "ledger_load"), ["part", "data_region", "event_month"])
-    return ledger_rule_counts(read_version(spark, path, parts.schema))
+    written = commit_table(parts, report_target(spark, "ledger_load"), ["part", "data_region", "event_month"])
+    targets = {part: report_target(spark, f"ledger_{part}") for part in ("quarantine", "clean")}
+    tables = publish_parts(spark, written, "part", targets)
+    quarantined, clean = (read_version(spark, path, parts.drop("part").schema) for path in tables.values())
+    return ledger_rule_counts(quarantined.unionByName(clean))
 
 
 def deduplicate_account_events(events: DataFrame, consumers: DataFrame) -> DataFrame:

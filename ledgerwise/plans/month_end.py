@@ -31,8 +31,8 @@ from ledgerwise.sources.sinks import commit_table, kept, read_version, report_ta
 from ledgerwise.sources.tables import Tables
 
 DEFAULT_MONTH = "2024-06-01"
-# The close covers all loans, of every state and size, since the lender's first one.
-PORTFOLIO_START = "2020-01-01"
+# The close covers all loans, of every state and size, however old.
+PORTFOLIO_START = "1000-01-01"
 SUMMARY_COLUMNS = "month_end date, report string, metric string, value decimal(38,6)"
 
 

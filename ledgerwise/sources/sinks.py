@@ -29,14 +29,17 @@ from ledgerwise.session import output_root
 VERSION_PREFIX = "version-"
 
 
-def new_version_path(target: str) -> str:
-    stamp = f"{time.time_ns():020d}"
+def new_version_path(spark: SparkSession, target: str) -> str:
+    """A version later than the committed ones, also where this machine's clock is behind."""
+    newest = current_version(spark, target)
+    last = int(newest.rsplit(VERSION_PREFIX, 1)[1].split("-")[0]) if newest else 0
+    stamp = f"{max(time.time_ns(), last + 1):020d}"
     return f"{target.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def commit_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new committed version of the table at ``target``."""
-    path = new_version_path(target)
+    path = new_version_path(df.sparkSession, target)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -44,6 +47,25 @@ def commit_table(df: DataFrame, target: str, partition_by: list[str] | None = No
     return path
 
 
+def publish_parts(spark: SparkSession, written: str, column: str, targets: dict[str, str]) -> dict[str, str]:
+    """Make each part of a version just ``written`` by ``column`` the new version of a table of its own.
+
+    Returns the version's path per value of ``column``, in the order of ``targets``; a part without rows becomes an
+    empty version.  The folders are moved, not written again.
+    """
+    published = {}
+    for value, target in targets.items():
+        path = new_version_path(spark, target)
+        jvm, fs, version = _hadoop_fs(spark, path)
+        part = jvm.org.apache.hadoop.fs.Path(f"{written}/{column}={value}")
+        fs.mkdirs(version.getParent())
+        if not (fs.rename(part, version) if fs.exists(part) else fs.mkdirs(version)):
+            raise OSError(f"could not move {part} to {path}")
+        fs.create(jvm.org.apache.hadoop.fs.Path(version, "_SUCCESS")).close()
+        published[value] = path
+    return published
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -58,8 +58,8 @@ def check_schema(name: str, declared: StructType, actual: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-# Paths whose files passed the schema check, keyed by their modification stamp.
-_CHECKED: dict[tuple[str, str], tuple[int, int]] = {}
+# Files that passed the schema check, with the modification stamp their path had then.
+_CHECKED: dict[tuple[str, str], tuple[tuple[int, int] | None, frozenset[str]]] = {}
 
 
 def _stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
@@ -80,24 +80,28 @@ def _stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
         return None
 
 
-def check_files(spark: SparkSession, name: str, path: str) -> None:
+def check_files(spark: SparkSession, name: str, path: str, files: frozenset[str]) -> None:
     """Reject the table at ``path`` if any of its files lacks or retypes a declared column.
 
     Spark infers a folder's schema from one file and fills what others lack with
-    nulls, so each file's footer is read; only footers, many at a time.
+    nulls, so each file's footer is read once: only footers, many at a time, and
+    after the first run only those of files that are new.
     """
-    table = spark.read.parquet(path)
-    check_schema(name, SCHEMAS[name], table.schema)
-    files = table.inputFiles()
-    if len(files) < 2:
-        return
+    stamp = _stamp(spark, path)
+    known_stamp, known = _CHECKED.get((path, name), (None, frozenset()))
+    if stamp is None or (len(files) == 1 and stamp != known_stamp):
+        known = frozenset()  # a single file may have been replaced
+    if not files:
+        spark.read.parquet(path)  # says what is wrong with the path
 
     def check_file(file: str) -> None:
-        columns = spark.read.option("basePath", path).parquet(file).schema
+        alone = file.endswith(path.rsplit("/", 1)[-1])  # the table is one file, not a folder
+        columns = (spark.read if alone else spark.read.option("basePath", path)).parquet(file).schema
         check_schema(f"{name} ({file})", SCHEMAS[name], columns)
 
     with ThreadPoolExecutor(max_workers=FOOTERS_AT_ONCE) as pool:
-        list(pool.map(check_file, files))  # raises what a check has raised
+        list(pool.map(check_file, files - known))  # raises what a check has raised
+    _CHECKED[(path, name)] = stamp, files
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = True) -> DataFrame:
@@ -109,9 +113,8 @@ def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = Tr
     discovery, so filters on those columns prune whole folders.
 
     The first read of a path checks the schema of all its files and rejects the
-    run if a declared column is missing or retyped in any.  The check is remembered for the
-    path until its modification stamp changes, so scheduled runs in one session
-    do not repeat it for unchanged files.
+    run if a declared column is missing or retyped in any.  Files that passed are
+    remembered, so later runs in one session check only new ones, also those in sub-folders.
     """
     declared = SCHEMAS[name]
     qualified = catalog_table(source_dir, name)
@@ -121,12 +124,10 @@ def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = Tr
             check_schema(name, declared, table.schema)
         return table.select(*declared.fieldNames())
     path = table_path(source_dir, name)
+    table = spark.read.schema(declared).parquet(path)
     if check:
-        stamp = _stamp(spark, path)
-        if stamp is None or _CHECKED.get((path, name)) != stamp:
-            check_files(spark, name, path)
-            _CHECKED[(path, name)] = stamp
-    return spark.read.schema(declared).parquet(path)
+        check_files(spark, name, path, frozenset(table.inputFiles()))
+    return table
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

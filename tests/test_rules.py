@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerwise.functions.columns import pacific_midnight_epoch
 from ledgerwise.plans import autopay, consent, disputes, loan_balances, loan_master, loan_tracing, orders, receivables
 from ledgerwise.sources.schemas import SCHEMAS
+from ledgerwise.sources.sinks import read_committed
 
 D = Decimal
 t = dt.datetime
@@ -148,6 +149,29 @@ def test_earliest_consent_treats_missing_time_as_latest(spark):
     }
 
 
+def test_cards_count_from_the_day_after_the_cutover_in_their_zone(spark):
+    new = spark.createDataFrame(
+        [(i, f"u{i}", home, first) for i, home, first in [
+            (1, "US", d(2024, 9, 1)), (2, "AU", d(2024, 9, 1)), (3, "US", d(2024, 9, 1)), (4, "US", d(2024, 9, 1)), (5, "US", None), (6, "GB", d(2024, 9, 1)),
+        ]],
+        "consumer_id long, consumer_uuid string, country_code string, first_card_date date",
+    )
+    created = dict(event_type="CREATE_CARD", card_type="ANYWHERE", event_ts=t(2024, 9, 1))
+    events = table(spark, "account_events", [
+        created | dict(consumer_uuid="u1", country_code="AU"),  # an Australian card of a US consumer is left out
+        created | dict(consumer_uuid="u2", country_code="AU", event_ts=t(2024, 7, 31, 14)),  # 1 August in Sydney
+        created | dict(consumer_uuid="u2", country_code="US", event_ts=t(2024, 7, 31, 13), card_type="INSTORE"),  # 31 July in Los Angeles
+        created | dict(consumer_uuid="u3", country_code="CA", event_ts=t(2024, 8, 1, 7), card_type=None),  # midnight in Los Angeles
+        created | dict(consumer_uuid="u4", country_code="US"),  # has added a card
+        created | dict(consumer_uuid="u5", country_code="US"),  # never ordered by card
+        created | dict(consumer_uuid="u6", country_code=None),
+    ])
+    added = spark.createDataFrame([(4, "u4", "PLUS_CARD_ADDED", t(2024, 9, 1)), (3, "u3", "PLUS_CARD_ADDED", None)], consent.CONSENT_COLUMNS)
+    assert sorted(map(tuple, consent.consent_card_created(events, new, added).collect())) == [
+        (2, "u2", "PLUS_CARD_CREATED", t(2024, 8, 1)), (3, "u3", "INSTORE_CARD_CREATED", t(2024, 8, 1)), (6, "u6", "PLUS_CARD_CREATED", t(2024, 9, 1, 1)),
+    ]
+
+
 def test_autopay_at_cutoff_excludes_orders_later_on_the_end_day(spark):
     orders = table(spark, "credit_orders", [
         dict(order_id=o, status="Approved", order_date=ts.date(), order_ts=ts, autopay_disabled=False, consumer_id=1,
@@ -271,11 +295,16 @@ def test_ledger_ingest_rules_first_match_and_duplicates(spark):
     previous = spark.conf.get("ledgerwise.output.dir")
     spark.conf.set("ledgerwise.output.dir", os.path.join(folder, "out"))
     try:
-        got = {r.rule: r.rows for r in ingest.ledger_ingest(spark, folder, slices=2).collect()}
+        for _ in range(2):  # a rerun replaces both tables
+            got = {r.rule: r.rows for r in ingest.ledger_ingest(spark, folder, slices=2).collect()}
+        clean = read_committed(spark, os.path.join(folder, "out", "ledger_clean"))
+        quarantined = read_committed(spark, os.path.join(folder, "out", "ledger_quarantine"))
     finally:
         spark.conf.set("ledgerwise.output.dir", previous)
     assert got == {"unknown_type": 2, "missing_amount": 4, "missing_currency": 1, "duplicate": 2, "clean": 2}
     assert sum(got.values()) == len(rows)
+    assert sorted((r.event_type, r.copies) for r in clean.collect()) == [("INVOICED", 1), ("REFUNDED", 1)]
+    assert {r.rule for r in quarantined.collect()} == {"unknown_type", "missing_amount", "missing_currency", "duplicate"}
 
 
 def test_restatement_from_a_late_row(spark):

@@ -26,6 +26,21 @@ def test_one_file_without_a_declared_column_is_named(spark, sf0001):
         read_table(spark, os.path.dirname(folder), "payments")
 
 
+def test_a_bad_file_that_arrives_in_a_sub_folder_is_noticed(spark, sf0001):
+    folder = os.path.join(tempfile.mkdtemp(prefix="ledgerwise-parts-"), "payments.parquet")
+    payments = pq.read_table(os.path.join(sf0001, "payments.parquet"))
+    os.makedirs(os.path.join(folder, "part_region=US"))
+    os.makedirs(os.path.join(folder, "part_region=AU"))
+    own = payments.drop_columns(["part_region"])
+    pq.write_table(own, os.path.join(folder, "part_region=US", "part-0.parquet"))
+    pq.write_table(own, os.path.join(folder, "part_region=AU", "part-0.parquet"))
+    read = read_table(spark, os.path.dirname(folder), "payments")
+    assert read.where("part_region = 'AU'").count() == payments.num_rows
+    pq.write_table(own.drop_columns(["source"]), os.path.join(folder, "part_region=US", "part-1.parquet"))
+    with pytest.raises(SchemaMismatch, match="part-1.*missing column source"):
+        read_table(spark, os.path.dirname(folder), "payments")
+
+
 @pytest.fixture
 def own_tables(sf001):
     folder = tempfile.mkdtemp(prefix="ledgerwise-own-")
