@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from ledgerwise.llm.storage import saved
 
+#: A quote opens a value only after an equals sign, and only if the closing one ends an attribute; all else stops at the next ``>``.
+_ATTRIBUTES = r"((?:=\s*(?:\"[^\"]*\"|'[^']*')(?=[\s/>])|[^>])*+)"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe|title|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|([^<]+|<)",
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe|title|select|button)\b" + _ATTRIBUTES + r">.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)" + _ATTRIBUTES + r">|([^<]+|<)",
     re.S | re.I,
 )
+_TAG_START = re.compile(r"<[/!?a-z]", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -33,8 +36,12 @@ _CONTAINERS = frozenset("article aside body center details dialog div footer for
 #: Elements and class words that name what isn't the article.
 _OTHER = frozenset("nav aside footer form menu dialog".split())
 _OTHER_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice "
-    "pagination popup promo related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs footer masthead menu nav navbar navigation notice "
+    "pagination popup promo related share sharing sidebar social sponsor sponsored toolbar widget".split()
+)
+#: Class words of what readers or the site add, however much of it there is.
+_ADDED_NAMES = frozenset(
+    "comment comments cookie cookies discussion disqus newsletter reactions replies reply respond responses subscribe".split()
 )
 _ARTICLE = frozenset(("article", "main"))
 #: Class words of these tell about the page or its kind, not about what they hold.
@@ -46,44 +53,70 @@ UNMARKED = "unmarked "
 
 
 class _Element:
-    __slots__ = ("tag", "key", "other", "article", "around", "named")
+    __slots__ = ("parent", "tag", "key", "excluded", "doubtful", "marks", "article", "scope", "named", "words", "other", "around")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         names = [w for found in _NAMES.findall(attributes) for w in re.split(r"[\s_-]+", "".join(found).lower()) if w] if attributes else []
-        inside = parent is not None and parent.article
-        own = tag in _OTHER or (tag == "header" and not inside) or (tag in _CONTAINERS - _WHOLE and not _OTHER_NAMES.isdisjoint(names))
-        self.tag, self.key = tag, " ".join([tag, *names[:3]])
+        inside, box = parent is not None and parent.article, tag in _CONTAINERS - _WHOLE
+        self.parent, self.tag, self.key = parent, tag, " ".join([tag, *names[:3]])
         self.named = bool(names) and tag not in _WHOLE
-        self.other = own or (parent is not None and parent.other)
-        self.article = inside or tag in _ARTICLE or "main" in names
+        self.excluded = tag in _OTHER or (tag == "header" and not inside) or (box and not _ADDED_NAMES.isdisjoint(names))
+        #: Its name says that it isn't the article, but a name can mislead.
+        self.doubtful = box and not self.excluded and not _OTHER_NAMES.isdisjoint(names)
+        self.marks = tag in _ARTICLE or "main" in names
+        self.article = inside or self.marks
+        #: The marked article around this element.
+        self.scope = parent and (parent if parent.marks else parent.scope)
+        self.words = 0
+
+
+def _settle(elements: list[_Element], lenient: bool) -> None:
+    """Decide which elements hold something else than the article (``other``).
+
+    A doubtful box that has most words of the marked article around it is the article, and so are all if ``lenient``.
+    """
+    for element in reversed(elements):
+        if element.parent is not None and not element.excluded:
+            element.parent.words += element.words
+    for element in elements:
+        parent, scope = element.parent, element.scope
+        doubtful = element.doubtful and not lenient and not (scope is not None and 2 * element.words > scope.words)
+        element.other = element.excluded or doubtful or (parent is not None and parent.other)
         #: What surrounds the outermost box around this element that isn't the article.
-        self.around = parent.around if parent is not None and parent.other else parent
+        element.around = parent.around if parent is not None and parent.other else parent
 
 
-def page_tokens(page: str) -> Iterator[tuple[str | None, _Element, float, bool]]:
+def page_tokens(page: str, lenient: bool = False) -> list[tuple[str | None, _Element, float, bool]]:
     """(text or None for a tag, its element, cost of the tag, whether a block ends there), in page order.
 
     Scripts, styles, forms' fields, the title and comments in the markup are left out.  Tags
-    that are never closed end with the element around them.
+    that are never closed end with the element around them.  ``lenient`` lets no class word alone tell what isn't the article.
     """
-    stack = [_Element("html", "", None)]
+    stack, tokens = [_Element("html", "", None)], []
+    elements = stack[:]
+    if _TAG_START.search(page, page.rfind(">") + 1):
+        page += ">"  # a tag that the page's end cuts off is no text
     for match in _TOKEN.finditer(page):
-        if match[5] is not None:
-            yield match[5], stack[-1], 0.0, False
-        elif match[3] is not None:
-            tag = match[3].lower()
+        if match[6] is not None:
+            stack[-1].words += len(match[6].split())
+            tokens.append((match[6], stack[-1], 0.0, False))
+        elif match[4] is not None:
+            tag = match[4].lower()
             if tag in _INLINE or tag in _EMPTY:
-                yield " " if tag == "br" else None, stack[-1], SHAPING, tag not in _INLINE
+                tokens.append((" " if tag == "br" else None, stack[-1], SHAPING, tag not in _INLINE))
             elif tag not in _CONTAINERS:
-                yield None, stack[-1], SHAPING, True
-            elif not match[2]:
-                stack.append(_Element(tag, match[4], stack[-1]))
-                yield None, stack[-1], SHAPING if tag == "td" else OPEN, True
+                tokens.append((None, stack[-1], SHAPING, True))
+            elif not match[3]:
+                stack.append(_Element(tag, match[5], stack[-1]))
+                elements.append(stack[-1])
+                tokens.append((None, stack[-1], SHAPING if tag == "td" else OPEN, True))
             else:
                 at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
                 if at:
-                    yield None, stack[at], SHAPING if tag == "td" else OPEN, True
+                    tokens.append((None, stack[at], SHAPING if tag == "td" else OPEN, True))
                     del stack[at:]
+    _settle(elements, lenient)
+    return tokens
 
 
 def word_scores(tokens: list[tuple], weights: Mapping[str, float]) -> dict[_Element, float | None]:
@@ -125,7 +158,7 @@ def labelled_words(page: str | None) -> dict[str, tuple[int, int]]:
 
     On pages that don't mark their article up as such, it is the best part by names and tags alone.
     """
-    tokens = list(page_tokens(page or ""))
+    tokens = page_tokens(page or "")
     found: dict[str, tuple[int, int]] = {}
     marked = any(element.article for _, element, _, _ in tokens)
     first, last = (0, len(tokens)) if marked else best_part(tokens, word_scores(tokens, {}))
@@ -156,12 +189,12 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
 _COUNTS = pa.schema([("key", pa.string()), ("inside", pa.int64()), ("outside", pa.int64())])
 
 
-def main_text(page: str | None, weights: Mapping[str, float]) -> str:
+def main_text(page: str | None, weights: Mapping[str, float], lenient: bool = False) -> str:
     """Blocks of the best contiguous part of ``page``, one a line; an empty text if it has no words.
 
     In containers that have no weight, words score 1, or -1 where their names say that they aren't the article.
     """
-    tokens = list(page_tokens(page or ""))
+    tokens = page_tokens(page or "", lenient)
     scores = word_scores(tokens, weights)
     first, last = best_part(tokens, scores)
     blocks, current = [], []
@@ -173,8 +206,8 @@ def main_text(page: str | None, weights: Mapping[str, float]) -> str:
             current = []
     blocks.append("".join(current))
     found = "\n".join(line for block in blocks if (line := " ".join(html.unescape(block).split())))
-    # Other pages' containers must not cost a page its whole text.
-    return found or (main_text(page, {}) if weights else "")
+    # Neither other pages' containers nor a class word may cost a page its whole text.
+    return found or (main_text(page, {}) if weights else "" if lenient else main_text(page, {}, lenient=True))
 
 
 def _within_article(around: _Element, marked: bool, holders: set[_Element]) -> bool:

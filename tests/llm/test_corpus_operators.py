@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -269,6 +270,30 @@ def test_leaves_of_long_documents_come_close_to_their_budget(spark):
     assert sums == [5000, 4000, 11_000]
 
 
+PROSE = "The river ran past the mill and it's quiet there today while seven birds crossed the open field."
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><article><a title=don't></a><p>{PROSE}</p><p>{PROSE}</p></article></body>",
+    f'<body><article><p class="a"">{PROSE}</p><p>{PROSE}</p></article></body>',
+    f'<body><article><p title="x>{PROSE}</p><p>{PROSE}<a href="u"></a></p></article></body>',
+    f'<body><article><p title="a > b">{PROSE}</p><p data-x=\'{{"a": "<b>"}}\'>{PROSE}</p></article></body>',
+    f'<body><main><section class="menu-of-the-day"><p>{PROSE}</p><p>{PROSE}</p></section></main></body>',
+    f'<body><div class="menu-of-the-day"><p>{PROSE}</p><p>{PROSE}</p></div></body>',
+    f'<body><article><p>{PROSE}</p><p>{PROSE}</p></article><div class="reader-replies"><p>{PROSE * 5}</p></div></body>',
+    f'<body><article><p>{PROSE}</p><p>{PROSE}</p><div class="comments"><p>{PROSE * 5}</p></div></article><a href="cut off',
+])
+def test_odd_markup_and_names_cost_no_article(page):
+    assert main_text(page, {}) == f"{PROSE}\n{PROSE}"
+
+
+@pytest.mark.parametrize("part", ['<a b="', "<", "<a b='x' ", "<!--", "<div>", "<script>", '<p a="x="y" '])
+def test_broken_markup_takes_time_in_proportion(part):
+    start = time.monotonic()
+    main_text(part * 30_000, {})
+    assert time.monotonic() - start < 20
+
+
 def test_main_text_leaves_out_what_is_not_the_article():
     page = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><div class="cookie-notice">We use cookies, accept all</div>
     <ul class="menu"><li>one<li>two</ul><div id="content"><h2>Title &eacute;</h2><p>First   paragraph with <a href="x">a link</a> and more words.<p>Second &amp; last
