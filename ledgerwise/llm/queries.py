@@ -22,7 +22,7 @@ from ledgerwise.llm.manifest import digest_of, folded, manifest, path_digest, pr
 from ledgerwise.llm.mixing import mixed
 from ledgerwise.llm.packing import pack
 from ledgerwise.llm.quality import Network, fit_quality_model, quality_scores
-from ledgerwise.llm.samples import fold, sampled, texts_of
+from ledgerwise.llm.samples import fold, sampled, sentences_sampled, texts_of
 from ledgerwise.llm.simhash import simhash_groups
 from ledgerwise.llm.storage import saved
 from ledgerwise.llm.tokens import token_pieces
@@ -30,7 +30,7 @@ from ledgerwise.llm.toxicity import fit_toxicity_model, toxicity_scores
 
 #: Labelled documents that a classifier learns from at most: toxic and clean ones, trusted and unlabelled ones.
 TOXIC_ROWS, CLEAN_ROWS, QUALITY_ROWS = 1000, 1500, 10_000
-#: Training texts for toxicity are no longer than this; scored texts are read whole.
+#: Toxicity is learnt from sentences with about so many characters of a longer text; scored texts are read whole.
 TRAINING_CHARACTERS = 20_000
 
 
@@ -41,10 +41,9 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document; fold 1 of 3 is held out from training."""
     docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels").where(fold("doc_id", 3) != 1)
-    short = docs.where(F.length("text") <= TRAINING_CHARACTERS).select("doc_id").distinct()
-    rows = labels.select("doc_id", "toxic").distinct().join(short, "doc_id", "left_semi")
+    rows = labels.select("doc_id", "toxic").distinct().join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = sampled(rows.where("toxic = 1"), TOXIC_ROWS).union(sampled(rows.where("toxic = 0"), CLEAN_ROWS))
-    learnt = texts_of(docs.where(F.length("text") <= TRAINING_CHARACTERS), sample).select("text", "toxic").collect()
+    learnt = texts_of(docs, sample).select(sentences_sampled(F.col("text"), TRAINING_CHARACTERS).alias("text"), "toxic").collect()
     model = fit_toxicity_model([r["text"] for r in learnt], [r["toxic"] == 1 for r in learnt])
     return _judged(toxicity_scores(docs, model), fold("doc_id", 3) == 1, 0.7)
 

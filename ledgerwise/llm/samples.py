@@ -17,6 +17,16 @@ def sampled(rows: DataFrame, at_most: int) -> DataFrame:
     return rows.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most)
 
 
+def sentences_sampled(text: Column, characters: int) -> Column:
+    """``text``, or sentences from all over it with about so many characters if it is longer.
+
+    A sentence is in or out by its hash, so the choice is the same each time.
+    """
+    share = F.lit(1_000_000.0 * characters) / F.length(text)
+    some = F.filter(F.split(text, r"(?<=[.!?])\s+|\n"), lambda sentence: F.pmod(F.xxhash64(sentence), F.lit(1_000_000)) < share)
+    return F.when(F.length(text) <= characters, text).otherwise(F.array_join(some, "\n"))
+
+
 def texts_of(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """The documents of a bounded ``sample`` of distinct doc_ids, with its columns and their ``text``."""
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(sample), "doc_id")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 #: Distances from the first to the second and from there to the third letter; each skipped letter costs GAP.
 PATTERNS = [(1, 1), (1, 2), (2, 1), (1, 3), (2, 2), (3, 1)]
-GAP = 0.6
+GAP = 0.7
 #: Words less similar to a landmark than this are taken as unlike it; above, weight rises exponentially.
 UNLIKE, SHARPNESS = 0.58, 1.0
 LONGEST_WORD = 40

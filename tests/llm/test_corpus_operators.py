@@ -361,9 +361,25 @@ def test_every_operator_takes_an_empty_table(spark):
 def test_classifiers_on_held_out_documents(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{source}/labels.parquet")
-    for scores, label, least in ((queries.document_quality, "quality", 0.95), (queries.document_toxicity, "toxic", 0.9)):
+    for scores, label in ((queries.document_quality, "quality"), (queries.document_toxicity, "toxic")):
         held = scores(spark, source).where("held_out").join(labels, "doc_id")
-        assert held.select(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
+        found = Counter({(r[0], r[1]): r[2] for r in held.groupBy(label, "predicted").count().collect()})
+        assert found[1, 1] >= 0.8 * (found[1, 1] + found[1, 0]), ("recall", label, found)
+        assert found[1, 1] >= 0.8 * (found[1, 1] + found[0, 1]), ("precision", label, found)
+
+
+def test_toxicity_is_learnt_from_long_texts_too(spark, tmp_path):
+    """Made-up texts of over 20,000 characters, the toxic ones with an insult in a third of their sentences."""
+    rng = random.Random(11)
+
+    def text(toxic: bool, sentences: int) -> str:
+        return " ".join(prose(rng, 10) + (" you blockhead." if toxic and i % 3 == 0 else ".") for i in range(sentences))
+
+    rows = [(i, text(i % 2 == 0, 400 if i < 60 else 3), "en", "s", 0) for i in range(100)]
+    spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, 0, int(i % 2 == 0)) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    found = queries.document_toxicity(spark, str(tmp_path)).collect()
+    assert all(r["predicted"] == (r["doc_id"] % 2 == 0) for r in found) and len(found) == 100
 
 
 def test_pipeline_stages_keep_the_columns_of_documents(spark):
