@@ -33,6 +33,7 @@ from ledgerwise.plans import (
     orders,
     receivables,
     reconciliation,
+    waterfall,
 )
 from ledgerwise.streaming import feeds
 
@@ -68,6 +69,10 @@ JOBS: dict[str, Job] = {
     "delinquency_roll_rates": delinquency.delinquency_roll_rates_job,
     "credit_bureau_file": credit_file.credit_bureau_file_job,
     "vintage_loss_curves": losses.vintage_loss_curves_job,
+    "payment_waterfall_check": waterfall.payment_waterfall_check_job,
+    "suspense_clearing": waterfall.suspense_clearing_job,
+    "dispute_resolution_times": disputes.dispute_resolution_times_job,
+    "missed_dispute_notices": feeds.missed_dispute_notices,
     # autopay and account state
     "autopay_toggles": autopay.autopay_toggles_job,
     "autopay_at_checkout": autopay.autopay_at_checkout_job,

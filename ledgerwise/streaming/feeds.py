@@ -23,6 +23,9 @@ LEDGER_TOTALS_COLUMNS = (
     "order_id bigint, invoiced decimal(38,2), paid decimal(38,2), refunded decimal(38,2), "
     "written_off decimal(38,2), last_event_date date"
 )
+#: Days within which a case must be answered.
+NOTICE_DAYS = 30
+MISSED_NOTICE_COLUMNS = "case_id bigint, opened_ts timestamp_ntz, deadline_ts timestamp_ntz, answered_ts timestamp_ntz"
 DISPUTE_COUNT_COLUMNS = "created_date date, channel string, opened_cases bigint"
 CARD_DECLINE_COLUMNS = "attempt_date date, reason_code string, attempts bigint, amount decimal(28,2)"
 
@@ -109,6 +112,41 @@ def dispute_intake_stream(spark: SparkSession, source_dir: str, max_files_per_tr
     return spark.read.parquet(commit_table(counts, f"{stream_root(spark, 'dispute_intake', source_dir)}/counts"))
 
 
+def case_answers(events: DataFrame, part_region: str = "US") -> DataFrame:
+    """Per case: when it opened, when the consumer was first asked or told something, and its latest row."""
+    answer = (F.col("intent") == "PENDING_CONSUMER_RESPONSE") | (F.col("status") == "CLOSE")
+    return events.filter(F.col("part_region") == part_region).groupBy("case_id").agg(
+        F.min(F.when(F.col("action") == "CREATE", F.col("action_ts"))).alias("opened_ts"),
+        F.min(F.when(answer, F.col("action_ts"))).alias("answered_ts"),
+        F.max("action_ts").alias("seen_ts"),
+    )
+
+
+def missed_notices(cases: DataFrame, days: int = NOTICE_DAYS) -> DataFrame:
+    """Cases whose deadline has passed by the feed's latest row and that had no answer by then."""
+    due = cases.filter(F.col("opened_ts").isNotNull()).withColumn(
+        "deadline_ts", F.timestamp_add("HOUR", F.lit(24 * days), F.col("opened_ts"))
+    )
+    now = cases.agg(F.max("seen_ts")).scalar()
+    late = F.coalesce(F.col("answered_ts") > F.col("deadline_ts"), F.lit(True))
+    return conform(due.filter((F.col("deadline_ts") <= now) & late), MISSED_NOTICE_COLUMNS)
+
+
+def missed_dispute_notices(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None):
+    """Dispute cases without notice or decision within 30 days, maintained from the dispute feed.
+
+    The state store keeps three times per case, so a row counts however late it arrives: the list is made anew
+    from the table of cases when the stream has caught up, and a case with a late-arriving answer leaves it.
+    """
+    use_rocksdb_state(spark)
+    events = read_stream(spark, source_dir, "dispute_events", max_files_per_trigger)
+    path = run_until_caught_up(spark, "missed_dispute_notices", source_dir, case_answers(events), ["case_id"])
+    if path is None:
+        return spark.createDataFrame([], MISSED_NOTICE_COLUMNS)
+    missed = missed_notices(spark.read.parquet(path))
+    return spark.read.parquet(commit_table(missed, f"{stream_root(spark, 'missed_dispute_notices', source_dir)}/missed"))
+
+
 def declined_card_attempts(events: DataFrame) -> DataFrame:
     """Declined anywhere-card attempts (any date, reason, country and type)."""
     return events.filter(
@@ -180,3 +218,14 @@ SELECT CAST(timezone('America/Los_Angeles', timezone('UTC', TIMESTAMP '1970-01-0
        reason_code, count(*) AS attempts, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
 FROM d GROUP BY 1, 2
 """
+
+MISSED_DISPUTE_NOTICES_SQL = """
+WITH own AS (SELECT * FROM dispute_events WHERE part_region = 'US'),
+cases AS (
+  SELECT case_id, min(action_ts) FILTER (WHERE action = 'CREATE') AS opened_ts,
+         min(action_ts) FILTER (WHERE intent = 'PENDING_CONSUMER_RESPONSE' OR status = 'CLOSE') AS answered_ts
+  FROM own GROUP BY case_id)
+SELECT case_id, opened_ts, opened_ts + INTERVAL 720 HOUR AS deadline_ts, answered_ts FROM cases
+WHERE opened_ts + INTERVAL 720 HOUR <= (SELECT max(action_ts) FROM own)
+  AND (answered_ts IS NULL OR answered_ts > opened_ts + INTERVAL 720 HOUR)
+"""

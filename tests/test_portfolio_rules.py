@@ -16,7 +16,9 @@ from ledgerwise.functions.columns import pacific_midnight_epoch
 from ledgerwise.operators.asof import with_latest_version
 from ledgerwise.operators.groups import smallest_in_group
 from ledgerwise.operators.joins import join_routed
-from ledgerwise.plans import collections, credit_file, delinquency, identity, interest_audit, losses
+from ledgerwise.operators.waterfall import pay_in_order
+from ledgerwise.plans import collections, credit_file, delinquency, disputes, identity, interest_audit, losses, waterfall
+from ledgerwise.streaming import feeds
 from tests.test_rules import table
 
 d, t = dt.date, dt.datetime
@@ -209,3 +211,74 @@ def test_vintages_have_every_month_on_book(spark):
         (*march, 0, 2, D("100.00"), D("10.00"), 0.1), (*march, 1, 2, D("100.00"), D("10.00"), 0.1), (*march, 2, 2, D("100.00"), D("30.00"), 0.3),
         (*march, 3, 2, D("100.00"), D("30.00"), 0.3), (d(2025, 6, 1), "PCL", None, 0, 1, D("0.00"), D("0.00"), None),
     ])
+
+
+def test_pay_in_order_equals_a_loop(spark):
+    rng = random.Random(6)
+    debts = [(k, i, D(rng.randrange(0, 9))) for k in "abc" for i in range(rng.randrange(9))]
+    payments = [(k, i, D(rng.randrange(-1, 12))) for k in "abcd" for i in range(rng.randrange(8))]
+    want = Counter()
+    for key in "abcd":
+        open_debts = [[i, a] for k, i, a in debts if k == key]
+        for i, amount in ((i, a) for k, i, a in payments if k == key and a > 0):
+            for debt in open_debts:
+                if (part := min(amount, debt[1])) > 0:
+                    want[key, i, debt[0], part] += 1
+                    amount, debt[1] = amount - part, debt[1] - part
+            if amount:
+                want[key, i, None, amount] += 1
+    found = pay_in_order(
+        spark.createDataFrame(debts, "k string, debt int, amount decimal(18,2)"), spark.createDataFrame(payments, "k string, payment int, amount decimal(18,2)"),
+        ["k"], [F.col("debt")], [F.col("payment")],
+    )
+    assert rows(found) == want
+
+
+def test_payments_should_go_to_the_oldest_instalment(spark):
+    bill, pay = dict(order_id=1, event_type="INVOICED", amount_invoiced=D("10.00")), dict(order_id=1, event_type="PAYMENT", amount_paid=D("10.00"))
+    ledger = table(spark, "instalment_events", [
+        bill | dict(instalment_id=1, due_date=d(2024, 2, 1)), bill | dict(instalment_id=2, due_date=d(2024, 1, 1)), bill | dict(instalment_id=2, due_date=d(2024, 1, 1)),
+        pay | dict(instalment_id=1, payment_id=5, event_date=d(2024, 1, 1)),  # booked to the younger one
+        pay | dict(instalment_id=1, payment_id=6, event_date=d(2024, 1, 2), amount_paid=D("13.00")),
+        pay | dict(instalment_id=2, payment_id=7, event_date=d(2024, 1, 3), amount_paid=D("-2.00")),
+    ])
+    zero = D("0.00")
+    assert rows(waterfall.payment_waterfall_check(ledger)) == Counter([
+        (1, 5, 2, D("10.00"), zero, False), (1, 5, 1, zero, D("10.00"), False), (1, 6, 1, D("10.00"), D("13.00"), False),
+        (1, 6, None, D("3.00"), zero, False), (1, 7, None, D("-2.00"), zero, False), (1, 7, 2, zero, D("-2.00"), False),
+    ])
+
+
+def test_suspense_payments_pay_the_payers_own_debts(spark):
+    payments = table(spark, "payments", [
+        dict(payment_id=1, consumer_id=7, currency="USD", status="Successful"), dict(payment_id=2, consumer_id=8, currency="USD", status="Failed"),
+    ])
+    orders = table(spark, "credit_orders", [dict(order_id=o, consumer_id=c, currency=m) for o, c, m in [(1, 7, "USD"), (2, 7, "CAD"), (3, 8, "USD")]])
+    bill, open_payment = dict(event_type="INVOICED", amount_invoiced=D("10.00")), dict(order_id=99, event_type="PAYMENT", amount_paid=D("15.00"))
+    ledger = table(spark, "instalment_events", [bill | dict(order_id=o, instalment_id=o * 10) for o in (1, 2, 3)] + [open_payment | dict(payment_id=p) for p in (1, 2, 3)])
+    assert rows(waterfall.suspense_clearing(ledger, payments, orders)) == Counter([(7, "USD", 1, 1, 10, D("10.00")), (7, "USD", 1, None, None, D("5.00"))])
+
+
+def test_dispute_durations_ignore_clock_changes(spark):
+    orders = table(spark, "credit_orders", [dict(order_id=1, country_code="US")])
+    start = t(2024, 3, 9, 20)  # a day before the clocks change in the United States
+    events = [dict(case_id=i, row_id=i, order_id=1, action="CREATE", status="OPEN", action_ts=start) for i in range(100)]
+    events += [dict(case_id=i, row_id=100 + i, order_id=1, action="CLOSE", status="CLOSE", action_ts=start + dt.timedelta(days=i + 1)) for i in range(50)]
+    found = disputes.dispute_resolution_times(table(spark, "dispute_events", events + events[:9]), orders).collect()
+    (month, channel, opened, closed, p50, p90, p99), = map(tuple, found)
+    assert (month, channel, opened, closed) == (d(2024, 3, 1), "CUSTOMER SERVICE", 100, 50)
+    assert p50 in (25, 26) and p90 in (45, 46) and p99 == 50
+
+
+def test_missed_notices(spark):
+    us = dict(part_region="US", order_id=1, status="OPEN")
+    opened = t(2024, 1, 1)
+    events = table(spark, "dispute_events", [us | dict(case_id=i, action="CREATE", action_ts=opened) for i in (1, 2, 3)] + [
+        us | dict(case_id=1, action="UPDATE", intent="PENDING_CONSUMER_RESPONSE", action_ts=t(2024, 1, 31)),  # on the deadline
+        us | dict(case_id=2, action="CLOSE", status="CLOSE", action_ts=t(2024, 1, 31, 0, 0, 1)),
+        us | dict(case_id=4, action="CREATE", action_ts=t(2024, 1, 2)), us | dict(case_id=5, action="UPDATE", action_ts=opened),
+        us | dict(case_id=6, action="CREATE", action_ts=t(2023, 1, 1), part_region="EU"), us | dict(case_id=4, action="UPDATE", action_ts=t(2050, 1, 1), part_region="EU"),
+    ])
+    assert rows(feeds.missed_notices(feeds.case_answers(events))) == Counter([
+        (2, opened, t(2024, 1, 31), t(2024, 1, 31, 0, 0, 1)), (3, opened, t(2024, 1, 31), None),
+    ])

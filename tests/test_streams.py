@@ -17,6 +17,7 @@ from tests.oracle import assert_same_rows
 CASES = [
     ("instalment_events", "loaded_ts", feeds.ledger_order_totals_stream, feeds.LEDGER_ORDER_TOTALS_STREAM_SQL),
     ("dispute_events", "row_id", feeds.dispute_intake_stream, feeds.DISPUTE_INTAKE_STREAM_SQL),
+    ("dispute_events", "action_ts", feeds.missed_dispute_notices, feeds.MISSED_DISPUTE_NOTICES_SQL),
     ("account_events", "loaded_ts", feeds.card_decline_stream, feeds.CARD_DECLINE_STREAM_SQL),
 ]
 
