@@ -73,6 +73,7 @@ JOBS: dict[str, Job] = {
     "suspense_clearing": waterfall.suspense_clearing_job,
     "dispute_resolution_times": disputes.dispute_resolution_times_job,
     "missed_dispute_notices": feeds.missed_dispute_notices,
+    "duplicate_consumers": identity.duplicate_consumers_job,
     # autopay and account state
     "autopay_toggles": autopay.autopay_toggles_job,
     "autopay_at_checkout": autopay.autopay_at_checkout_job,

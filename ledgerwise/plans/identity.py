@@ -1,4 +1,4 @@
-"""Who is who among applicants, for the customer-identification programme."""
+"""Who is who among applicants and consumers, for the customer-identification programme."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from ledgerwise.operators.groups import smallest_in_group
 from ledgerwise.sources.schemas import conform
 from ledgerwise.sources.tables import Tables
 
+DUPLICATE_COLUMNS = "consumer_id bigint, other_id bigint, name_edits int, date_digits int"
 IDENTITY_GROUP_COLUMNS = "customer_ref string, group_id string, customers bigint, tax_numbers bigint"
 
 
@@ -38,6 +39,65 @@ def applicant_identity_groups(applications: DataFrame) -> DataFrame:
     return conform(named.select("customer_ref", "group_id").distinct().join(sizes, "group_id"), IDENTITY_GROUP_COLUMNS)
 
 
+def _segments(length: Column) -> list[tuple[Column, Column]]:
+    """(start, length) of the three parts of a name of ``length`` letters, as even as possible."""
+    sizes = [F.floor((length + part) / 3).cast("int") for part in range(3)]
+    return [(F.lit(0), sizes[0]), (sizes[0], sizes[1]), (sizes[0] + sizes[1], sizes[2])]
+
+
+def _blocks(probing: bool) -> Column:
+    """Keys under which a consumer's name and birth date are filed, or with ``probing`` those to look under.
+
+    A birth date with one wrong digit keeps two of year, month and day.  Two edits leave one of a name's three
+    parts whole, moved by no more letters than there are edits on either side of it (``part`` before it at most,
+    2 - ``part`` after it); the names looked for are as long or up to two letters longer.
+    """
+    name, born, size = F.col("name"), F.col("born"), F.length("name")
+    year, month, day = F.substring(born, 1, 4), F.substring(born, 5, 2), F.substring(born, 7, 2)
+    dates = [F.concat(F.lit("ym"), year, month), F.concat(F.lit("yd"), year, day), F.concat(F.lit("md"), month, day)]
+    names = []
+    for longer in range(3 if probing else 1):
+        for part, (start, letters) in enumerate(_segments(size + longer)):
+            moves = range(max(-part, part - 2 - longer), min(part, 2 - part - longer) + 1) if probing else [0]
+            for move in moves:
+                at = start + move
+                text = F.when((at >= 0) & (at + letters <= size), F.substr(name, at + 1, letters))
+                names.append(F.concat(F.lit(f"/{part}/"), (size + longer).cast("string"), F.lit("/"), text))
+    return F.array_compact(F.array(*[F.concat(date, text) for date in dates for text in names]))
+
+
+def duplicate_consumers(consumers: DataFrame) -> DataFrame:
+    """Pairs of consumers whose names are at most two edits and whose birth dates at most one digit apart.
+
+    Consumers are compared only where they share a block, and every such pair shares one.
+    """
+    letters = F.regexp_replace(F.lower(F.concat(F.coalesce("given_names", F.lit("")), F.coalesce("surname", F.lit("")))), r"[^\p{L}]", "")
+    people = consumers.select("consumer_id", letters.alias("name"), F.date_format("date_of_birth", "yyyyMMdd").alias("born")).filter(
+        (F.col("name") != "") & F.col("born").isNotNull()
+    )
+    filed = people.withColumn("block", F.explode(_blocks(probing=False)))
+    sought = people.select(*[F.col(c).alias(f"{c}_2") for c in people.columns], F.explode(_blocks(probing=True)).alias("block"))
+    # Names of equal length meet both ways round.
+    once = (F.length("name") > F.length("name_2")) | (F.col("consumer_id") < F.col("consumer_id_2"))
+    digits = sum(((F.substring("born", i, 1) != F.substring("born_2", i, 1)).cast("int") for i in range(2, 9)), (F.substring("born", 1, 1) != F.substring("born_2", 1, 1)).cast("int"))
+    pairs = (
+        filed.join(sought, "block")
+        .filter((F.col("consumer_id") != F.col("consumer_id_2")) & once)
+        .withColumn("date_digits", digits)
+        .filter(F.col("date_digits") <= 1)
+        .withColumn("name_edits", F.levenshtein("name", "name_2", 2))
+        .filter(F.col("name_edits") >= 0)
+        .select(
+            F.least("consumer_id", "consumer_id_2").alias("consumer_id"), F.greatest("consumer_id", "consumer_id_2").alias("other_id"), "name_edits", "date_digits"
+        )
+    )
+    return conform(pairs, DUPLICATE_COLUMNS).distinct()
+
+
+def duplicate_consumers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return duplicate_consumers(Tables(spark, source_dir).consumers)
+
+
 def applicant_identity_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return applicant_identity_groups(Tables(spark, source_dir).applications)
 
@@ -57,3 +117,15 @@ FROM labelled l JOIN (
   SELECT g.group_id, count(DISTINCT g.customer_ref) AS customers, count(DISTINCT n.digits) AS tax_numbers
   FROM labelled g LEFT JOIN numbered n ON g.customer_ref = n.customer_ref GROUP BY g.group_id) s ON l.group_id = s.group_id
 """
+
+_DIGITS = " + ".join(f"CAST(substr(a.born, {i}, 1) <> substr(b.born, {i}, 1) AS INTEGER)" for i in range(1, 9))
+
+DUPLICATE_CONSUMERS_SQL = f"""
+WITH people AS (
+  SELECT consumer_id, strftime(date_of_birth, '%Y%m%d') AS born,
+         regexp_replace(lower(coalesce(given_names, '') || coalesce(surname, '')), '[^\\p{{L}}]', '', 'g') AS name
+  FROM consumers WHERE date_of_birth IS NOT NULL)
+SELECT a.consumer_id, b.consumer_id AS other_id, CAST(levenshtein(a.name, b.name) AS INTEGER) AS name_edits, {_DIGITS} AS date_digits
+FROM people a JOIN people b ON a.consumer_id < b.consumer_id
+WHERE a.name <> '' AND b.name <> '' AND {_DIGITS} <= 1 AND levenshtein(a.name, b.name) <= 2
+"""

@@ -282,3 +282,35 @@ def test_missed_notices(spark):
     assert rows(feeds.missed_notices(feeds.case_answers(events))) == Counter([
         (2, opened, t(2024, 1, 31), t(2024, 1, 31, 0, 0, 1)), (3, opened, t(2024, 1, 31), None),
     ])
+
+
+def test_duplicate_consumers_equal_comparing_all(spark):
+    """Made-up people with up to three typing errors in short and long names."""
+    rng = random.Random(9)
+
+    def edits(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    names = ["a", "ab", "lee", "anna", "marta ruiz", "josé-maría o'neill", "ana-sofia", ""]
+    people = []
+    for i in range(260):
+        name = list(rng.choice(names))
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(name) + 1)
+            name[at : at + rng.randrange(2)] = rng.choice(["", "x", "é", "a"])
+        people.append((i, "".join(name), rng.choice([d(1990, 1, 12), d(1990, 1, 13), d(1991, 1, 12), d(1990, 2, 12), d(1991, 2, 12), None])))
+    want = Counter()
+    for i, name, born in people:
+        for j, other, day in people[i + 1 :]:
+            a, b = ("".join(c for c in x.lower() if c.isalpha()) for x in (name, other))
+            if a and b and born and day:
+                digits = sum(x != y for x, y in zip(f"{born:%Y%m%d}", f"{day:%Y%m%d}"))
+                if digits <= 1 and edits(a, b) <= 2:
+                    want[i, j, edits(a, b), digits] += 1
+    half = table(spark, "consumers", [dict(consumer_id=i, given_names=n[:3], surname=n[3:].upper() + " ", date_of_birth=b) for i, n, b in people])
+    assert rows(identity.duplicate_consumers(half)) == want and len(want) > 500
