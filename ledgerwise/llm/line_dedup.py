@@ -2,13 +2,17 @@
 
 A passage is a block of neighbouring lines that one earlier document holds as a block too, blank
 lines aside.  Every such block is made of smallest blocks: those that start or end at one of its
-lines and have just enough words.  Their hashes lead to the first document that holds them, so a block
-that thousands of documents hold costs one link each, not one per pair, and it makes no difference
-where in either document it stands.
+lines and have just enough words.  So many words in a row are rare, and their hashes pair a document with the
+first one that holds them: thousands of holders of a block cost one pair each.
+
+Each pair is aligned by patience diff: the longest row of common blocks that stand in the same order in both documents
+comes first, then the same among those left, such as moved ones.  Aligned blocks are deleted from the later document.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +25,15 @@ from ledgerwise.llm.storage import saved
 #: An odd number and its inverse modulo 2**64: hashes of blocks are polynomials in it.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+#: Rows of blocks in equal order that are looked for in a pair; what is left then is aligned block by block.
+PASSES = 16
 
 
-def smallest_blocks(hashes: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """(hash, first line, last line, next line) of blocks that no line can leave without going below ``min_words``.
+def smallest_blocks(hashes: list[np.ndarray], words: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """(each hash, first line, last line, next line) of blocks that no line can leave without going below ``min_words``.
 
-    Lines without words don't count: blocks reach over them, and the next line is the next one with words.
+    ``hashes`` holds one or more independent hashes of each line.  Lines without words don't count: blocks reach
+    over them, and the next line is the next one with words.
     """
     position = np.flatnonzero(words)
     n = len(position)
@@ -37,9 +44,46 @@ def smallest_blocks(hashes: np.ndarray, words: np.ndarray, min_words: int) -> tu
     stop = np.concatenate([np.searchsorted(so_far, so_far[starts] + min_words), stops])
     first, stop = np.divmod(np.unique(first * (n + 1) + stop), n + 1)
     powers, inverses = (np.append(np.uint64(1), np.cumprod(np.full(n, x, np.uint64))) for x in (BASE, INVERSE))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes[position].view(np.uint64) * powers[:-1], dtype=np.uint64)])
-    found = ((sums[stop] - sums[first]) * inverses[first]).view(np.int64)
-    return found, position[first], position[stop - 1], np.append(position, len(words))[stop]
+    found = []
+    for own in hashes:
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own[position].view(np.uint64) * powers[:-1], dtype=np.uint64)])
+        found.append(((sums[stop] - sums[first]) * inverses[first]).view(np.int64))
+    return *found, position[first], position[stop - 1], np.append(position, len(words))[stop]
+
+
+def in_equal_order(places: list[int]) -> list[int]:
+    """Indices of a longest part of ``places`` that never falls."""
+    tops: list[int] = []  # lowest last place of such a part of each length
+    ends: list[int] = []
+    before = [-1] * len(places)
+    for i, place in enumerate(places):
+        length = bisect_right(tops, place)
+        before[i] = ends[length - 1] if length else -1
+        tops[length : length + 1], ends[length : length + 1] = [place], [i]
+    row = ends[-1:]
+    while row and before[row[-1]] >= 0:
+        row.append(before[row[-1]])
+    return row[::-1]
+
+
+def aligned_blocks(shared: list[dict]) -> list[list[dict]]:
+    """The blocks (keeper, there, first and others) that a document shares with earlier ones, in rows that align.
+
+    A row's blocks belong to one earlier document, the keeper, and stand in the order of their lines ``there``.
+    """
+    rows, pairs = [], defaultdict(list)
+    for block in sorted(shared, key=lambda x: (x["first"], x["last"])):
+        pairs[tuple(block["keeper"].values())].append(block)
+    for left in pairs.values():
+        for _ in range(PASSES):
+            if not left:
+                break
+            row = in_equal_order([block["there"] for block in left])
+            rows.append([left[i] for i in row])
+            taken = set(row)
+            left = [block for i, block in enumerate(left) if i not in taken]
+        rows += [[block] for block in left]
+    return rows
 
 
 def lines_left(blocks: list[tuple[int, int, int]]) -> tuple[list[dict[str, int | None]], int]:
@@ -69,37 +113,43 @@ def shared_lines_removed(docs: DataFrame, min_words: int = 50) -> DataFrame:
     carried = docs.drop("n_removed_lines")
     document = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
     lines = F.transform(F.split("text", "\n"), lambda part: F.trim(F.regexp_replace(part, r"^[\s]+|[\s]+$", "")))
-    measured = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.when(line == "", 0).otherwise(F.size(F.split(line, r"\s+"))).alias("words")))
+    measured = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("check"), F.when(line == "", 0).otherwise(F.size(F.split(line, r"\s+"))).alias("words")))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("lines")
-            hashes, words = (x.to_numpy(zero_copy_only=False) for x in column.flatten().flatten())
+            hashes, checks, words = (x.to_numpy(zero_copy_only=False) for x in column.flatten().flatten())
             ends = np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))
-            found = [smallest_blocks(h, w, min_words) for h, w in zip(np.split(hashes, ends[:-1]), np.split(words, ends[:-1]))] if len(ends) else []
+            parts = zip(*(np.split(x, ends[:-1]) for x in (hashes, checks, words))) if len(ends) else []
+            found = [smallest_blocks([h, c], w, min_words) for h, c, w in parts]
             if found:
                 owner = batch.column("document").take(pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found])))
-                hashed, *places = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([owner, pa.array(hashed), *(pa.array(x.astype(np.int32)) for x in places)], ["document", "hash", "first", "last", "following"])
+                hashed, checked, *places = (np.concatenate(x) for x in zip(*found))
+                columns = [owner, pa.array(hashed), pa.array(checked), *(pa.array(x.astype(np.int32)) for x in places)]
+                yield pa.RecordBatch.from_arrays(columns, ["document", "hash", "check", "first", "last", "following"])
 
     kind = f"struct<no_id: boolean, id: {docs.schema['doc_id'].dataType.simpleString()}, content: bigint>"
     held = saved(
         docs.where("text is not null").select(document.alias("document"), measured.alias("lines"))
-        .mapInArrow(blocks, f"document {kind}, hash long, first int, last int, following int")
+        .mapInArrow(blocks, f"document {kind}, hash long, check long, first int, last int, following int")
     )
+    # Two hashes tell blocks apart, since one would take some for equal in a very large corpus.
     keepers = saved(
-        held.groupBy("hash").agg(F.min("document").alias("keeper"), F.max("document").alias("latest"))
-        .where("keeper < latest").select("hash", "keeper")
+        held.groupBy("hash", "check").agg(F.min(F.struct("document", "first")).alias("keeper"), F.max("document").alias("latest"))
+        .where("keeper.document < latest").select("hash", "check", F.col("keeper.document").alias("keeper"), F.col("keeper.first").alias("there"))
     )
     shared = (
-        held.join(keepers, "hash").where("keeper < document")
-        .groupBy("document").agg(F.collect_list(F.struct("first", "last", "following")).alias("blocks"))
+        held.join(keepers, ["hash", "check"]).where("keeper < document")
+        .groupBy("document").agg(F.collect_list(F.struct("keeper", "there", "first", "last", "following")).alias("blocks"))
     )
 
     def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
         for batch in batches:
-            found = [lines_left([tuple(x.values()) for x in row.as_py()]) for row in batch.column("blocks")]
+            found = [
+                lines_left([(block["first"], block["last"], block["following"]) for aligned in aligned_blocks(row.as_py()) for block in aligned])
+                for row in batch.column("blocks")
+            ]
             columns = [*batch.select(["id", "content"]).columns, pa.array([x for x, _ in found], runs), pa.array([n for _, n in found], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "content", "runs", "removed"])
 

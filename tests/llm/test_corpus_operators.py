@@ -24,7 +24,7 @@ from ledgerwise.llm.components import component_labels
 from ledgerwise.llm.embedding_dedup import embedding_groups
 from ledgerwise.llm.html_text import main_text, page_texts
 from ledgerwise.llm.licences import PHRASES, licence_notices
-from ledgerwise.llm.line_dedup import shared_lines_removed
+from ledgerwise.llm.line_dedup import PASSES, aligned_blocks, in_equal_order, shared_lines_removed
 from ledgerwise.llm.line_rules import ruled
 from ledgerwise.llm.mixing import mixed
 from ledgerwise.llm.packing import pack, packing_plan
@@ -151,6 +151,20 @@ def test_moved_and_repeated_lines_are_found(spark):
     assert passages_left(spark, "a\nb", "a\na\nb", min_words=1)[1] == ("", 3)
 
 
+def test_alignment_takes_the_longest_row_in_equal_order_first():
+    rng = random.Random(12)
+    for _ in range(300):
+        places = [rng.randrange(8) for _ in range(rng.randrange(9))]
+        row = in_equal_order(places)
+        longest = max(bin(m).count("1") for m in range(1 << len(places)) if (own := [p for i, p in enumerate(places) if m >> i & 1]) == sorted(own))
+        assert row == sorted(set(row)) and [places[i] for i in row] == sorted(places[i] for i in row) and len(row) == longest
+    keepers = [{"no_id": False, "id": i, "content": 0} for i in range(2)]
+    shared = [{"keeper": keepers[i % 2], "there": 99 - i // 2, "first": i, "last": i, "following": i + 1} for i in range(60)]  # all moved
+    rows = aligned_blocks(shared)
+    assert sorted(b["first"] for row in rows for b in row) == [*range(60)] and all(len({b["keeper"]["id"] for b in row}) == 1 for row in rows)
+    assert len(rows) == 60 > 2 * PASSES
+
+
 def test_passages_reach_over_blank_lines(spark):
     rng = random.Random(8)
     parts, own = [prose(rng, 30) for _ in range(3)], [prose(rng, 60) for _ in range(3)]
