@@ -69,12 +69,13 @@ def normal_line(line: Column) -> Column:
 
 
 def ruled(docs: DataFrame, host: str = "source", line_documents: int = 20, least_left: float = 0.3) -> DataFrame:
-    """(doc_id, measures, n_frequent_words, base_failed, kept) for every row of ``docs``.
+    """(doc_id, measures, n_frequent_words, base_failed, kept, text) for every row of ``docs``.
 
     A line is frequent on a host when more than ``line_documents`` different texts there hold it; copies of
     one text count once, so a page that was crawled often isn't taken for a template.
     ``base_failed`` marks texts of under 50 words, or with over half their words in repeated windows.
     The others are ``kept`` unless removing frequent lines leaves less than ``least_left`` of their words.
+    ``text`` is what the removal leaves, and null for a null text; measures are those of the whole text.
 
     Null and empty texts have no words and fail; null hosts count as one host; repeated rows
     each get their row; columns other than doc_id, text and ``host`` are ignored.
@@ -87,14 +88,16 @@ def ruled(docs: DataFrame, host: str = "source", line_documents: int = 20, least
         .groupBy("host", "content", F.xxhash64("x.line").alias("hash")).agg(F.sum("x.n").alias("n"))
     )
     frequent = saved(lines.groupBy("host", "hash").agg(F.count("*").alias("documents")).where(F.col("documents") > line_documents).select("host", "hash"))
-    depleted = saved(lines.join(frequent, ["host", "hash"]).groupBy("host", "content").agg(F.sum("n").alias("n_frequent_words")))
+    depleted = saved(lines.join(frequent, ["host", "hash"]).groupBy("host", "content").agg(F.sum("n").alias("n_frequent_words"), F.collect_list("hash").alias("frequent")))
 
-    measured = text_measures(texts.withColumn("content", F.xxhash64("text"))).drop("text")
+    measured = text_measures(texts.withColumn("content", F.xxhash64("text")))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    left = F.filter(F.split("text", "\n"), lambda line: (F.btrim(line, F.lit(SPACE)) == "") | ~F.array_contains("frequent", F.xxhash64(normal_line(line))))
     frequent_words = F.coalesce("n_frequent_words", F.lit(0)).cast("long")
     return (
         measured.join(depleted, ["host", "content"], "left")
         .withColumns({"base_failed": failed, "n_frequent_words": frequent_words})
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("n_frequent_words") >= least_left * F.col("n_words")))
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_frequent_words", "base_failed", "kept")
+        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_frequent_words", "base_failed", "kept",
+                F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"))
     )

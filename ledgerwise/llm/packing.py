@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,15 +29,17 @@ def best_filling(room: int, lengths: list[int], counts: dict[int, int], fillings
 
     Branch and bound over ``lengths`` (ascending), with as many pieces of each as fit.  The first descent
     is the best-fit solution and first incumbent, and always complete.  After it, up to ``fillings``
-    choices are tried: one piece less of the last length, and smaller ones instead.  Fillings come
+    choices are tried: one piece less of the last length, and smaller ones instead.  A choice is pruned when all
+    pieces that it leaves, taken together, would still waste as much as the best filling.  Fillings come
     from large to small pieces, so one that swaps a piece for several smaller ones of the same sum,
     which the larger piece dominates, never replaces it.
     """
     best, waste, left = [], room, fillings
     chosen: list[tuple[int, int]] = []  # place in lengths, pieces
     top, incumbent = len(lengths), False
+    total: list[int] = []  # room that all pieces of the first lengths would take
     while True:
-        while (at := min(bisect_right(lengths, room), top)) and (left or not incumbent):
+        while (at := min(bisect_right(lengths, room), top)) and (not incumbent or (left and room - total[at] < waste)):
             top = at - 1
             if n := min(counts[lengths[top]], room // lengths[top]):
                 chosen.append((top, n))
@@ -44,7 +47,10 @@ def best_filling(room: int, lengths: list[int], counts: dict[int, int], fillings
                 left -= incumbent
         if room < waste:
             best, waste = chosen[:], room
-        incumbent = True
+        if not incumbent:
+            incumbent = True
+            if waste:
+                total = [0, *accumulate(length * counts[length] for length in lengths)]
         if chosen and not chosen[-1][0]:  # fewer of the smallest length only lose room
             room += chosen.pop()[1] * lengths[0]
         if not (chosen and waste and left):

@@ -77,7 +77,7 @@ def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it; a source counts as a host."""
-    return ruled(table(spark, source_dir, "documents"), host="source")
+    return ruled(table(spark, source_dir, "documents"), host="source").drop("text")
 
 
 def learnt_quality(docs: DataFrame, labels: DataFrame) -> Network | None:

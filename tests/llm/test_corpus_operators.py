@@ -27,7 +27,7 @@ from ledgerwise.llm.licences import PHRASES, licence_notices
 from ledgerwise.llm.line_dedup import PASSES, aligned_blocks, in_equal_order, shared_lines_removed
 from ledgerwise.llm.line_rules import ruled
 from ledgerwise.llm.mixing import mixed
-from ledgerwise.llm.packing import pack, packing_plan
+from ledgerwise.llm.packing import best_filling, pack, packing_plan
 from ledgerwise.llm.quality import fit_quality_model, quality_scores
 from ledgerwise.llm.simhash import close_links, simhash_groups
 from ledgerwise.llm.tokens import token_pieces
@@ -100,6 +100,18 @@ def test_simhash_groups(docs):
     assert Counter(map(tuple, simhash_groups(docs).collect())) == want
 
 
+def test_best_filling_equals_trying_all():
+    rng = random.Random(13)
+    for _ in range(300):
+        counts = Counter(rng.randrange(3, 40) for _ in range(rng.randrange(9)))
+        room = rng.randrange(60)
+        sums = {0}
+        for length in counts.elements():
+            sums |= {s + length for s in sums if s + length <= room}
+        found = best_filling(room, sorted(counts), counts)
+        assert sum(found) == max(sums) and not Counter(found) - counts
+
+
 def test_packing_reaches_the_lower_bound_and_keeps_counts():
     rng = random.Random(1)
     counts = Counter(min(100, int(rng.lognormvariate(3, 1)) + 1) for _ in range(3000))
@@ -252,6 +264,7 @@ def test_related_licences_are_told_apart(spark):
 
 def test_text_measures_equal_a_plain_count(docs):
     found = {r["doc_id"]: tuple(r)[1:6] for r in ruled(docs).collect()}
+    assert Counter((r["doc_id"], r["text"]) for r in ruled(docs).collect()) == Counter((r["doc_id"], r["text"]) for r in docs.collect())
     for r in docs.where("doc_id is not null").collect():
         text = r["text"] or ""
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -268,6 +281,8 @@ def test_documents_of_template_lines_are_not_kept(spark):
     rows = [(i, "\n".join([*template, f"number {prose(rng, 5)}"]), "host") for i in range(30)] + [(99, prose(rng, 90), "host")]
     kept = {r["doc_id"]: r["kept"] for r in ruled(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert kept == {i: False for i in range(30)} | {99: True}
+    left = {r["doc_id"]: r["text"] for r in ruled(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert left == {i: text.split("\n")[-1] for i, text, _ in rows}
 
 
 def test_shortages_go_to_siblings_and_budgets_hold(spark):
@@ -404,3 +419,19 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark):
         assert result.columns == docs.columns
         docs = result
     assert corpus_pipeline.run(spark, source).select(F.max(F.col("offset") + F.col("length"))).first()[0] <= 4096
+
+
+def test_pipeline_stages_take_odd_rows_and_no_rows(spark):
+    """Null and empty texts, repeated rows, and columns with the names that stages use for their own."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = queries.table(spark, source, "documents")
+    odd = docs.limit(60).union(docs.limit(5)).union(spark.createDataFrame([(-1, None, "en", "s", None), (-2, "", None, None, 0)], docs.schema))
+    clashing = {name: F.concat(F.lit(f"{name} of "), F.col("doc_id")) for name in ("score", "tokens", "domain", "epoch", "n_removed_lines", "carried", "length")}
+    odd = odd.withColumns(clashing)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, odd.limit(0), source).count() == 0, name
+        result = stage(spark, odd, source)
+        if name != corpus_pipeline.STAGES[-1][0]:
+            assert result.columns == odd.columns
+            wrong = F.exists(F.array(*[F.col(c) != own for c, own in clashing.items()]), lambda x: x)
+            assert result.count() > 0 == result.where(wrong).count(), name
