@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwise.plans import (
     accounts,
+    allowance,
     autopay,
     collections,
     compliance,
@@ -20,6 +21,7 @@ from ledgerwise.plans import (
     credit_file,
     declines,
     delinquency,
+    disclosures,
     disputes,
     identity,
     ingest,
@@ -33,6 +35,7 @@ from ledgerwise.plans import (
     orders,
     receivables,
     reconciliation,
+    statements,
     waterfall,
 )
 from ledgerwise.streaming import feeds
@@ -74,6 +77,10 @@ JOBS: dict[str, Job] = {
     "dispute_resolution_times": disputes.dispute_resolution_times_job,
     "missed_dispute_notices": feeds.missed_dispute_notices,
     "duplicate_consumers": identity.duplicate_consumers_job,
+    "apr_disclosure_check": disclosures.apr_disclosure_check_job,
+    "consumer_statements": statements.consumer_statements_job,
+    "credit_loss_allowance": allowance.credit_loss_allowance_job,
+    "self_exclusion_breaches": accounts.self_exclusion_breaches_job,
     # autopay and account state
     "autopay_toggles": autopay.autopay_toggles_job,
     "autopay_at_checkout": autopay.autopay_at_checkout_job,

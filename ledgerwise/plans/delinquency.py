@@ -42,6 +42,11 @@ def band(days: Column) -> Column:
     )
 
 
+def month_number(first: str) -> Column:
+    """Months from the month end ``first`` to that of a ledger row; 0 for all earlier rows."""
+    return F.greatest(F.months_between(F.last_day("event_date"), F.lit(first).cast("date")).cast("int"), F.lit(0))
+
+
 def order_months(ledger: DataFrame, first: str, last: str | dt.date) -> DataFrame:
     """Per order: ``since`` and ``written_off`` (month numbers from 0 at ``first``, up to the month of ``last``; NULL if never), and ``owed``.
 
@@ -49,10 +54,9 @@ def order_months(ledger: DataFrame, first: str, last: str | dt.date) -> DataFram
     of the order's positive instalments at that month end and their earliest due date.
     """
     months = len(month_ends(first, last))
-    number = F.greatest(F.months_between(F.last_day("event_date"), F.lit(first).cast("date")).cast("int"), F.lit(0))
     changes = (
         ledger.filter(F.col("instalment_id").isNotNull())
-        .withColumn("month", number)
+        .withColumn("month", month_number(first))
         .filter(F.col("month") < months)
         .groupBy("order_id", "instalment_id", "month")
         .agg(
