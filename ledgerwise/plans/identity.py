@@ -69,19 +69,23 @@ def _blocks(probing: bool) -> Column:
 def duplicate_consumers(consumers: DataFrame) -> DataFrame:
     """Pairs of consumers whose names are at most two edits and whose birth dates at most one digit apart.
 
-    Consumers are compared only where they share a block, and every such pair shares one.
+    Consumers are compared only where they share a block, and every such pair shares one.  A consumer is filed under
+    nine blocks and sought under 36, which Spark's size estimate leaves out, so the join is told to sort and merge: a
+    broadcast would send all those rows through the driver.  Blocks are joined by their hashes, which are
+    shorter, and chance matches fail the comparison like any others.
     """
     letters = F.regexp_replace(F.lower(F.concat(F.coalesce("given_names", F.lit("")), F.coalesce("surname", F.lit("")))), r"[^\p{L}]", "")
     people = consumers.select("consumer_id", letters.alias("name"), F.date_format("date_of_birth", "yyyyMMdd").alias("born")).filter(
         (F.col("name") != "") & F.col("born").isNotNull()
     )
-    filed = people.withColumn("block", F.explode(_blocks(probing=False)))
+    filed = people.withColumn("block", F.explode(_blocks(probing=False))).withColumn("block", F.xxhash64("block"))
     sought = people.select(*[F.col(c).alias(f"{c}_2") for c in people.columns], F.explode(_blocks(probing=True)).alias("block"))
+    sought = sought.withColumn("block", F.xxhash64("block"))
     # Names of equal length meet both ways round.
     once = (F.length("name") > F.length("name_2")) | (F.col("consumer_id") < F.col("consumer_id_2"))
     digits = sum(((F.substring("born", i, 1) != F.substring("born_2", i, 1)).cast("int") for i in range(2, 9)), (F.substring("born", 1, 1) != F.substring("born_2", 1, 1)).cast("int"))
     pairs = (
-        filed.join(sought, "block")
+        filed.join(sought.hint("merge"), "block")
         .filter((F.col("consumer_id") != F.col("consumer_id_2")) & once)
         .withColumn("date_digits", digits)
         .filter(F.col("date_digits") <= 1)
