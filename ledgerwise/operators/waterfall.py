@@ -12,10 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwise.session import wide_shuffle
+
 
 def _ends(rows: DataFrame, keys: Sequence[str], what: str, order: Sequence[Column]) -> DataFrame:
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    positive = rows.filter(F.col("amount") > 0)
+    positive = rows.filter(F.col("amount") > 0).repartition(wide_shuffle(rows.sparkSession), *keys)
     return positive.select(*keys, what, F.sum("amount").over(so_far).cast("decimal(38,2)").alias("_end"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.operators.waterfall import pay_in_order
+from ledgerwise.session import wide_shuffle
 from ledgerwise.sources.schemas import conform
 from ledgerwise.sources.tables import Tables
 
@@ -26,7 +27,8 @@ def payment_waterfall_check(ledger: DataFrame) -> DataFrame:
 
     Exactly repeated ledger rows count once.  Money beyond all instalments, and payments below zero, are expected on none.
     """
-    rows = ledger.filter(F.col("instalment_id").isNotNull()).distinct()
+    assigned = ledger.filter(F.col("instalment_id").isNotNull())
+    rows = assigned.repartition(wide_shuffle(ledger.sparkSession), "order_id", "instalment_id").distinct()
     charge = _amount(("INVOICED", "OVERAGE"), "amount_invoiced") - _amount(("REFUNDED",), "refunded_before_payment")
     charges = rows.groupBy("order_id", "instalment_id").agg(charge.alias("amount"), F.min("due_date").alias("due"))
     booked = (
