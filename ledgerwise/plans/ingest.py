@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwise.session import wide_shuffle
 from ledgerwise.sources.schemas import SCHEMAS, conform
 from ledgerwise.sources.sinks import commit_table, publish_parts, read_version, report_target
 from ledgerwise.sources.tables import Tables
@@ -80,7 +81,7 @@ def classify_ledger(ledger: DataFrame, slices: int) -> DataFrame:
         "slice", row_slice(columns, slices)
     )
     grouped = (
-        keyed.repartition("data_region", "event_month", "slice")
+        keyed.repartition(wide_shuffle(ledger.sparkSession), "data_region", "event_month", "slice")
         .groupBy(*columns, "event_month", "slice")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
