duplicate_consumers: compare consumers by fewer blocks

Symptom: every consumer was shuffled 45 times, so the search for duplicates moved many times more data than it read.
Evidence: with 50,000 consumers the join shuffled 2.2 million rows, 51 MB written and 51 MB read; sorting and sending them was most of the CPU time.
Fix: a block is now a part of the name with one of two halves of the birth date (before: three pairs of year, month and day), and name parts that several name lengths share are sent once. Birth dates are compared by edit distance, which is cheaper than digit by digit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 320 -> 248 s, shuffle 0.73 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 252 -> 176 MB; at 6 GB of input CPU 1144 -> 978 s, shuffle 4.40 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 285 -> 302 MB; with hot keys, at 1 GB of input CPU 354 -> 289 s, shuffle 0.73 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 252 -> 176 MB.

@@ -45,50 +45,58 @@ def _segments(length: Column) -> list[tuple[Column, Column]]:
     return [(F.lit(0), sizes[0]), (sizes[0], sizes[1]), (sizes[0] + sizes[1], sizes[2])]
 
 
-def _blocks(probing: bool) -> Column:
-    """Keys under which a consumer's name and birth date are filed, or with ``probing`` those to look under.
+def _name_parts(probing: bool) -> Column:
+    """Parts of a consumer's name under which it is filed, or with ``probing`` those to look for.
 
-    A birth date with one wrong digit keeps two of year, month and day.  Two edits leave one of a name's three
-    parts whole, moved by no more letters than there are edits on either side of it (``part`` before it at most,
-    2 - ``part`` after it); the names looked for are as long or up to two letters longer.
+    Two edits leave one of a name's three parts whole, moved by no more letters than there are edits on either side of
+    it (``part`` before it at most, 2 - ``part`` after it); the names looked for are as long or up to two letters longer.
+    Names of several lengths often have a part in common, which then counts once.
     """
-    name, born, size = F.col("name"), F.col("born"), F.length("name")
-    year, month, day = F.substring(born, 1, 4), F.substring(born, 5, 2), F.substring(born, 7, 2)
-    dates = [F.concat(F.lit("ym"), year, month), F.concat(F.lit("yd"), year, day), F.concat(F.lit("md"), month, day)]
-    names = []
+    name, size = F.col("name"), F.length("name")
+    parts = []
     for longer in range(3 if probing else 1):
         for part, (start, letters) in enumerate(_segments(size + longer)):
             moves = range(max(-part, part - 2 - longer), min(part, 2 - part - longer) + 1) if probing else [0]
             for move in moves:
                 at = start + move
                 text = F.when((at >= 0) & (at + letters <= size), F.substr(name, at + 1, letters))
-                names.append(F.concat(F.lit(f"/{part}/"), (size + longer).cast("string"), F.lit("/"), text))
-    return F.array_compact(F.array(*[F.concat(date, text) for date in dates for text in names]))
+                parts.append(F.concat(F.lit(f"{part}/"), text))
+    return F.array_distinct(F.array_compact(F.array(*parts)))
+
+
+def in_blocks(people: DataFrame, probing: bool) -> DataFrame:
+    """A row per ``block`` under which a consumer is filed, or with ``probing`` sought.
+
+    A block is a part of the name with a half of the birth date: one wrong digit leaves the other half right.
+    Blocks are hashes, which are shorter; chance matches fail the comparison like any others.
+    """
+    halves = F.substring("born", 1, 5), F.substring("born", 6, 3)
+    parts = people.withColumn("part", F.explode(_name_parts(probing)))
+    return parts.withColumn("block", F.explode(F.array(*[F.xxhash64("part", half) for half in halves]))).drop("part")
 
 
 def duplicate_consumers(consumers: DataFrame) -> DataFrame:
     """Pairs of consumers whose names are at most two edits and whose birth dates at most one digit apart.
 
     Consumers are compared only where they share a block, and every such pair shares one.  A consumer is filed under
-    nine blocks and sought under 36, which Spark's size estimate leaves out, so the join is told to sort and merge: a
-    broadcast would send all those rows through the driver.  Blocks are joined by their hashes, which are
-    shorter, and chance matches fail the comparison like any others.
+    six blocks and sought under about 15, which Spark's size estimate leaves out, so the join is told to sort and merge:
+    a broadcast would send all those rows through the driver.
     """
     letters = F.regexp_replace(F.lower(F.concat(F.coalesce("given_names", F.lit("")), F.coalesce("surname", F.lit("")))), r"[^\p{L}]", "")
     people = consumers.select("consumer_id", letters.alias("name"), F.date_format("date_of_birth", "yyyyMMdd").alias("born")).filter(
         (F.col("name") != "") & F.col("born").isNotNull()
     )
-    filed = people.withColumn("block", F.explode(_blocks(probing=False))).withColumn("block", F.xxhash64("block"))
-    sought = people.select(*[F.col(c).alias(f"{c}_2") for c in people.columns], F.explode(_blocks(probing=True)).alias("block"))
-    sought = sought.withColumn("block", F.xxhash64("block"))
+    filed = in_blocks(people, probing=False)
+    sought = in_blocks(people, probing=True).withColumnsRenamed({c: f"{c}_2" for c in people.columns})
     # Names of equal length meet both ways round.
-    once = (F.length("name") > F.length("name_2")) | (F.col("consumer_id") < F.col("consumer_id_2"))
-    digits = sum(((F.substring("born", i, 1) != F.substring("born_2", i, 1)).cast("int") for i in range(2, 9)), (F.substring("born", 1, 1) != F.substring("born_2", 1, 1)).cast("int"))
+    longer = F.length("name") - F.length("name_2")
+    once = (longer > 0) | ((longer == 0) & (F.col("consumer_id") < F.col("consumer_id_2")))
     pairs = (
         filed.join(sought.hint("merge"), "block")
         .filter((F.col("consumer_id") != F.col("consumer_id_2")) & once)
-        .withColumn("date_digits", digits)
-        .filter(F.col("date_digits") <= 1)
+        # Dates are equally long, so one edit is one other digit.
+        .withColumn("date_digits", F.levenshtein("born", "born_2", 1))
+        .filter(F.col("date_digits") >= 0)
         .withColumn("name_edits", F.levenshtein("name", "name_2", 2))
         .filter(F.col("name_edits") >= 0)
         .select(

@@ -314,3 +314,14 @@ def test_duplicate_consumers_equal_comparing_all(spark):
                     want[i, j, edits(a, b), digits] += 1
     half = table(spark, "consumers", [dict(consumer_id=i, given_names=n[:3], surname=n[3:].upper() + " ", date_of_birth=b) for i, n, b in people])
     assert rows(identity.duplicate_consumers(half)) == want and len(want) > 500
+
+
+def test_duplicate_consumers_with_repeated_ids_and_missing_values(spark):
+    born = d(1990, 1, 12)
+    found = identity.duplicate_consumers(table(spark, "consumers", [
+        dict(consumer_id=1, given_names="Ann", surname="Ruiz", date_of_birth=born), dict(consumer_id=1, given_names="Ann", surname="Ruiz", date_of_birth=born),
+        dict(consumer_id=1, given_names="Anne", surname="Ruiz", date_of_birth=born),  # the same id never pairs with itself
+        dict(consumer_id=2, given_names=None, surname="Annruiz", date_of_birth=d(1990, 1, 13)), dict(consumer_id=3, given_names="Ann", surname="Ruiz", date_of_birth=None),
+        dict(consumer_id=4, given_names=None, surname="-", date_of_birth=born), dict(consumer_id=5, given_names=None, surname=None, date_of_birth=born),
+    ]))
+    assert rows(found) == Counter([(1, 2, 0, 1), (1, 2, 1, 1)])
