delinquency_roll_rates: shuffle each order's months once

Symptom: the report shuffled the ledger four times on the way to one row per order: by month, by instalment, by order and month, and by order.
Evidence: on 1.3 million ledger rows these shuffles wrote 85 MB in all, most of it after the ledger was already summed up per instalment and month.
Fix: the monthly sums are placed by order once, and all later steps and the join to orders work on that placement. Equal ledger rows are still summed before the first shuffle, so an order with very many rows stays small.
Effect: at 1 GB of input CPU 445 -> 443 s, shuffle 0.88 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 205 MB; at 6 GB of input CPU 1339 -> 1153 s, shuffle 5.46 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 457 -> 455 s, shuffle 1.28 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 319 -> 407 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.columns import as_date, month_ends
 from ledgerwise.functions.products import product_of
+from ledgerwise.session import shuffle_partitions
 from ledgerwise.sources.schemas import conform
 from ledgerwise.sources.tables import Tables
 
@@ -52,6 +53,9 @@ def order_months(ledger: DataFrame, first: str, last: str | dt.date) -> DataFram
 
     ``owed`` maps the months in which a ledger row came or something was owed to (balance, due): the sum
     of the order's positive instalments at that month end and their earliest due date.
+
+    All steps after the first sum need an order's rows together, so these are shuffled once, by order.  Each task then does
+    several steps at once and holds about twice as much per row, hence the doubled number of partitions.
     """
     months = len(month_ends(first, last))
     changes = (
@@ -64,6 +68,7 @@ def order_months(ledger: DataFrame, first: str, last: str | dt.date) -> DataFram
             F.min("due_date").alias("due"),
             F.max(F.when(F.col("event_type") == "Write Off", True)).alias("written_off"),
         )
+        .repartition(2 * shuffle_partitions(ledger.sparkSession), "order_id")
     )
     by_month = Window.partitionBy("order_id", "instalment_id").orderBy("month")
     so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)

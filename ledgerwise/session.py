@@ -68,6 +68,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Partitions of a shuffle before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 LEAST_PARTITIONS = 256
 
 
@@ -77,7 +82,7 @@ def wide_shuffle(spark: SparkSession) -> int:
     Adaptive execution merges other shuffles into a few partitions of about the advisory size, which is
     counted compressed.  It leaves a shuffle alone whose number of partitions is given.
     """
-    return max(LEAST_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return max(LEAST_PARTITIONS, shuffle_partitions(spark))
 
 
 def output_root(spark: SparkSession) -> str:

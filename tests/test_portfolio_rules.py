@@ -169,6 +169,20 @@ def test_bands_change_without_ledger_rows(spark):
     ])
 
 
+def test_bands_with_repeated_rows_and_missing_values(spark):
+    orders = table(spark, "credit_orders", [dict(order_id=1), dict(order_id=2, payment_type="PCL", currency="USD")])
+    invoice = dict(event_type="INVOICED", amount_invoiced=D("10.00"), event_date=d(2023, 1, 5))
+    ledger = table(spark, "instalment_events", [
+        *[invoice | dict(order_id=1, instalment_id=1, due_date=d(2023, 1, 30))] * 3,  # repeated rows count each time
+        invoice | dict(order_id=2, instalment_id=2, due_date=None),  # never due
+        invoice | dict(order_id=2, instalment_id=2, amount_invoiced=None), invoice | dict(order_id=2, instalment_id=2, event_type=None),
+        invoice | dict(order_id=3, instalment_id=3), invoice | dict(order_id=None, instalment_id=4),  # not on an order
+    ])
+    assert rows(delinquency.delinquency_roll_rates(orders, ledger, "2023-01-31", "2023-01-31")) == Counter([
+        (d(2023, 1, 31), None, None, "1-30", "1-30", 1, D("30.00")), (d(2023, 1, 31), "PCL", "USD", "CURRENT", "CURRENT", 1, D("10.00")),
+    ])
+
+
 def test_payment_history_of_a_loan(spark):
     def at(year, month, second=0):  # just after a month begins in Pacific time
         return pacific_midnight_epoch(d(year, month, 1)) + second
