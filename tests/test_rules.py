@@ -690,6 +690,33 @@ def test_account_ingest_counts_and_earliest_arrival(spark):
     assert got == {"CARD": (3, 1, 1, 0, 2), "BILLING": (1, 0, 0, 1, 1), None: (1, 0, 0, 0, 1)}
 
 
+def test_account_events_with_differing_copies_and_missing_values(spark):
+    from ledgerwise.plans import ingest
+
+    def event(eid, uuid, source, ts, loaded):
+        return dict(event_id=eid, consumer_uuid=uuid, event_source=source, event_ts=ts, loaded_ts=loaded)
+
+    early, late = t(2024, 1, 31), t(2024, 2, 1)
+    events = table(spark, "account_events", [
+        event("e1", "ghost", "CARD", early, late), event("e1", "u1", "BILLING", late, early),  # the earlier arrival has another consumer, source and month
+        event("e2", "u1", "CARD", early, late), event("e2", "ghost", "CARD", early, early),
+        event("e3", None, "CARD", early, early), event("e4", "ghost", None, None, early), event("e5", "u1", None, None, early),
+        event(None, "u1", "CARD", early, early), event(None, "u1", "CARD", early, early),
+    ])
+    consumers = table(spark, "consumers", [dict(consumer_uuid=u) for u in ("u1", "u1", None)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for most in ("-1", threshold):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+            found = ingest.deduplicate_account_events(events, consumers, slices=2).collect()
+            assert {(r.event_id, r.event_source, r.event_month, r.copies, r.orphan) for r in found} == {
+                ("e1", "BILLING", "2024-02", 2, False), ("e2", "CARD", "2024-01", 2, True), ("e3", "CARD", "2024-01", 1, True),
+                ("e4", None, None, 1, True), ("e5", None, None, 1, False), (None, "CARD", "2024-01", 2, False),
+            } and len(found) == 6
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_first_close_is_earliest_then_smaller_row_id(spark):
     events = table(spark, "dispute_events", [
         dict(row_id=r, case_id=1, order_id=5, consumer_uuid="u", external_id="x", action=a, action_ts=ts, status=s,
